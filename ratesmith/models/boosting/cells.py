@@ -1,0 +1,146 @@
+"""Rating cells: the policies binned and totalled, which is all that Tweedie boosting needs of them.
+
+The loss is linear in exposure and in exposure times the target, so policies with equal bins and fold merge
+without any approximation. The number of cells grows far more slowly than the portfolio.
+"""
+
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from ratesmith.functions.columns import factor_levels, level_code, sum_or_zero
+from ratesmith.operators.draws import assign_folds
+from ratesmith.operators.features import labelled_features
+from ratesmith.operators.ordering import Ordering, with_range_index
+from ratesmith.operators.quantiles import value_counts
+from ratesmith.schema import EXPOSURE, MISSING_LEVEL, POLICY_KEY, RATING_FACTORS, TARGET, Factors
+from ratesmith.session import run_together
+from ratesmith.sources.storage import materialized
+
+NUMERIC_BINS = 64
+TEXT_BINS = 1024
+
+_SMALLEST_RATE = 1e-12
+
+
+@dataclass(frozen=True)
+class FactorBins:
+    """A text factor has a bin per level, and a last one for null and for any other level.
+
+    A numeric factor's bin is the number of its ``thresholds`` at or below the value.
+    """
+
+    vocabulary: Mapping[str, Sequence[str]]
+    thresholds: Mapping[str, Sequence[float]]
+
+    @property
+    def factors(self) -> Factors:
+        return Factors(tuple(self.vocabulary), tuple(self.thresholds))
+
+    @property
+    def names(self) -> tuple[str, ...]:
+        return self.factors.names
+
+    @property
+    def widths(self) -> tuple[int, ...]:
+        return tuple(len(values) + 1 for values in (*self.vocabulary.values(), *self.thresholds.values()))
+
+
+@dataclass(frozen=True)
+class RatingCells:
+    """A stored ``table`` of ``bin_<n>`` columns, ``fold``, ``weight``, ``loss`` and a random ``ticket``."""
+
+    table: DataFrame
+    bins: FactorBins
+    count: int
+    fold_weights: Sequence[float]
+    flat_rate: float
+
+    @property
+    def base_margin(self) -> float:
+        return math.log(max(self.flat_rate, _SMALLEST_RATE))
+
+    def flat_loss(self, power: float) -> float:
+        """The mean Tweedie loss of charging ``flat_rate``, which is the best constant."""
+        return self.flat_rate ** (2 - power) / ((power - 1) * (2 - power))
+
+
+def _learn_vocabulary(features: DataFrame, names: Sequence[str], bins: int) -> dict[str, list[str]]:
+    if not names:
+        return {}
+    levels = features.select(factor_levels(names)).where(F.col("level") != MISSING_LEVEL)
+    by_size = Window.partitionBy("factor").orderBy(F.desc("count"), "level")
+    ranked = levels.groupBy("factor", "level").count().withColumn("rank", F.row_number().over(by_size))
+    common = ranked.where(F.col("rank") < bins).collect()
+    return {name: sorted(row.level for row in common if row.factor == name) for name in names}
+
+
+def _learn_thresholds(features: DataFrame, names: Sequence[str], bins: int) -> dict[str, list[float]]:
+    """Every value if there are few; else the first value of each equal share of rows. Exact, hence repeatable."""
+    if not names:
+        return {}
+    with materialized(value_counts(features, names)) as counts:
+        ordering = Ordering(counts.withColumn("distinct", F.lit(1)), ["value"], by=["column_no"])
+        share = F.expr(f"if(total_distinct <= {bins}, cum_distinct, (cum_rows - rows) * {bins} div total_rows)")
+        lowest = ordering.running_totals("rows", "distinct").groupBy("column_no", share).agg(F.min("value")).collect()
+    return {name: sorted(row[2] for row in lowest if row[0] == number)[1:] for number, name in enumerate(names)}
+
+
+def _total_by_cell(features: DataFrame, bins: FactorBins) -> DataFrame:
+    columns = {name: f"bin_{number}" for number, name in enumerate(bins.names)}
+    for name, thresholds in bins.thresholds.items():
+        just_below = [math.nextafter(threshold, -math.inf) for threshold in thresholds]
+        features = with_range_index(features, columns[name], name, just_below)
+    binned = features.withColumns(
+        {columns[name]: F.coalesce(level_code(name, levels), F.lit(len(levels))) for name, levels in bins.vocabulary.items()}
+    )
+    key = [*columns.values(), "fold"]
+    cells = binned.groupBy(*(F.expr(f"smallint({name}) AS {name}") for name in key)).agg(
+        F.sum("weight").alias("weight"), F.sum(F.col("weight") * F.col(TARGET)).alias("loss")
+    )
+    return cells.withColumn("ticket", F.hash(*key))
+
+
+@contextmanager
+def rating_cells(
+    frame: DataFrame,
+    factors: Factors = RATING_FACTORS,
+    target: str = TARGET,
+    weight: str = EXPOSURE,
+    folds: int | None = None,
+    seed: int = 42,
+    key: str = POLICY_KEY,
+    numeric_bins: int = NUMERIC_BINS,
+    text_bins: int = TEXT_BINS,
+) -> Iterator[RatingCells]:
+    """Prepare policies for any number of fits and, given ``folds``, cross-validations inside a ``with`` block.
+
+    Null numbers count as 0 and null text as a level. Rows without weight cannot affect a fit and form no cell.
+    """
+    spark = frame.sparkSession
+    with materialized(labelled_features(frame, factors, target, weight, keep=[key] if folds else [])) as features:
+        vocabulary, thresholds, folded = run_together(
+            spark,
+            lambda: _learn_vocabulary(features, factors.text, text_bins),
+            lambda: _learn_thresholds(features, factors.numeric, numeric_bins),
+            lambda: assign_folds(features, folds, seed, key) if folds else features.withColumn("fold", F.lit(0)),
+        )
+        bins = FactorBins(vocabulary, thresholds)
+        with materialized(_total_by_cell(folded.where(F.col("weight") != 0), bins)) as table:
+            totals = table.groupBy("fold").agg(
+                F.count("*").alias("cells"),
+                F.min(F.least("weight", "loss")).alias("lowest"),
+                *(sum_or_zero(name).alias(name) for name in ("weight", "loss")),
+            )
+            by_fold = sorted(totals.collect())
+            if any(fold.lowest < 0 for fold in by_fold):
+                raise ValueError("weights and the target cannot be negative")
+            if not by_fold:
+                raise ValueError("no policy has a positive weight")
+            weights = dict.fromkeys(range(folds or 1), 0.0) | {fold.fold: fold.weight for fold in by_fold}
+            flat_rate = sum(fold.loss for fold in by_fold) / sum(weights.values())
+            yield RatingCells(table, bins, sum(fold.cells for fold in by_fold), list(weights.values()), flat_rate)
