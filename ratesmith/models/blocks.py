@@ -4,7 +4,9 @@ An iterative fit reads the same rows many times, and converting them to Arrow co
 So each partition is converted once, into a few cached rows whose cells hold whole NumPy arrays.
 """
 
+import gc
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
 from operator import itemgetter
@@ -36,7 +38,7 @@ def _as_row(block: Block) -> pa.RecordBatch:
     return pa.record_batch({name: pa.array([values.tobytes()], pa.binary()) for name, values in block.items()})
 
 
-def _pack(batches: Batches) -> Batches:
+def _pack(token: uuid.UUID, batches: Batches) -> Batches:
     def packed(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(parts)
         return _as_row({name: table[name].to_numpy() for name in table.column_names})
@@ -58,6 +60,9 @@ def _unpack(dtypes: Mapping[str, str], batches: Batches) -> Iterator[Block]:
 
 
 def _sum_task(dtypes: Mapping[str, str], measure: Callable[[Block], np.ndarray], batches: Batches) -> Batches:
+    # A reused worker collects garbage after every task. Sparing it the imported modules halves a short pass.
+    if not gc.get_freeze_count():
+        gc.freeze()
     total = None
     for block in _unpack(dtypes, batches):
         total = measure(block) if total is None else total + measure(block)
@@ -83,7 +88,8 @@ class Blocks:
         """Pack a table of non-null numbers."""
         self._dtypes = {name: _DTYPES[data_type] for name, data_type in frame.dtypes}
         self._scratch = None
-        self._cache(frame.mapInArrow(_pack, _packed_schema(frame.columns)))
+        # Spark shares one cache among equal plans. A unique token keeps another fit from releasing this one.
+        self._cache(frame.mapInArrow(partial(_pack, uuid.uuid4()), _packed_schema(frame.columns)))
 
     def _cache(self, packed: DataFrame) -> None:
         self._packed = packed.persist()
@@ -102,7 +108,7 @@ class Blocks:
             tasks = math.ceil(tasks / fan_in)
             add_up = partial(_sum_task, {"total": "float64"}, itemgetter("total"))
             sums = sums.repartition(tasks).mapInArrow(add_up, schema)
-        return sum((np.frombuffer(row.total) for row in sums.collect()), np.zeros(size))
+        return sum((np.frombuffer(cell.as_buffer()) for cell in sums.toArrow()["total"]), np.zeros(size))
 
     def put_column(self, name: str, compute: Callable[[Block], np.ndarray]) -> None:
         """Add or replace an array of doubles in every block. The blocks are stored, which cuts their lineage."""

@@ -3,12 +3,12 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, count
 from operator import and_
 from typing import Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ratesmith.functions.columns import constant_array, factor_levels, level_code
@@ -20,7 +20,8 @@ from ratesmith.sources.tables import small_table
 INTERCEPT = "intercept"
 
 # Each step of a fit solves one dense system with a row per term.
-MAX_LEVELS = 2_000
+MAX_LEVELS = 1_500
+_TOO_MANY_LEVELS = f"the text factors have over {MAX_LEVELS} levels; group them before fitting a regression"
 
 
 def complete_rows(frame: DataFrame, factors: Factors, *numbers: str) -> DataFrame:
@@ -30,6 +31,14 @@ def complete_rows(frame: DataFrame, factors: Factors, *numbers: str) -> DataFram
     return frame.where(reduce(and_, map(F.isnotnull, values), F.lit(True)))
 
 
+def collect_levels(table: DataFrame, max_rows: int = MAX_LEVELS) -> list[Row]:
+    """Collect a table with a row per level or pair of levels, unless there are too many levels to fit."""
+    rows = table.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(_TOO_MANY_LEVELS)
+    return rows
+
+
 @dataclass(frozen=True)
 class Design:
     """Each text factor's levels in code point order, and the names of the numeric factors."""
@@ -37,14 +46,14 @@ class Design:
     levels: Mapping[str, tuple[str, ...]]
     numeric: tuple[str, ...]
 
+    def __post_init__(self):
+        if sum(map(len, self.levels.values())) > MAX_LEVELS:
+            raise ValueError(_TOO_MANY_LEVELS)
+
     @classmethod
     def learn(cls, rows: DataFrame, factors: Factors = RATING_FACTORS) -> Self:
         """Take the levels from ``complete_rows``."""
-        found = []
-        if factors.text:
-            found = rows.select(factor_levels(factors.text)).distinct().limit(MAX_LEVELS + 1).collect()
-        if len(found) > MAX_LEVELS:
-            raise ValueError(f"the text factors have over {MAX_LEVELS} levels; group them before fitting a regression")
+        found = collect_levels(rows.select(factor_levels(factors.text)).distinct()) if factors.text else []
         levels = {name: tuple(sorted(level for factor, level in found if factor == name)) for name in factors.text}
         return cls(levels, factors.numeric)
 
@@ -58,6 +67,17 @@ class Design:
         indicators = (f"{name}={level}" for name, levels in self.levels.items() for level in levels[1:])
         return [INTERCEPT, *indicators, *self.numeric]
 
+    @property
+    def dense_terms(self) -> list[int]:
+        """The places of the intercept and of the numeric factors among the ``terms``."""
+        return [0, *range(len(self.terms) - len(self.numeric), len(self.terms))]
+
+    @property
+    def level_terms(self) -> list[dict[str, int]]:
+        """Per text factor, each level's place among the ``terms``. A baseline gets the place after the last term."""
+        places, spare = count(1), len(self.terms)
+        return [{level: next(places) if n else spare for n, level in enumerate(own)} for own in self.levels.values()]
+
     @property
     def shape(self) -> tuple[tuple[int, ...], int]:
         """The number of levels of each text factor, and the number of numeric factors."""
@@ -128,17 +148,6 @@ class DesignRows:
             half[terms, other_terms] = table.reshape(width, other_width)[1:, 1:]
         return half + half.T
 
-    def quadratic_form(self, matrix: np.ndarray) -> np.ndarray:
-        """``x' A x`` for each row ``x``, with ``A`` symmetric."""
-        # A baseline level has no term, so it looks up an added row and column of zeros.
-        padded = np.pad(matrix, (0, 1))
-        places = [np.r_[self.size, terms].take(codes) for codes, _, terms in self._factors]
-        with_dense = padded[self._dense_terms]
-        mixed = with_dense[:, self._dense_terms] @ self._dense + 2 * sum(with_dense[:, place] for place in places)
-        among_levels = sum(padded[place, place] for place in places)
-        among_levels += 2 * sum(padded[place, other] for place, other in combinations(places, 2))
-        return (mixed * self._dense).sum(axis=0) + among_levels
-
 
 def generalised_inverse(gram: np.ndarray) -> tuple[np.ndarray, int]:
     """Invert a Gram matrix and give its rank. Scaling first keeps units from looking like collinearity."""

@@ -1,26 +1,27 @@
-"""Ordinary least squares from distributed cross-products, with classical inference."""
+"""Ordinary least squares from one aggregate of cross-products, with classical inference."""
 
 from dataclasses import dataclass
-from functools import partial
+from itertools import combinations, combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ratesmith.functions.columns import as_double
+from ratesmith.functions.columns import level_of
 from ratesmith.functions.distributions import f_p_value, student_critical_value, student_p_value
-from ratesmith.models.blocks import Block, Blocks
-from ratesmith.models.design import Design, DesignRows, complete_rows, generalised_inverse
+from ratesmith.models.design import MAX_LEVELS, Design, collect_levels, complete_rows, generalised_inverse
 from ratesmith.models.linear import LinearModel
+from ratesmith.operators.features import numeric_value
 from ratesmith.schema import RATING_FACTORS, TARGET, Factors
 from ratesmith.sources.tables import small_table
 
-# Sums of squares below this share of the target's own are rounding error: the fit is exact.
-_EXACT_FIT = 1e-22
+# A sum of squares below this share of the target's own is rounding error.
+_NOISE = 1e-12
 
 
 @dataclass(frozen=True)
 class LeastSquaresFit:
-    """``rank`` counts the independent terms. ``residual_sums`` totals the residuals' 2nd, 3rd and 4th powers."""
+    """``n`` counts the fitted rows and ``rank`` the independent terms."""
 
     design: Design
     target: str
@@ -30,7 +31,7 @@ class LeastSquaresFit:
     n: int
     rank: int
     total_squares: np.float64
-    residual_sums: np.ndarray
+    residual_squares: np.float64
 
     @property
     def model(self) -> LinearModel:
@@ -42,7 +43,7 @@ class LeastSquaresFit:
 
     @property
     def residual_variance(self) -> float:
-        return float(self.residual_sums[0]) / self.df_resid if self.df_resid else np.nan
+        return float(self.residual_squares) / self.df_resid if self.df_resid else np.nan
 
     @np.errstate(all="ignore")
     def coefficient_table(self, spark: SparkSession, confidence: float = 0.95) -> DataFrame:
@@ -59,7 +60,7 @@ class LeastSquaresFit:
     @np.errstate(all="ignore")
     def summary(self, spark: SparkSession) -> DataFrame:
         """One row of overall fit statistics; null where one is undefined."""
-        n, df_model, unexplained = np.float64(self.n), self.rank - 1, self.residual_sums[0]
+        n, df_model, unexplained = np.float64(self.n), self.rank - 1, self.residual_squares
         r_squared = 1 - unexplained / self.total_squares
         f_value = (self.total_squares - unexplained) / df_model / self.residual_variance if df_model else np.nan
         log_likelihood = -n / 2 * (np.log(2 * np.pi * unexplained / n) + 1)
@@ -79,33 +80,51 @@ class LeastSquaresFit:
         return small_table(spark, [(self.n, df_model, self.df_resid, *figures.values())], schema)
 
 
-def _cross_products(shape, block: Block) -> np.ndarray:
-    y = block[TARGET]
-    rows = DesignRows(shape, block, len(y))
-    return np.concatenate([rows.column_sums(y), rows.gram(np.ones(len(y))).ravel()])
-
-
-def _residual_sums(shape, coefficients: np.ndarray, mean: float, block: Block) -> np.ndarray:
-    y = block[TARGET]
-    residual = y - DesignRows(shape, block, len(y)).times(coefficients)
-    squared = residual * residual
-    return np.array([(y - mean) @ (y - mean), squared.sum(), squared @ residual, squared @ squared])
+def _cross_products(rows: DataFrame, factors: Factors, target: str) -> tuple[Design, np.ndarray]:
+    """The design and the Gram matrix of its terms, with the target as one more, last, column.
+
+    An indicator is never built: its products are the totals of its level, or the count of a pair of levels.
+    """
+    texts = [f"text_{place}" for place in range(len(factors.text))]
+    numbers = [F.lit(1.0), *(numeric_value(rows, name) for name in (*factors.numeric, target))]
+    products = {f"sum_{a}_{b}": f"x_{a} * x_{b}" for a, b in combinations_with_replacement(range(len(numbers)), 2)}
+    cells = rows.select(
+        *(level_of(name).alias(text) for name, text in zip(factors.text, texts)),
+        *(number.alias(f"x_{place}") for place, number in enumerate(numbers)),
+    )
+    cells = cells.groupBy(*texts).agg(*(F.expr(f"sum({product}) AS {name}") for name, product in products.items()))
+    margins = cells.groupingSets([list(subset) for size in range(3) for subset in combinations(texts, size)], *texts)
+    sums = F.array(*map(F.sum, products))
+    needed = F.when(F.expr(f"bit_count(grouping_id()) = {len(texts) - 2}"), F.slice(sums, 1, 1)).otherwise(sums)
+    totals = collect_levels(margins.agg(needed), MAX_LEVELS * (MAX_LEVELS + 1) // 2)
+    if not totals or totals[0][-1][0] is None:
+        raise ValueError("no row has all of its factors")
+
+    levels = {name: tuple(sorted({row[place] for row in totals} - {None})) for place, name in enumerate(factors.text)}
+    design = Design(levels, factors.numeric)
+    size, level_terms = len(design.terms), design.level_terms
+    dense, gram = np.array([*design.dense_terms, size + 1]), np.zeros((size + 2, size + 2))
+    for *cell, values in totals:
+        match [terms[level] for terms, level in zip(level_terms, cell) if level is not None]:
+            case []:
+                first, second = (dense[side] for side in np.triu_indices(len(dense)))
+            case [term]:
+                first, second, values = term, [term, *dense], [values[0], *values[: len(dense)]]
+            case [first, second]:
+                values = values[0]
+        gram[first, second] = gram[second, first] = values
+    without_baselines = [*range(size), size + 1]
+    return design, gram[np.ix_(without_baselines, without_baselines)]
 
 
 def fit_least_squares(frame: DataFrame, factors: Factors = RATING_FACTORS, target: str = TARGET) -> LeastSquaresFit:
-    """Fit ``target`` on the rows without a null factor. Collinear terms share their effect."""
-    rows = complete_rows(frame, factors, target)
-    design = Design.learn(rows, factors)
-    size = len(design.terms)
-    with Blocks(rows.select(*design.encoded(rows), as_double(target).alias(TARGET))) as blocks:
-        products = blocks.total(partial(_cross_products, design.shape), size + size * size)
-        moments, gram = products[:size], products[size:].reshape(size, size)
-        inverse, rank = generalised_inverse(gram)
-        n, coefficients = int(gram[0, 0]), inverse @ moments
-        coefficients += inverse @ (moments - gram @ coefficients)
-        mean = moments[0] / max(n, 1)
-        sums = blocks.total(partial(_residual_sums, design.shape, coefficients, mean), 4)
-
-    noise = _EXACT_FIT * (sums[0] + n * mean * mean)
-    total_squares, residual_sums = sums[0] * (sums[0] > noise), sums[1:] * (sums[1] > noise)
-    return LeastSquaresFit(design, target, coefficients, gram, inverse, n, rank, total_squares, residual_sums)
+    """Fit ``target`` in one pass over the rows without a null factor. Collinear terms share their effect."""
+    design, products = _cross_products(complete_rows(frame, factors, target), factors, target)
+    gram, moments, squares = products[:-1, :-1], products[-1, :-1], products[-1, -1]
+    inverse, rank = generalised_inverse(gram)
+    n, coefficients = int(gram[0, 0]), inverse @ moments
+    coefficients += inverse @ (moments - gram @ coefficients)
+    about_mean = squares - moments[0] ** 2 / n
+    about_fit = squares - coefficients @ (2 * moments - gram @ coefficients)
+    total_squares, residual_squares = (abs(value) * (value > _NOISE * squares) for value in (about_mean, about_fit))
+    return LeastSquaresFit(design, target, coefficients, gram, inverse, n, rank, total_squares, residual_squares)

@@ -117,6 +117,8 @@ class _Descent:
 
 def _solve(blocks: Blocks, design: Design, problems: Sequence[_Problem], power: float, max_iterations: int):
     check_power(power)
+    if not all(design.levels.values()):
+        raise ValueError("no row has all of its factors")
     size = len(design.terms)
     starts = blocks.total(partial(_starting_sums, design.shape, problems), len(problems) * (2 + size))
     starts = starts.reshape(len(problems), -1)

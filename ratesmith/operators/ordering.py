@@ -8,12 +8,12 @@ holds most of the rows is spread like any other.
 
 import json
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ratesmith.functions.columns import ColumnOrName, constant_array, evaluated_once
+from ratesmith.functions.columns import ColumnOrName, constant_array, evaluated_once, quoted, stacked
 from ratesmith.sources.storage import materialize
 
 BUCKET_ROWS_SETTING = "spark.ratesmith.minBucketRows"
@@ -32,18 +32,21 @@ def top_ranked(frame: DataFrame, order: Sequence[ColumnOrName], count: int) -> D
     return first.select(F.posexplode("rows")).select((F.col("pos") + 1).alias("position"), "col.row.*")
 
 
-def with_range_index(frame: DataFrame, name: str, key: str, cuts: Sequence) -> DataFrame:
-    """Add ``name``: how many of the ascending ``cuts`` lie below the column ``key``.
+def with_range_indices(frame: DataFrame, searches: Mapping[str, tuple[str, Sequence]]) -> DataFrame:
+    """For each ``name: (key, cuts)``, add ``name``: how many of the ascending cuts lie below the column ``key``.
 
     This is a binary search with one projection per step, so thousands of cuts still compile to little code.
     """
-    key_type = frame.select(key).schema[0].dataType
-    frame = frame.withColumn(name, F.lit(0))
-    for stride in (1 << shift for shift in reversed(range(len(cuts).bit_length()))):
-        probe = F.get(constant_array(cuts[stride - 1 :: 2 * stride], key_type), name)
-        above = F.coalesce(F.when(probe < F.expr(key), F.lit(1)), F.lit(0))
-        frame = frame.withColumn(name, F.shiftleft(name, 1) + above)
-    return frame.withColumn(name, evaluated_once(name))
+    schema, steps = frame.schema, max(len(cuts) for _, cuts in searches.values()).bit_length()
+    frame = frame.withColumns(dict.fromkeys(searches, F.lit(0)))
+    for stride in (1 << shift for shift in reversed(range(steps))):
+        narrowed = {}
+        for name, (key, cuts) in searches.items():
+            probe = F.get(constant_array(cuts[stride - 1 :: 2 * stride], schema[key].dataType), name)
+            narrowed[name] = F.coalesce(F.when(probe < F.expr(quoted(key)), F.expr(f"2 * {name} + 1")), F.expr(f"2 * {name}"))
+        frame = frame.withColumns(narrowed)
+    # Behind a generator, a filter on an index cannot be rewritten into one expression of all the steps.
+    return frame.select(*map(quoted, schema.names), stacked([{name: name for name in searches}]))
 
 
 def _bucket_count(frame: DataFrame, rows: int) -> int:
@@ -78,7 +81,10 @@ class Ordering:
         cuts = _sample_cuts(frame, key)
         self._is_cut = bool(cuts)
         rows = frame if by else frame.withColumn(_WHOLE_TABLE, evaluated_once(F.lit(0)))
-        self.rows = with_range_index(rows.withColumn("_key", key), _BUCKET, "_key", cuts).drop("_key")
+        if self._is_cut:
+            self.rows = with_range_indices(rows.withColumn("_key", key), {_BUCKET: ("_key", cuts)}).drop("_key")
+        else:
+            self.rows = rows.withColumn(_BUCKET, evaluated_once(F.lit(0)))
 
     @property
     def span_key(self) -> list[str]:
