@@ -82,6 +82,12 @@ def resolve_cap(request: CapRequest, available: Iterable[int] = STANDARD_CAPS) -
     return int(amount)
 
 
+def capped_total(amount: str, cap: Cap) -> Column:
+    """An aggregate: the sum of the claims, each limited to ``cap`` first. Unvalued claims add nothing."""
+    value = f"coalesce(nanvl(cast({quoted(amount)} AS double), NULL), 0D)"
+    return F.expr(f"sum({value})" if cap is None else f"sum(least({value}, {int(cap)}D))")
+
+
 def capped(amount: str, cap: Cap) -> Column:
     """One claim limited to ``cap``. An unvalued claim (null or NaN) is null; ``least`` would give it the cap."""
     value = f"nanvl(cast({quoted(amount)} AS double), NULL)"

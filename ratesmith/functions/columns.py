@@ -49,8 +49,8 @@ def constant_array(values: Iterable, element_type: str | T.DataType) -> Column:
 
 def level_code(name: str, levels: Sequence[str]) -> Column:
     """The zero-based place of a factor's value among ``levels``; null for null and for any other value."""
-    place = F.array_position(constant_array(levels, "string"), F.expr(f"cast({quoted(name)} AS string)"))
-    return (F.nullif(place, F.lit(0)) - 1).cast("int")
+    codes = F.map_from_arrays(constant_array(levels, "string"), constant_array(range(len(levels)), "int"))
+    return F.try_element_at(codes, F.expr(f"cast({quoted(name)} AS string)"))
 
 
 def bin_index(name: str, cuts: Sequence[float]) -> Column:

@@ -14,7 +14,9 @@ _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 def finite(value: Column) -> Column:
     """The value, or null for NaN and the infinities."""
-    return F.when(F.abs(value) < float("inf"), value)
+    # The remainder by infinity keeps a finite value and turns an infinite one into NaN. Unlike a comparison it
+    # names the value once, which keeps generated methods small enough for the JVM to compile.
+    return F.nanvl(value % float("inf"), F.lit(None))
 
 
 def _matching(text: Column, pattern: str) -> Column:

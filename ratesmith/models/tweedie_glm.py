@@ -89,7 +89,7 @@ class _Descent:
         self._numeric_terms = slice(len(support) - len(design.numeric), None)
         self.mean = target_total / support[0] if target_total > 0 else _SMALLEST_MEAN
         self._accepted, self._step = np.zeros(len(support)), np.zeros(len(support))
-        self._accepted[0], self._loss = math.log(self.mean), math.inf
+        self._accepted[0], self._loss, self._full_rank = math.log(self.mean), math.inf, 0
         self.iterations, self.converged, self.is_done = 0, False, not target_total > 0
 
     @property
@@ -105,14 +105,16 @@ class _Descent:
             self._step = self._step / 2
             return
         self._accepted, self._loss = self.coefficients, loss
-        self._step = -generalised_inverse(hessian)[0] @ gradient
+        inverse, rank = generalised_inverse(hessian)
+        self._step, self._full_rank = -inverse @ gradient, max(self._full_rank, rank)
 
         moves = np.abs(self._step)
         moves[self._numeric_terms] *= np.sqrt(np.diag(hessian)[self._numeric_terms] / hessian[0, 0])
-        self.converged = bool(moves.max() < _FINAL_STEP)
-        # A level without losses has no finite optimum: its coefficient keeps falling while nothing is gained.
+        is_at_rest = bool(moves.max() < _FINAL_STEP)
+        # A level without losses has no finite optimum: its price keeps falling until there is nothing left to
+        # gain, or until it vanishes from the Hessian.
         is_drifting = moves.max() > 0.5 and -gradient @ self._step < _NEGLIGIBLE_GAIN * loss
-        self.is_done = self.converged or is_drifting
+        self.converged, self.is_done = is_at_rest and rank == self._full_rank, is_at_rest or is_drifting
 
 
 def _solve(blocks: Blocks, design: Design, problems: Sequence[_Problem], power: float, max_iterations: int):

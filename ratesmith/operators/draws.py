@@ -76,7 +76,7 @@ class Lottery(NamedTuple):
         for number, (draw, (low, high)) in enumerate(zip(draws, ranges)):
             by_stratum[draw.stratum].append({"_draw": number, "_seed": draw.seed, "_low": low, "_high": high})
         entries = constant_array(by_stratum, "array<struct<_draw: int, _seed: bigint, _low: bigint, _high: bigint>>")
-        tickets = frame.select(self.key, *measures, F.inline(F.get(entries, stratum)))
+        tickets = frame.select(*dict.fromkeys([self.key, *measures]), F.inline(F.get(entries, stratum)))
         tickets = tickets.withColumn("_ticket", self.ticket(F.col("_seed"))).where("_ticket <= _high")
 
         # Tickets below the range are surely taken and collapse into one group before the shuffle.

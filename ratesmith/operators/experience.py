@@ -10,6 +10,7 @@ from ratesmith.functions.caps import (
     CapRequest,
     cap_label,
     capped,
+    capped_total,
     loss_column,
     prepared_caps,
     resolve_cap,
@@ -41,7 +42,7 @@ def cap_scenario_study(policies: DataFrame, claims: DataFrame, caps: Sequence[in
     scenarios = [*caps, None]
     amount = capped(CLAIM_AMOUNT, None)
     per_policy = claims.groupBy(POLICY_KEY).agg(
-        F.array(*(F.sum(capped(CLAIM_AMOUNT, cap)) for cap in scenarios)).alias("losses"),
+        F.array(*(capped_total(CLAIM_AMOUNT, cap) for cap in scenarios)).alias("losses"),
         F.array(*(F.count_if(amount > cap) for cap in caps), F.lit(0)).alias("claims_over"),
     )
     joined = policies.select(POLICY_KEY, EXPOSURE, CLAIM_COUNT).join(per_policy, POLICY_KEY, "left")

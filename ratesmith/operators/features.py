@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ratesmith.functions.columns import (
     as_double,
@@ -22,6 +23,7 @@ from ratesmith.schema import (
     RATING_FACTORS,
     TARGET,
     Factors,
+    column_type,
     is_numeric,
     require_columns,
 )
@@ -36,6 +38,8 @@ _JOIN_SALTS = 32
 
 def numeric_value(frame: DataFrame, name: str) -> Column:
     """A numeric factor as a finite double, or null. Text must be a plain decimal number, perhaps padded."""
+    if isinstance(column_type(frame, name), T.IntegralType):
+        return F.expr(f"cast({quoted(name)} AS double)")
     if is_numeric(frame, name):
         return finite(as_double(name))
     return parse_decimal(F.expr(f"cast({quoted(name)} AS string)"), allow_padding=True)

@@ -16,13 +16,14 @@ from ratesmith.functions.caps import (
     CapRequest,
     cap_label,
     capped,
+    capped_total,
     loss_column,
     prepared_caps,
     pure_premium_column,
     resolve_cap,
     severity_column,
 )
-from ratesmith.functions.columns import ratio_or_zero, stacked, sum_or_zero
+from ratesmith.functions.columns import ratio_or_zero, stacked
 from ratesmith.operators.combine import attach
 from ratesmith.operators.ordering import top_ranked
 from ratesmith.schema import CLAIM_AMOUNT, CLAIM_COUNT, EXPOSURE, POLICY_KEY, TARGET, require_columns
@@ -44,7 +45,7 @@ def claim_totals(
 ) -> DataFrame:
     """Per policy number, its ``claim_rows`` and its uncapped and capped losses. Also accepts a stream."""
     require_columns(claims, key, amount, table="claims")
-    losses = (sum_or_zero(capped(amount, cap)).alias(loss_column(cap)) for cap in (None, *caps))
+    losses = (capped_total(amount, cap).alias(loss_column(cap)) for cap in (None, *caps))
     return claims.groupBy(key).agg(F.count("*").alias("claim_rows"), *losses)
 
 
@@ -61,7 +62,7 @@ def policy_losses(
     """
     require_columns(policies, key, table="policies")
     joined = attach(policies, claim_totals(claims, caps, key), key, hot_keys)
-    return joined.select(*policies.columns, *loss_columns(caps)).fillna(0.0, loss_columns(caps))
+    return joined.select(*policies.columns, *(F.expr(f"coalesce({name}, 0D) AS {name}") for name in loss_columns(caps)))
 
 
 def add_targets(losses: DataFrame, exposure: str = EXPOSURE, claim_count: str = CLAIM_COUNT) -> DataFrame:
@@ -105,9 +106,9 @@ def largest_pure_premiums(
 ) -> DataFrame:
     """The policies with the highest uncapped loss per year, with their largest claim and what ``cap`` leaves."""
     totals = claims.groupBy(POLICY_KEY).agg(
-        F.sum(capped(CLAIM_AMOUNT, None)).alias("loss"),
+        capped_total(CLAIM_AMOUNT, None).alias("loss"),
         F.max(capped(CLAIM_AMOUNT, None)).alias("largest_claim"),
-        F.sum(capped(CLAIM_AMOUNT, cap)).alias("capped_loss"),
+        capped_total(CLAIM_AMOUNT, cap).alias("capped_loss"),
     )
     rates = policies.join(totals, POLICY_KEY, "left").select(
         POLICY_KEY,

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from ratesmith.functions.columns import ColumnOrName, constant_array, evaluated_once, quoted, stacked
 from ratesmith.sources.storage import materialize
 
-BUCKET_ROWS_SETTING = "spark.ratesmith.minBucketRows"
-_MIN_BUCKET_ROWS = 25_000
+# A table of up to this many rows is not cut: each of its groups is sorted by one task.
+UNCUT_ROWS_SETTING = "spark.ratesmith.ordering.maxUncutRows"
+_MAX_UNCUT_ROWS = 50_000
+
 _MAX_BUCKETS = 1 << 16
-_SAMPLES_PER_BUCKET = 20
+_SAMPLES_PER_BUCKET = 12
 
 _BUCKET = "_bucket"
 _WHOLE_TABLE = "_whole_table"
@@ -51,8 +53,9 @@ def with_range_indices(frame: DataFrame, searches: Mapping[str, tuple[str, Seque
 
 def _bucket_count(frame: DataFrame, rows: int) -> int:
     settings = frame.sparkSession.conf
-    by_size = math.ceil(rows / int(settings.get(BUCKET_ROWS_SETTING, str(_MIN_BUCKET_ROWS))))
-    return min(by_size, max(256, 8 * int(settings.get("spark.sql.shuffle.partitions"))), _MAX_BUCKETS)
+    if rows <= int(settings.get(UNCUT_ROWS_SETTING, str(_MAX_UNCUT_ROWS))):
+        return 1
+    return min(math.isqrt(rows), max(1024, 8 * int(settings.get("spark.sql.shuffle.partitions"))), _MAX_BUCKETS)
 
 
 def _sample_cuts(frame: DataFrame, key: Column) -> list:

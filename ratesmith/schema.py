@@ -104,5 +104,10 @@ def require_columns(frame: DataFrame, *names: str, table: str = "the input") ->
         raise KeyError(f"{table} lacks the column(s) {', '.join(absent)}")
 
 
+def column_type(frame: DataFrame, name: str) -> T.DataType:
+    require_columns(frame, name)
+    return next(field.dataType for field in frame.schema if field.name.lower() == name.lower())
+
+
 def is_numeric(frame: DataFrame, name: str) -> bool:
-    return isinstance(frame.select(name).schema[0].dataType, T.NumericType)
+    return isinstance(column_type(frame, name), T.NumericType)

@@ -12,6 +12,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM never compiles a longer method, so a wider stage is better run operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression costs more than planning a 61-column mart.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

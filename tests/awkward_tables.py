@@ -10,7 +10,7 @@ FLEET = 2**40
 AREAS = ["A", "B", "a", "", "NA", None]
 BRANDS = ["M1", "M10", "M2", "__MISSING__", None]
 FUELS = ["Diesel", "Diesel ", "it's \\ \"odd\""]
-REGIONS = ["École", "École", "Z", "Ａ", "\U0001f697", None]
+REGIONS = ["École", "E\u0301cole", "Z", "Ａ", "\U0001f697", None]
 AMOUNTS = [None, 0.0, 1.0, 250.5, 10_000.0, 25_000.01, 999_999.0, 1_000_000.0, 3_500_000.0]
 NUMBER_TEXTS = [None, "", " ", "7", " 12 ", "+9", "-3", "1e2", "1e999", ".5", "5.", ".", "5d", "12,5", "NaN", "inf"]
 NUMBER_TEXTS += ["４", "0x1p3", "7\n", "\t7", "1_0", "9" * 400]

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from ratesmith.operators.ordering import BUCKET_ROWS_SETTING
+from ratesmith.operators.ordering import UNCUT_ROWS_SETTING
 from ratesmith.session import build_session
 from tests.awkward_tables import write_awkward_tables
 
@@ -40,6 +40,6 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture
 def many_buckets(spark):
     """Make even a tiny table take the path that a huge one takes through ordered computations."""
-    spark.conf.set(BUCKET_ROWS_SETTING, "7")
+    spark.conf.set(UNCUT_ROWS_SETTING, "0")
     yield
-    spark.conf.unset(BUCKET_ROWS_SETTING)
+    spark.conf.unset(UNCUT_ROWS_SETTING)
