@@ -14,9 +14,11 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ratesmith.functions.columns import ColumnOrName
 from ratesmith.sources.storage import ScratchFolder
 
 Block = Mapping[str, np.ndarray]
@@ -38,15 +40,24 @@ def _as_row(block: Block) -> pa.RecordBatch:
     return pa.record_batch({name: pa.array([values.tobytes()], pa.binary()) for name, values in block.items()})
 
 
-def _pack(token: uuid.UUID, batches: Batches) -> Batches:
-    def packed(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(parts)
-        return _as_row({name: table[name].to_numpy() for name in table.column_names})
+def number_row(*columns: ColumnOrName) -> Column:
+    """Non-null numbers as one array of doubles. Spark's conversion to Arrow costs per column more than per value."""
+    return F.array(*columns).cast("array<double>")
+
+
+def number_columns(rows: pa.Array) -> np.ndarray:
+    """A batch of ``number_row`` values as a matrix with one row for each of the original columns."""
+    return rows.flatten().to_numpy().reshape(len(rows), -1).T
+
+
+def _pack(dtypes: Mapping[str, str], token: uuid.UUID, batches: Batches) -> Batches:
+    def packed(parts: list[np.ndarray]) -> pa.RecordBatch:
+        return _as_row({name: values.astype(dtypes[name]) for name, values in zip(dtypes, np.hstack(parts))})
 
     parts = []
     for batch in batches:
-        parts.append(batch)
-        if sum(part.num_rows for part in parts) >= BLOCK_ROWS:
+        parts.append(number_columns(batch.column(0)))
+        if sum(part.shape[1] for part in parts) >= BLOCK_ROWS:
             yield packed(parts)
             parts = []
     if parts:
@@ -85,11 +96,12 @@ class Blocks:
     """
 
     def __init__(self, frame: DataFrame):
-        """Pack a table of non-null numbers."""
+        """Pack a table of non-null numbers that a double holds exactly."""
         self._dtypes = {name: _DTYPES[data_type] for name, data_type in frame.dtypes}
         self._scratch = None
         # Spark shares one cache among equal plans. A unique token keeps another fit from releasing this one.
-        self._cache(frame.mapInArrow(partial(_pack, uuid.uuid4()), _packed_schema(frame.columns)))
+        pack = partial(_pack, self._dtypes, uuid.uuid4())
+        self._cache(frame.select(number_row(*frame.columns)).mapInArrow(pack, _packed_schema(frame.columns)))
 
     def _cache(self, packed: DataFrame) -> None:
         self._packed = packed.persist()

@@ -1,6 +1,6 @@
 """The regression design: an intercept, indicators for all but each text factor's first level, and the numerics."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations, count
@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ratesmith.functions.columns import constant_array, factor_levels, level_code
+from ratesmith.functions.columns import factor_levels, level_code
 from ratesmith.models.blocks import Block
 from ratesmith.operators.features import numeric_value
 from ratesmith.schema import RATING_FACTORS, Factors, require_columns
@@ -94,17 +94,13 @@ class Design:
             *(numeric_value(frame, name).alias(f"number_{number}") for number, name in enumerate(self.numeric)),
         ]
 
-    def features(self, frame: DataFrame) -> Column:
-        """The dense design row of ``complete_rows``. The column's metadata lists the ``terms``."""
-
-        def indicators(name: str, levels: tuple[str, ...]) -> Column:
-            width = max(len(levels) - 1, 0)
-            one_among_zeros = constant_array([0.0] * width + [1.0] + [0.0] * width, "double")
-            return F.slice(one_among_zeros, width + 2 - level_code(name, levels), width)
-
-        numbers = F.array(*(numeric_value(frame, name) for name in self.numeric))
-        row = F.concat(F.array(F.lit(1.0)), *(indicators(*factor) for factor in self.levels.items()), numbers)
-        return row.alias("features", metadata={"terms": self.terms})
+    def matrix(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns of ``complete_rows`` and their dense ``features``, whose metadata lists the ``terms``."""
+        widths, numeric_count = self.shape
+        indicators = (f"double(code_{n} <=> {code}S)" for n, width in enumerate(widths) for code in range(1, width))
+        features = ", ".join(["1D", *indicators, *(f"number_{n}" for n in range(numeric_count))])
+        encoded = rows.select(*keep, *self.encoded(rows))
+        return encoded.select(*keep, F.expr(f"array({features})").alias("features", metadata={"terms": self.terms}))
 
 
 class DesignRows:

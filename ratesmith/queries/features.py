@@ -39,7 +39,7 @@ def quote_input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each complete policy as a regression row. The metadata of ``features`` names the terms."""
     rows = complete_rows(read_labelled(spark, data_dir), RATING_FACTORS)
-    return rows.select("idpol", "y", Design.learn(rows).features(rows))
+    return Design.learn(rows).matrix(rows, keep=["idpol", "y"])
 
 
 def design_terms(spark: SparkSession, data_dir: str) -> DataFrame:

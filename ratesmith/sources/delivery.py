@@ -34,7 +34,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def _typed(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.IntegralType):
         return parse_integer(text, data_type)
-    return parse_decimal(text) if isinstance(data_type, T.DoubleType) else text
+    return parse_decimal(text) if isinstance(data_type, T.DoubleType) else F.when(text != "", text)
 
 
 def parse_lines(lines: DataFrame, layout: T.StructType) -> DataFrame:
@@ -45,11 +45,11 @@ def parse_lines(lines: DataFrame, layout: T.StructType) -> DataFrame:
     require_columns(lines, *DELIVERED_LINES.names, table="the delivery")
     # One field too many is enough to reject a line, so long junk is not split any further.
     split = lines.withColumn("_fields", evaluated_once(F.split("raw_line", ",", len(layout) + 1)))
-    texts = {name: F.expr(f"nullif(get(_fields, {place}), '')") for place, name in enumerate(layout.names)}
+    texts = {name: F.get("_fields", place) for place, name in enumerate(layout.names)}
     typed = split.select("*", stacked([{field.name: _typed(texts[field.name], field.dataType) for field in layout}]))
 
     numbers = [field.name for field in layout if isinstance(field.dataType, T.NumericType)]
-    malformed = [F.isnull(name) & F.isnotnull(texts[name]) for name in numbers]
+    malformed = [F.isnull(name) & (texts[name] != "") for name in numbers]
     unfilled = [F.isnull(name) for name in layout.names if name in _MANDATORY]
     outcome = (
         F.when(F.col("raw_line") == "", "empty")
