@@ -122,9 +122,9 @@ class Blocks:
             sums = sums.repartition(tasks).mapInArrow(add_up, schema)
         return sum((np.frombuffer(cell.as_buffer()) for cell in sums.toArrow()["total"]), np.zeros(size))
 
-    def put_column(self, name: str, compute: Callable[[Block], np.ndarray]) -> None:
-        """Add or replace an array of doubles in every block. The blocks are stored, which cuts their lineage."""
-        dtypes = {**self._dtypes, name: "float64"}
+    def put_column(self, name: str, dtype: str, compute: Callable[[Block], np.ndarray]) -> None:
+        """Add or replace an array in every block. The blocks are stored, which cuts their lineage."""
+        dtypes = {**self._dtypes, name: dtype}
         rewritten = self._packed.mapInArrow(partial(_rewrite_task, self._dtypes, name, compute), _packed_schema(dtypes))
         scratch = ScratchFolder(rewritten.sparkSession)
         stored = scratch.store(rewritten, _OPAQUE_CELLS)

@@ -55,5 +55,5 @@ def late_claims_job(initial_mart: DataFrame, reported: DataFrame, folder: str, h
             write_table(unmatched, join_path(folder, UNMATCHED_CLAIMS), f"batch={batch_id}")
             mart.upsert(changed, batch_id + 1)
 
-    writer = drop_copies(reported, "claim_id", "reported_at", horizon).writeStream.foreachBatch(merge)
-    return StreamJob(writer, folder, mart.read)
+    first_deliveries = drop_copies(reported, "claim_id", "reported_at", horizon)
+    return StreamJob(first_deliveries.writeStream.outputMode("update").foreachBatch(merge), folder, mart.read)

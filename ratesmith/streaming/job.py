@@ -6,21 +6,19 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ratesmith.schema import TABLE_SCHEMAS
-from ratesmith.sources.storage import join_path
-from ratesmith.sources.tables import table_path
+from ratesmith.sources.storage import exists, join_path, write_table
+from ratesmith.sources.tables import small_table, table_path
 from ratesmith.streaming.keyed_table import KeyedTable
 
 MAX_BATCH_BYTES = 4 << 30
 
 
 def read_feed(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A Parquet table as a stream with its declared schema.
-
-    Batches are bounded in size, and so is what even the hottest key can send to one task in a batch.
-    """
+    """A Parquet table as a stream with its declared schema, in batches of bounded size."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
     # By default a file is skipped if it arrives with a timestamp a week older than the newest.
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(maxFileAge="36500d", **limit)
@@ -30,13 +28,19 @@ def read_feed(spark: SparkSession, folder: str, name: str, files_per_batch: int
 
 
 def drop_copies(feed: DataFrame, key: str, event_time: str, horizon: str | None = None) -> DataFrame:
-    """Keep the first delivery of each ``key``. The state holds every key ever seen, but nothing else.
+    """Keep the first delivery of each ``key``, as a stream in update mode.
+
+    Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle, so one row delivered a billion times
+    burdens no task. A key is new while the first and the last batch that brought it are the same.
 
-    A feed whose delays are known to stay within a ``horizon`` such as ``"90 days"`` can bound that state.
+    The state grows with the keys. A feed whose delays stay within a ``horizon``, such as ``"90 days"``, can
+    bound it; a row that is later than that is lost.
     """
-    if horizon is None:
-        return feed.dropDuplicates([key])
-    return feed.withWatermark(event_time, horizon).dropDuplicatesWithinWatermark([key])
+    rows = feed.withWatermark(event_time, horizon) if horizon else feed
+    deliveries = rows.withColumn("batch_time", F.current_timestamp()).groupBy(key, event_time)
+    values = (F.first(name).alias(name) for name in feed.columns if name not in (key, event_time))
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    return deliveries.agg(is_new, *values).where("is_new").select(*feed.columns)
 
 
 @dataclass(frozen=True)
@@ -58,10 +62,18 @@ class StreamJob:
 
 
 def append_job(rows: DataFrame, folder: str) -> StreamJob:
-    """Append a stream to the Parquet table ``folder/table``. The sink's log makes each batch count once."""
-    path = join_path(folder, "table")
-    writer = rows.writeStream.format("parquet").option("path", path)
-    return StreamJob(writer, folder, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
+    """Append each batch to the Parquet table ``folder/table`` as a partition, which a replay writes anew."""
+    spark, path = rows.sparkSession, join_path(folder, "table")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        write_table(batch, path, f"batch={batch_id}")
+
+    def read() -> DataFrame:
+        if not exists(spark, path):
+            return small_table(spark, [], rows.schema)
+        return spark.read.schema(rows.schema).parquet(path).drop("batch")
+
+    return StreamJob(rows.writeStream.outputMode("update").foreachBatch(append), folder, read)
 
 
 def upsert_job(totals: DataFrame, folder: str, key: Sequence[str]) -> StreamJob:

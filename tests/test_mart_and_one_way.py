@@ -63,6 +63,12 @@ def test_bands_are_floored_and_keep_a_null_error(mart):
     assert [row.band for row in with_error_bands(table, 0).collect()] == [None, None]
 
 
+def test_a_declared_level_without_policies_gets_a_row_of_zeros(mart):
+    table = one_way(mart, "area", "severity", declared_levels={"area": ["A", "AA"]}).where("level < 'B'")
+    figures = table.select("level", "level_rank", "exposure", "metric", "std_error")
+    assert_same_rows(figures.collect(), [("A", 0, 1.5, 17000, None), ("AA", 1, 0, 0, 0)])
+
+
 def test_bad_one_way_requests_fail(mart):
     with pytest.raises(ValueError, match="frequency, severity, pure premium"):
         one_way(mart, "area", "loss ratio")
