@@ -125,7 +125,8 @@ def _parser() -> argparse.ArgumentParser:
         if model:
             defaults |= {"cap": "1MIL"} | {option: getattr(ModellingSettings(), option) for option in _MODEL_OPTIONS}
         for option, value in defaults.items():
-            command.add_argument(f"--{option.replace('_', '-')}", type=type(value), default=value, help=f"default {value}")
+            flag = "--" + option.replace("_", "-")
+            command.add_argument(flag, type=type(value), default=value, help=f"default {value}")
         return command
 
     job("load", _load, "policies", "claims", "output")

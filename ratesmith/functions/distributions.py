@@ -45,8 +45,9 @@ def normal_quantile(probability: str) -> Column:
     """The standard normal quantile of a column of probabilities strictly between 0 and 1."""
     p = quoted(probability)
     centred, depth = f"({p} - 0.5D)", f"sqrt(-ln(least({p}, 1D - {p})))"
+    nearness = f"0.180625D - {centred} * {centred}"
     return F.expr(
-        f"CASE WHEN abs({centred}) <= 0.425D THEN {centred} * {_rational(_CENTRE, f'0.180625D - {centred} * {centred}')}"
+        f"CASE WHEN abs({centred}) <= 0.425D THEN {centred} * {_rational(_CENTRE, nearness)}"
         f" WHEN {depth} <= 5D THEN signum({centred}) * {_rational(_NEAR_TAIL, f'{depth} - 1.6D')}"
         f" ELSE signum({centred}) * {_rational(_FAR_TAIL, f'{depth} - 5D')} END"
     )

@@ -95,7 +95,7 @@ class Design:
         ]
 
     def matrix(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns of ``complete_rows`` and their dense ``features``, whose metadata lists the ``terms``."""
+        """Of ``complete_rows``: the ``keep`` columns and dense ``features``, whose metadata lists the ``terms``."""
         widths, numeric_count = self.shape
         indicators = (f"double(code_{n} <=> {code}S)" for n, width in enumerate(widths) for code in range(1, width))
         features = ", ".join(["1D", *indicators, *(f"number_{n}" for n in range(numeric_count))])

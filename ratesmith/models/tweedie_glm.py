@@ -78,7 +78,8 @@ def _fit_statistics(shape, power: float, coefficients: np.ndarray, block: Block)
     relative = y * np.exp(np.minimum(-margin, 700))
     loss = information @ (relative / (power - 1) + 1 / (2 - power))
     saturated_loss = weights @ y ** (2 - power) / ((power - 1) * (2 - power))
-    return np.concatenate([[len(y), loss, saturated_loss, information @ (relative - 1) ** 2], rows.gram(information).ravel()])
+    pearson_chi2 = information @ (relative - 1) ** 2
+    return np.concatenate([[len(y), loss, saturated_loss, pearson_chi2], rows.gram(information).ravel()])
 
 
 class _Descent:

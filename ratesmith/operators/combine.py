@@ -12,7 +12,8 @@ _MAX_HOT_KEYS = 4096
 
 def union_named(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """Stack tables of one shape, with each table's name in a leading column ``label``."""
-    return reduce(DataFrame.unionByName, (frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items()))
+    labelled = (frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
+    return reduce(DataFrame.unionByName, labelled)
 
 
 def find_hot_keys(key_counts: DataFrame, key: str, count: str, min_rows: int = HOT_KEY_ROWS) -> list:

@@ -91,8 +91,10 @@ class Lottery(NamedTuple):
                 **{measure: F.sum(measure).over(so_far) for measure in measures},
             }
         )
-        last_taken = running.where("_taken = _size OR (_in_range IS NOT NULL AND _taken - _rows < _size AND _size < _taken)")
-        return {draws[row["_draw"]]: Drawn(row["_ticket"], {m: row[m] for m in measures}) for row in last_taken.collect()}
+        # Rows with one key share a ticket and are taken together, even if that overshoots.
+        overshoots = "_in_range IS NOT NULL AND _taken - _rows < _size AND _size < _taken"
+        last_taken = running.where(f"_taken = _size OR ({overshoots})").collect()
+        return {draws[row["_draw"]]: Drawn(row["_ticket"], {m: row[m] for m in measures}) for row in last_taken}
 
 
 def _ticket_range(draw: Draw, deviations: float) -> tuple[int, int]:

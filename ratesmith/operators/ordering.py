@@ -45,7 +45,8 @@ def with_range_indices(frame: DataFrame, searches: Mapping[str, tuple[str, Seque
         narrowed = {}
         for name, (key, cuts) in searches.items():
             probe = F.get(constant_array(cuts[stride - 1 :: 2 * stride], schema[key].dataType), name)
-            narrowed[name] = F.coalesce(F.when(probe < F.expr(quoted(key)), F.expr(f"2 * {name} + 1")), F.expr(f"2 * {name}"))
+            lower_half, upper_half = F.expr(f"2 * {name}"), F.expr(f"2 * {name} + 1")
+            narrowed[name] = F.when(probe < F.expr(quoted(key)), upper_half).otherwise(lower_half)
         frame = frame.withColumns(narrowed)
     # Behind a generator, a filter on an index cannot be rewritten into one expression of all the steps.
     return frame.select(*map(quoted, schema.names), stacked([{name: name for name in searches}]))

@@ -47,8 +47,8 @@ def claim_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for three inputs whether the policy number is unique, and how heavily it repeats."""
-    names = ("policies", "claims", "policy_periods")
-    return union_named({name: profile.key_uniqueness(read_table(spark, data_dir, name)) for name in names}, "table_name")
+    tables = {name: read_table(spark, data_dir, name) for name in ("policies", "claims", "policy_periods")}
+    return union_named({name: profile.key_uniqueness(table) for name, table in tables.items()}, "table_name")
 
 
 def mart_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,8 @@ def cap_sensitivity_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_quantile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles and upper tails of the continuous inputs from sketches."""
     columns = {"claims": ["claimamount"], "policy_periods": ["exposure", "density"], "premiums": TARIFFS}
-    summaries = {name: profile.approx_quantile_summary(read_table(spark, data_dir, name), columns[name]) for name in columns}
+    tables = {name: read_table(spark, data_dir, name) for name in columns}
+    summaries = {name: profile.approx_quantile_summary(table, columns[name]) for name, table in tables.items()}
     return union_named(summaries, "table_name").drop("table_name")
 
 

@@ -1,6 +1,6 @@
 """DuckDB statements of the queries in ``mart``."""
 
-from ratesmith.queries.shared_sql import CAPPED_AMOUNTS, CAPS, NUMERIC, TEXT, each, limited, losses, rate, union
+from ratesmith.queries.shared_sql import CAPPED_AMOUNTS, CAPS, NUMERIC, TEXT, each, losses, rate, union
 
 CAPPED_CLAIMS = f"SELECT idpol, claimamount, {CAPPED_AMOUNTS} FROM claims"
 

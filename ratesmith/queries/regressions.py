@@ -104,7 +104,8 @@ def glm_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _both_models(spark: SparkSession, data_dir: str) -> list[LinearModel]:
     policies = read_labelled(spark, data_dir)
-    return [fit.model for fit in run_together(spark, lambda: fit_least_squares(policies), lambda: fit_tweedie_glm(policies))]
+    fits = run_together(spark, lambda: fit_least_squares(policies), lambda: fit_tweedie_glm(policies))
+    return [fit.model for fit in fits]
 
 
 def score_linear(spark: SparkSession, data_dir: str) -> DataFrame:

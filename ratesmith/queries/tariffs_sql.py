@@ -9,7 +9,8 @@ priced AS ({union("SELECT '$' AS tariff, $ AS price, idpol, exposure, y FROM rat
 def _decile(order: str, partition: str = "") -> str:
     """Exposure is summed as a decimal, so that a boundary is never missed by rounding."""
     exposure = "exposure::DECIMAL(28, 12)"
-    through, total = f"sum({exposure}) OVER ({partition} ORDER BY {order}, idpol)", f"sum({exposure}) OVER ({partition})"
+    through = f"sum({exposure}) OVER ({partition} ORDER BY {order}, idpol)"
+    total = f"sum({exposure}) OVER ({partition})"
     return f"if({total} = 0, NULL, 1 + {' + '.join(f'(10 * {through} > {k} * {total})::INT' for k in range(1, 10))})"
 
 

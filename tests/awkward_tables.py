@@ -39,7 +39,9 @@ USABLE_POLICY_LINES = [
     '-3,1,1E-2, a ,-2147483648,2147483647,30,50,"M1",Diesel ,10,École',
     "9223372036854775807,1,.5,A,4,1,30,50,M1,Diesel,10,Z",
 ]
-CLAIM_LINES = ["idpol,claimamount", "1,5", "1,5", "1,", "1,2e6", "2,7.", "99,1", ",1", "1", "1,2,3", "1,Infinity", "1,5f"]
+CLAIM_LINES = [
+    "idpol,claimamount", "1,5", "1,5", "1,", "1,2e6", "2,7.", "99,1", ",1", "1", "1,2,3", "1,Infinity", "1,5f"
+]
 
 # Null fields, absent nodes and a tree without a root.
 TREES = [
@@ -97,10 +99,14 @@ def write_awkward_tables(folder):
         "holdout_policies": [_policy(pick, key) for key in holdout_keys],
         "holdout_claims": [(pick(holdout_keys), pick(AMOUNTS)) for _ in range(40)],
         "policy_periods": periods + periods[:20],
-        "premiums": [(key, pick(prices), pick(prices), pick(prices), pick([*prices, -50.0])) for key in [*keys[5:], 8_888]],
+        "premiums": [
+            (key, pick(prices), pick(prices), pick(prices), pick([*prices, -50.0])) for key in [*keys[5:], 8_888]
+        ],
         "late_claims": late + late[::4],
         "quotes": quotes + quotes[::5],
-        "policy_lines": [(n, f"p{n % 2}.csv", line) for n, line in enumerate(DAMAGED_POLICY_LINES + USABLE_POLICY_LINES)],
+        "policy_lines": [
+            (n, f"p{n % 2}.csv", line) for n, line in enumerate(DAMAGED_POLICY_LINES + USABLE_POLICY_LINES)
+        ],
         "claim_lines": [(n, "c.csv", line) for n, line in enumerate(CLAIM_LINES)],
         "tariff_trees": TREES,
     }

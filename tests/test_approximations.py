@@ -35,7 +35,8 @@ def test_quantile_estimates(spark, folder):
 
 
 def test_distinct_estimates(spark, folder):
-    rows, periods = mart.approx_distinct_profile(spark, folder).collect(), connect(folder).sql("FROM policy_periods").df()
+    rows = mart.approx_distinct_profile(spark, folder).collect()
+    periods = connect(folder).sql("FROM policy_periods").df()
     assert [row.column_name for row in rows] == list(periods)
     for name, row_count, non_null, estimate in rows:
         assert (row_count, non_null) == (len(periods), periods[name].count())
@@ -55,7 +56,9 @@ def test_approximate_bins(spark, folder):
             assert ((below <= (share + 0.001) * len(values) + 1) & (through >= (share - 0.001) * len(values) - 1)).any()
         groups = rows.groupby(edges.searchsorted(values))
         assert bins.period_rows.tolist() == groups.size().tolist()
-        np.testing.assert_allclose(bins[["claimnb", "exposure"]], groups[["claimnb", "exposure"]].sum().astype(float), atol=1e-6)
+        np.testing.assert_allclose(
+            bins[["claimnb", "exposure"]], groups[["claimnb", "exposure"]].sum().astype(float), atol=1e-6
+        )
 
 
 def test_approximate_lift(spark, folder):
@@ -87,7 +90,8 @@ def test_approximate_lorenz_curve(spark, folder):
 @pytest.mark.parametrize("rows", [0, 10])
 def test_an_approximate_curve_without_losses_is_null(spark, rows):
     risks = spark.range(rows).selectExpr("1D AS old", "double(id) AS new", "0D AS y")
-    assert {tuple(row[1:]) for row in approx_lorenz_curve(risks, Comparison("old", "new")).collect()} == {(rows, None, None)}
+    curve = approx_lorenz_curve(risks, Comparison("old", "new"))
+    assert {tuple(row[1:]) for row in curve.collect()} == {(rows, None, None)}
 
 
 def test_weighted_quantiles_keep_their_bound_through_a_merge_tree(spark, monkeypatch):

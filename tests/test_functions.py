@@ -49,7 +49,8 @@ def test_decimal_text_is_read_strictly(spark):
 
 def test_finite_keeps_every_finite_value_exactly(spark):
     values = [0.0, -2.5, 5e-324, 1.7976931348623157e308]
-    assert evaluate(spark, finite(F.col("x")), [*values, math.inf, -math.inf, math.nan], "double") == values + [None] * 3
+    kept = evaluate(spark, finite(F.col("x")), [*values, math.inf, -math.inf, math.nan], "double")
+    assert kept == values + [None] * 3
 
 
 def test_a_value_on_a_cut_belongs_to_the_lower_bin(spark):

@@ -106,7 +106,9 @@ def test_the_modelling_job_compares_three_models_on_the_same_policies(spark, med
     judged = scored.dropna(subset="pred_glm")
     pairs = [("pred_flat", "pred_ols"), ("pred_flat", "pred_glm"), ("pred_flat", "pred_gbm"), ("pred_glm", "pred_gbm")]
     ginis = [dense.lorenz(judged.y, judged[baseline], judged[model])[3] for baseline, model in pairs]
-    assert_same_rows(read_report(spark, tmp_path, "model_comparison").collect(), [(len(judged), judged.pred_flat.max(), *ginis)])
+    assert_same_rows(
+        read_report(spark, tmp_path, "model_comparison").collect(), [(len(judged), judged.pred_flat.max(), *ginis)]
+    )
 
     reports = {path.name: pq.read_table(path).to_pandas() for path in (tmp_path / "reports").iterdir()}
     assert set(reports["unscorable_policies"].idpol) == set(scored.idpol) - set(judged.idpol)
@@ -114,7 +116,8 @@ def test_the_modelling_job_compares_three_models_on_the_same_policies(spark, med
     assert {name: len(reports[name]) for name in sizes} == sizes
     assert reports["ols_coefficients"].term.tolist() == reports["glm_coefficients"].term.tolist()
     assert reports["glm_summary"].converged.all()
-    assert BoostedModel.load(spark, tmp_path / "models" / "gbm").rounds == reports["gbm_trials"].query("is_best").best_round.item()
+    saved = BoostedModel.load(spark, tmp_path / "models" / "gbm")
+    assert saved.rounds == reports["gbm_trials"].query("is_best").best_round.item()
 
 
 def test_text_files_become_a_mart_and_a_rerun_replaces_it(spark, awkward_dir, tmp_path):
@@ -122,12 +125,16 @@ def test_text_files_become_a_mart_and_a_rerun_replaces_it(spark, awkward_dir, tm
         (tmp_path / f"{name}.txt").write_text("\n".join(lines) + "\n", encoding="utf-8")
     output, database = tmp_path / "out", connect(awkward_dir)
     for _ in range(2):
-        cli.main(["load", *(f"--{name}={tmp_path / name}.txt" for name in ("policies", "claims")), f"--output={output}"])
+        cli.main(
+            ["load", *(f"--{name}={tmp_path / name}.txt" for name in ("policies", "claims")), f"--output={output}"]
+        )
 
     expected = database.sql(f"SELECT * EXCLUDE line_id FROM ({jobs_sql.DELIVERED_MART})")
     assert_same_rows(spark.read.parquet(str(output / "mart")).select(*expected.columns).collect(), expected.fetchall())
     quarantine = spark.read.parquet(str(output / "quarantine" / "*")).select("reason", "raw_line")
-    assert_same_rows(quarantine.collect(), database.sql(f"SELECT reason, raw_line FROM ({jobs_sql.REJECTED_LINES})").fetchall())
+    assert_same_rows(
+        quarantine.collect(), database.sql(f"SELECT reason, raw_line FROM ({jobs_sql.REJECTED_LINES})").fetchall()
+    )
     assert read_report(spark, output, "repeated_policies").collect() == [(1, 2)]
 
 

@@ -27,18 +27,24 @@ def four_risks(spark):
 
 def test_a_heavy_policy_leaves_groups_empty(spark):
     rows = [(1, 10.0, 1.0, 0.0), (2, 20.0, 1.0, 40.0), (3, 30.0, 5.0, 20.0), (4, 40.0, 1.0, 100.0), (5, 50.0, 0.0, 0.0)]
-    table = lift_table(small_table(spark, rows, "idpol int, price double, exposure double, y double"), ["price"], deciles=4)
+    table = lift_table(
+        small_table(spark, rows, "idpol int, price double, exposure double, y double"), ["price"], deciles=4
+    )
     figures = table.select("decile", "exposure", "actual_loss", "pred_loss", "actual_lift", "pred_lift")
-    assert_same_rows(figures.collect(), [(1, 2, 40, 30, 0.666667, 0.545455), (4, 6, 200, 190, 1.111111, 1.151515)], 1e-6)
+    assert_same_rows(
+        figures.collect(), [(1, 2, 40, 30, 0.666667, 0.545455), (4, 6, 200, 190, 1.111111, 1.151515)], 1e-6
+    )
 
 
 def test_rounding_does_not_move_a_row_that_ends_on_a_boundary(spark, many_buckets):
-    rows = weighted_groups(spark.range(100).selectExpr("id AS idpol", "0.1D AS exposure", "1D AS score"), "score").collect()
+    policies = spark.range(100).selectExpr("id AS idpol", "0.1D AS exposure", "1D AS score")
+    rows = weighted_groups(policies, "score").collect()
     assert {row.idpol: row.decile for row in rows} == {key: key // 10 + 1 for key in range(100)}
 
 
 def test_groups_are_null_without_any_weight(spark, many_buckets):
-    rows = weighted_groups(spark.range(30).selectExpr("id AS idpol", "0D AS exposure", "id AS score"), "score").collect()
+    policies = spark.range(30).selectExpr("id AS idpol", "0D AS exposure", "id AS score")
+    rows = weighted_groups(policies, "score").collect()
     assert [row.decile for row in rows] == [None] * 30
 
 

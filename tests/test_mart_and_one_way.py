@@ -59,7 +59,9 @@ def test_one_way_metrics(mart, metric, levels, portfolio):
 def test_bands_are_floored_and_keep_a_null_error(mart):
     table = one_way(mart, "area", "pure premium", cap=10_000).where("level < 'C'")
     expected = [("A", 1, 0, 23333.333333), ("A", 2, 0, 37333.333333), ("B", 1, None, None), ("B", 2, None, None)]
-    assert_same_rows(with_error_bands(table, 2).select("level", "band", "band_low", "band_high").collect(), expected, 1e-6)
+    assert_same_rows(
+        with_error_bands(table, 2).select("level", "band", "band_low", "band_high").collect(), expected, 1e-6
+    )
     assert [row.band for row in with_error_bands(table, 0).collect()] == [None, None]
 
 

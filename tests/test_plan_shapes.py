@@ -34,6 +34,8 @@ def test_a_one_way_table_reads_only_its_columns_and_totals_claims_before_the_joi
     assert re.search(r"Exchange hashpartitioning\(idpol.*\n.*HashAggregate.*partial_sum", plan)
 
 
-@pytest.mark.parametrize("query", [splits.stratified_split, splits.kfold_assignment, mart.cap_claims, features.scoring_frame])
+@pytest.mark.parametrize(
+    "query", [splits.stratified_split, splits.kfold_assignment, mart.cap_claims, features.scoring_frame]
+)
 def test_labelling_and_cleaning_need_no_shuffle(spark, small_dir, query):
     assert "Exchange" not in physical_plan(query(spark, small_dir))

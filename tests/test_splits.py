@@ -81,7 +81,9 @@ def test_rare_claims_fall_back_to_two_strata_and_policies_stay_whole(spark):
 
 
 def test_the_first_passing_seed_wins_or_else_the_closest(spark):
-    periods = spark.range(300).selectExpr("id AS idpol", "double(1 + id % 17) / 16 AS exposure", "id * id % 5 AS claimnb")
+    periods = spark.range(300).selectExpr(
+        "id AS idpol", "double(1 + id % 17) / 16 AS exposure", "id * id % 5 AS claimnb"
+    )
     policies = policy_frequency(periods)
     assert choose_strata(policies).quantiles_used == 10
     gaps = [find_matched_split(policies, SplitSettings(max_draws=1, seed=seed)).report.gap for seed in range(42, 47)]
