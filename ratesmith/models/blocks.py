@@ -27,6 +27,7 @@ Batches = Iterator[pa.RecordBatch]
 BLOCK_ROWS = 30_000
 
 _DTYPES = {"tinyint": "int8", "smallint": "int16", "int": "int32", "bigint": "int64", "double": "float64"}
+_MANY_OBJECTS = 40_000
 _MAX_FAN_IN = 64
 _MAX_COLLECTED_BYTES = 256 << 20
 _OPAQUE_CELLS = {
@@ -70,10 +71,14 @@ def _unpack(dtypes: Mapping[str, str], batches: Batches) -> Iterator[Block]:
             yield {name: np.frombuffer(batch[name][row].as_buffer(), dtype) for name, dtype in dtypes.items()}
 
 
-def _sum_task(dtypes: Mapping[str, str], measure: Callable[[Block], np.ndarray], batches: Batches) -> Batches:
-    # A reused worker collects garbage after every task. Sparing it the imported modules halves a short pass.
-    if not gc.get_freeze_count():
+def _spare_modules_from_collection() -> None:
+    """A reused worker scans all its objects after every task, which can take longer than the task itself."""
+    if len(gc.get_objects()) > _MANY_OBJECTS:
         gc.freeze()
+
+
+def _sum_task(dtypes: Mapping[str, str], measure: Callable[[Block], np.ndarray], batches: Batches) -> Batches:
+    _spare_modules_from_collection()
     total = None
     for block in _unpack(dtypes, batches):
         total = measure(block) if total is None else total + measure(block)

@@ -25,9 +25,12 @@ _TOO_MANY_LEVELS = f"the text factors have over {MAX_LEVELS} levels; group them
 
 
 def complete_rows(frame: DataFrame, factors: Factors, *numbers: str) -> DataFrame:
-    """The rows that a regression can use: every factor is present, and so are the further ``numbers``."""
+    """The rows that a regression can use: every factor is present, and the further ``numbers`` are not null.
+
+    A target that cannot be null costs no test, so learning the levels never has to join the claims.
+    """
     require_columns(frame, *factors.names, *numbers)
-    values = [*factors.text, *(numeric_value(frame, name) for name in (*factors.numeric, *numbers))]
+    values = [*factors.text, *numbers, *(numeric_value(frame, name) for name in factors.numeric)]
     return frame.where(reduce(and_, map(F.isnotnull, values), F.lit(True)))
 
 

@@ -86,7 +86,7 @@ def _cross_products(rows: DataFrame, factors: Factors, target: str) -> tuple[Des
     An indicator is never built: its products are the totals of its level, or the count of a pair of levels.
     """
     texts = [f"text_{place}" for place in range(len(factors.text))]
-    numbers = [F.lit(1.0), *(numeric_value(rows, name) for name in (*factors.numeric, target))]
+    numbers = [F.lit(1.0), *(numeric_value(rows, name) for name in factors.numeric), F.col(target).cast("double")]
     products = {f"sum_{a}_{b}": f"x_{a} * x_{b}" for a, b in combinations_with_replacement(range(len(numbers)), 2)}
     cells = rows.select(
         *(level_of(name).alias(text) for name, text in zip(factors.text, texts)),
@@ -121,6 +121,8 @@ def fit_least_squares(frame: DataFrame, factors: Factors = RATING_FACTORS, targe
     """Fit ``target`` in one pass over the rows without a null factor. Collinear terms share their effect."""
     design, products = _cross_products(complete_rows(frame, factors, target), factors, target)
     gram, moments, squares = products[:-1, :-1], products[-1, :-1], products[-1, -1]
+    if not np.isfinite(squares):
+        raise ValueError("the target cannot be infinite or NaN")
     inverse, rank = generalised_inverse(gram)
     n, coefficients = int(gram[0, 0]), inverse @ moments
     coefficients += inverse @ (moments - gram @ coefficients)

@@ -53,7 +53,7 @@ def _starting_sums(shape, problems: Sequence[_Problem], block: Block) -> np.ndar
     rows, sums = DesignRows(shape, block, len(block[problems[0].target])), []
     for problem in problems:
         y, weights = block[problem.target], problem.weights(block)
-        sums += [[(y < 0).sum(), weights @ y], rows.column_sums(weights)]
+        sums += [[(~np.isfinite(y) | (y < 0)).sum(), weights @ y], rows.column_sums(weights)]
     return np.concatenate(sums)
 
 
@@ -126,7 +126,7 @@ def _solve(blocks: Blocks, design: Design, problems: Sequence[_Problem], power:
     starts = blocks.total(partial(_starting_sums, design.shape, problems), len(problems) * (2 + size))
     starts = starts.reshape(len(problems), -1)
     if starts[:, 0].any():
-        raise ValueError("a Tweedie target cannot be negative")
+        raise ValueError("a Tweedie target cannot be negative, infinite or NaN")
     descents = [_Descent(design, problem, start[1], start[2:]) for problem, start in zip(problems, starts)]
     while running := [d for d in descents if not d.is_done and d.iterations < max_iterations]:
         trials = [(descent.problem, descent.coefficients) for descent in running]
@@ -221,7 +221,7 @@ def fit_tweedie_glm(
     max_iterations: int = MAX_ITERATIONS,
 ) -> TweedieFit:
     """Fit ``target`` on the rows without a null factor and, given a ``weight`` column, with a positive weight."""
-    rows, numbers = complete_rows(frame, factors, target), [as_double(target).alias(TARGET)]
+    rows, numbers = complete_rows(frame, factors, target), [F.col(target).cast("double").alias(TARGET)]
     if weight:
         rows, numbers = rows.where(as_double(weight) > 0), [*numbers, as_double(weight).alias("weight")]
     design = Design.learn(rows, factors)
@@ -260,7 +260,7 @@ def fit_tweedie_glms(
     rows = complete_rows(frame, factors, *targets)
     design = Design.learn(rows, factors)
     problems = [_Problem(f"target_{number}") for number in range(len(targets))]
-    columns = (as_double(target).alias(problem.target) for target, problem in zip(targets, problems))
+    columns = (F.col(target).cast("double").alias(problem.target) for target, problem in zip(targets, problems))
     with Blocks(rows.select(*design.encoded(rows), *columns)) as blocks:
         descents = _solve(blocks, design, problems, power, max_iterations)
     return {t: LinearModel.from_coefficients(design, d.coefficients, log_link=True) for t, d in zip(targets, descents)}
@@ -298,7 +298,7 @@ def out_of_fold_predictions(
     """Each complete row's ``fold``, and its ``prediction`` from the other folds; null if they lack its level."""
     stored = materialize(complete_rows(frame, factors, target).select(key, target, *factors.names))
     rows, design = assign_folds(stored, folds, seed, key), Design.learn(stored, factors)
-    with Blocks(rows.select(*design.encoded(rows), as_double(target).alias(TARGET), "fold")) as blocks:
+    with Blocks(rows.select(*design.encoded(rows), F.col(target).cast("double").alias(TARGET), "fold")) as blocks:
         descents = _solve(blocks, design, [_Problem(TARGET, fold) for fold in range(folds)], power, MAX_ITERATIONS)
     models = [_model_of_seen_levels(design, descent) for descent in descents]
     scored = (model.transform(rows.where(F.col("fold") == fold)) for fold, model in enumerate(models))

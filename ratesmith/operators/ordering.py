@@ -23,6 +23,8 @@ _MAX_UNCUT_ROWS = 50_000
 _MAX_BUCKETS = 1 << 16
 _SAMPLES_PER_BUCKET = 12
 
+Step = Callable[[Column, Column], Column]
+
 _BUCKET = "_bucket"
 _WHOLE_TABLE = "_whole_table"
 
@@ -56,7 +58,7 @@ def _bucket_count(frame: DataFrame, rows: int) -> int:
     settings = frame.sparkSession.conf
     if rows <= int(settings.get(UNCUT_ROWS_SETTING, str(_MAX_UNCUT_ROWS))):
         return 1
-    return min(math.isqrt(rows), max(1024, 8 * int(settings.get("spark.sql.shuffle.partitions"))), _MAX_BUCKETS)
+    return min(math.isqrt(rows) // 2, max(1024, 8 * int(settings.get("spark.sql.shuffle.partitions"))), _MAX_BUCKETS)
 
 
 def _sample_cuts(frame: DataFrame, key: Column) -> list:
@@ -79,7 +81,7 @@ class Ordering:
     """
 
     def __init__(self, frame: DataFrame, order: Sequence[str], by: Sequence[str] = ()):
-        self._order = list(order)
+        self._order, self._by = list(order), list(by)
         self._groups = list(by) or [_WHOLE_TABLE]
         key = F.struct(*by, *order)
         cuts = _sample_cuts(frame, key)
@@ -135,30 +137,46 @@ class Ordering:
             candidates = self.running_totals(measure)
         return candidates.where(is_wanted(through - F.col(measure), through, total))
 
-    def with_step(self, name: str, measure: str, step: Callable[[Column, Column], Column]) -> DataFrame:
-        """Add ``name = step(running total, total)`` for a rising step function of a non-negative measure.
+    def with_step(self, name: str, weight: str, step: Step) -> DataFrame:
+        """Add ``name = step(running total, total)`` for a rising step function of a non-negative ``weight``.
 
         A span that lies on one step needs no sorting, so only the few spans with a step inside are shuffled.
         """
-        through, total = f"cum_{measure}", f"total_{measure}"
-        by_row = step(F.col(through), F.col(total))
-        if not self._is_cut:
-            return self.running_totals(measure).withColumn(name, by_row).drop(through, total)
-        spans = self._spans([measure])
-        first, last = (step(bound, F.col(total)) for bound in self._span_interval(measure))
-        is_level = F.equal_null(first, last)
-        level = self.rows.join(spans.where(is_level).select(*self.span_key, last.alias(name)), self.span_key)
-        stepping = self._accumulate(spans.where(~is_level), [measure]).withColumn(name, by_row)
-        return level.drop(_BUCKET, _WHOLE_TABLE).unionByName(stepping.drop(through, total))
+        level_spans, other_rows = self._steps(name, weight, step)
+        if level_spans is None:
+            return other_rows
+        level_rows = self.rows.join(level_spans.select(*self.span_key, name), self.span_key)
+        return other_rows.unionByName(level_rows.drop(_BUCKET, _WHOLE_TABLE))
+
+    def totals_by_step(self, name: str, weight: str, step: Step, measures: Sequence[str]) -> DataFrame:
+        """``with_step``, totalled by group and step. Spans on one step count whole, which saves a pass."""
+        level_spans, parts = self._steps(name, weight, step, measures)
+        if level_spans is not None:
+            parts = parts.unionByName(level_spans, allowMissingColumns=True)
+        return parts.groupBy(*self._by, name).agg(*(F.sum(column).alias(column) for column in (weight, *measures)))
+
+    def _steps(
+        self, name: str, weight: str, step: Step, measures: Sequence[str] = ()
+    ) -> tuple[DataFrame | None, DataFrame]:
+        """The spans that lie on one step, if the table is cut, and the rows of all other spans, with their step."""
+        through, total = f"cum_{weight}", f"total_{weight}"
+        if self._is_cut:
+            spans = self._spans([weight], also_sum=measures)
+            first, last = (step(bound, F.col(total)) for bound in self._span_interval(weight))
+            level_spans = spans.where(F.equal_null(first, last)).withColumn(name, last)
+            rows = self._accumulate(spans.where(~F.equal_null(first, last)).drop(*measures), [weight])
+        else:
+            level_spans, rows = None, self.running_totals(weight)
+        return level_spans, rows.withColumn(name, step(F.col(through), F.col(total))).drop(through, total)
 
     @staticmethod
     def _span_interval(measure: str) -> tuple[Column, Column]:
         before = F.col(f"_before_{measure}")
         return before, before + F.col(measure)
 
-    def _spans(self, measures: Sequence[str]) -> DataFrame:
+    def _spans(self, measures: Sequence[str], also_sum: Sequence[str] = ()) -> DataFrame:
         """Stored, so that every reader sees the same sums and Spark knows whether they fit a broadcast."""
-        sums = self.rows.groupBy(*self.span_key).agg(*(F.sum(measure).alias(measure) for measure in measures))
+        sums = self.rows.groupBy(*self.span_key).agg(*(F.sum(name).alias(name) for name in (*measures, *also_sum)))
         columns = {f"_before_{measure}": self.sum_before_span(measure) for measure in measures}
         columns |= {f"total_{m}": F.sum(m).over(Window.partitionBy(*self._groups)) for m in measures}
         return materialize(sums.withColumns(columns))

@@ -30,7 +30,8 @@ def weighted_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 def lift_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare actual and priced loss by exposure-weighted decile for each tariff."""
     table = lift.lift_table(_rated_policies(spark, data_dir), TARIFFS)
-    return table.withColumnRenamed("model", "tariff").drop("policy_count")
+    figures = ("exposure", "actual_loss", "pred_loss", "actual_pp", "pred_pp", "actual_lift", "pred_lift")
+    return table.select(F.col("model").alias("tariff"), "decile", *figures, "portfolio_actual_pp", "portfolio_pred_pp")
 
 
 def double_lift_table(spark: SparkSession, data_dir: str) -> DataFrame:

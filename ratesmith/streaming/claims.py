@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratesmith.functions.caps import STANDARD_CAPS, prepared_caps
+from ratesmith.operators.combine import attach, find_hot_keys
 from ratesmith.operators.mart import add_targets, cap_claims, claim_totals, loss_columns
+from ratesmith.operators.profile import repeated_keys
 from ratesmith.schema import CLAIM_COUNT, POLICY_KEY
 from ratesmith.sources.storage import join_path, materialized, write_table
 from ratesmith.streaming.job import StreamJob, append_job, drop_copies, upsert_job
@@ -36,6 +38,12 @@ def add_claims(mart: DataFrame, claims: DataFrame) -> DataFrame:
     return add_targets(touched.withColumns(sums).drop("added"))
 
 
+def _without_policy(claims: DataFrame, policies: DataFrame) -> DataFrame:
+    hot_keys = find_hot_keys(repeated_keys(claims), POLICY_KEY, "row_count")
+    marked = attach(claims, policies.select(POLICY_KEY, F.lit(True).alias("has_policy")), POLICY_KEY, hot_keys)
+    return marked.where(F.isnull("has_policy")).select(*claims.columns)
+
+
 def late_claims_job(initial_mart: DataFrame, reported: DataFrame, folder: str, horizon: str | None = None) -> StreamJob:
     """Store a mart, unless an earlier run did, and merge each reported claim into it once.
 
@@ -51,8 +59,7 @@ def late_claims_job(initial_mart: DataFrame, reported: DataFrame, folder: str, h
             consume(batch)
             return
         with materialized(batch) as claims, materialized(add_claims(mart.read(), claims)) as changed:
-            unmatched = claims.join(changed.select(POLICY_KEY), POLICY_KEY, "anti").select(*claims.columns)
-            write_table(unmatched, join_path(folder, UNMATCHED_CLAIMS), f"batch={batch_id}")
+            write_table(_without_policy(claims, changed), join_path(folder, UNMATCHED_CLAIMS), f"batch={batch_id}")
             mart.upsert(changed, batch_id + 1)
 
     first_deliveries = drop_copies(reported, "claim_id", "reported_at", horizon)
