@@ -5,7 +5,6 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ratesmith.schema import NA_LEVEL
 
@@ -41,16 +40,20 @@ def level_of(name: str, null_as: str = NA_LEVEL) -> Column:
     return F.coalesce(F.expr(f"cast({quoted(name)} AS string)"), F.lit(null_as))
 
 
-def constant_array(values: Iterable, element_type: str | T.DataType) -> Column:
-    """An array literal. It reaches the JVM as one JSON text, which the optimizer folds to a constant."""
-    array_type = f"array<{element_type}>" if isinstance(element_type, str) else T.ArrayType(element_type)
-    return F.from_json(F.lit(json.dumps(list(values))), array_type)
+def array_sql(values: Iterable, element_type: str) -> str:
+    """An array literal as SQL text. It travels as JSON, in hex to need no escaping, and is folded to a constant."""
+    return f"from_json(string(x'{json.dumps(list(values)).encode().hex()}'), 'array<{element_type}>')"
+
+
+def constant_array(values: Iterable, element_type: str) -> Column:
+    """An array literal from a single call to the JVM, where ``lit`` would make one per element."""
+    return F.expr(array_sql(values, element_type))
 
 
 def level_code(name: str, levels: Sequence[str]) -> Column:
     """The zero-based place of a factor's value among ``levels``; null for null and for any other value."""
-    codes = F.map_from_arrays(constant_array(levels, "string"), constant_array(range(len(levels)), "int"))
-    return F.try_element_at(codes, F.expr(f"cast({quoted(name)} AS string)"))
+    codes = f"map_from_arrays({array_sql(levels, 'string')}, {array_sql(range(len(levels)), 'int')})"
+    return F.expr(f"try_element_at({codes}, cast({quoted(name)} AS string))")
 
 
 def bin_index(name: str, cuts: Sequence[float]) -> Column:

@@ -1,14 +1,12 @@
-"""Tail probabilities and quantiles for model reports. Only ``normal_quantile`` is applied per row."""
+"""Tail probabilities and quantiles for model reports. Only the normal quantile is applied per row."""
 
 import math
 from functools import reduce
 from statistics import NormalDist
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratesmith.functions.columns import quoted
-
 # Numerator and denominator coefficients, constant term first, of the three rational approximations in
 # Wichura (1988), "Algorithm AS 241: The percentage points of the normal distribution".
 _CENTRE = (
@@ -36,21 +34,27 @@ _LARGEST_DF = 1e9
 
 def _rational(coefficients: tuple[str, str], x: str) -> str:
     def polynomial(terms: str) -> str:
-        return reduce(lambda rest, term: f"({term} + ({x}) * {rest})", [f"{t}D" for t in reversed(terms.split())])
+        return reduce(lambda rest, term: f"({term} + {x} * {rest})", [f"{t}D" for t in reversed(terms.split())])
 
     return " / ".join(map(polynomial, coefficients))
 
 
-def normal_quantile(probability: str) -> Column:
-    """The standard normal quantile of a column of probabilities strictly between 0 and 1."""
-    p = quoted(probability)
-    centred, depth = f"({p} - 0.5D)", f"sqrt(-ln(least({p}, 1D - {p})))"
-    nearness = f"0.180625D - {centred} * {centred}"
-    return F.expr(
-        f"CASE WHEN abs({centred}) <= 0.425D THEN {centred} * {_rational(_CENTRE, nearness)}"
-        f" WHEN {depth} <= 5D THEN signum({centred}) * {_rational(_NEAR_TAIL, f'{depth} - 1.6D')}"
-        f" ELSE signum({centred}) * {_rational(_FAR_TAIL, f'{depth} - 5D')} END"
+def with_normal_quantile(frame: DataFrame, name: str, probability: Column) -> DataFrame:
+    """Add the standard normal quantile of a probability strictly between 0 and 1."""
+    steps = {
+        "_centred": "_p - 0.5D",
+        "_depth": "sqrt(-ln(least(_p, 1D - _p)))",
+        "_x": "if(abs(_centred) <= 0.425D, 0.180625D - _centred * _centred, _depth - if(_depth <= 5D, 1.6D, 5D))",
+    }
+    quantile = (
+        f"CASE WHEN abs(_centred) <= 0.425D THEN _centred * {_rational(_CENTRE, '_x')}"
+        f" WHEN _depth <= 5D THEN signum(_centred) * {_rational(_NEAR_TAIL, '_x')}"
+        f" ELSE signum(_centred) * {_rational(_FAR_TAIL, '_x')} END"
     )
+    frame = frame.withColumn("_p", probability)
+    for step, value in steps.items():
+        frame = frame.withColumn(step, F.expr(value))
+    return frame.withColumn(name, F.expr(quantile)).drop("_p", *steps)
 
 
 def normal_p_value(z: float) -> float:

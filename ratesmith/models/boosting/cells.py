@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ratesmith.functions.columns import factor_levels, level_code, sum_or_zero
 from ratesmith.operators.draws import assign_folds
 from ratesmith.operators.features import labelled_features
-from ratesmith.operators.ordering import Ordering, with_range_indices
+from ratesmith.operators.ordering import Ordering, Ranges, with_range_indices
 from ratesmith.operators.quantiles import value_counts
 from ratesmith.schema import EXPOSURE, MISSING_LEVEL, POLICY_KEY, RATING_FACTORS, TARGET, Factors
 from ratesmith.session import run_together
@@ -93,7 +93,7 @@ def _learn_thresholds(features: DataFrame, names: Sequence[str], bins: int) -> d
 def _total_by_cell(features: DataFrame, bins: FactorBins) -> DataFrame:
     columns = {name: f"bin_{number}" for number, name in enumerate(bins.names)}
     searches = {
-        columns[name]: (name, [math.nextafter(threshold, -math.inf) for threshold in thresholds])
+        columns[name]: Ranges([name], [(math.nextafter(threshold, -math.inf),) for threshold in thresholds])
         for name, thresholds in bins.thresholds.items()
     }
     codes = {columns[n]: F.coalesce(level_code(n, levels), F.lit(len(levels))) for n, levels in bins.vocabulary.items()}

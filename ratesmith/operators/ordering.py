@@ -9,11 +9,12 @@ holds most of the rows is spread like any other.
 import json
 import math
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ratesmith.functions.columns import ColumnOrName, constant_array, evaluated_once, quoted, stacked
+from ratesmith.functions.columns import ColumnOrName, array_sql, evaluated_once, quoted
 from ratesmith.sources.storage import materialize
 
 # A table of up to this many rows is not cut: each of its groups is sorted by one task.
@@ -22,6 +23,7 @@ _MAX_UNCUT_ROWS = 50_000
 
 _MAX_BUCKETS = 1 << 16
 _SAMPLES_PER_BUCKET = 12
+_STEPS_PER_METHOD = 5
 
 Step = Callable[[Column, Column], Column]
 
@@ -36,22 +38,41 @@ def top_ranked(frame: DataFrame, order: Sequence[ColumnOrName], count: int) -> D
     return first.select(F.posexplode("rows")).select((F.col("pos") + 1).alias("position"), "col.row.*")
 
 
-def with_range_indices(frame: DataFrame, searches: Mapping[str, tuple[str, Sequence]]) -> DataFrame:
-    """For each ``name: (key, cuts)``, add ``name``: how many of the ascending cuts lie below the column ``key``.
+class Ranges(NamedTuple):
+    """Ascending ``cuts`` on a sort key. Each cut has one non-null value for each of the key's ``columns``."""
+
+    columns: Sequence[str]
+    cuts: Sequence[Sequence]
+
+
+def _is_above(ranges: Ranges, types: Mapping[str, str], stride: int, place: str) -> str:
+    """SQL: whether the row's key lies above the cut in the middle of the stretch of cuts numbered ``place``."""
+    middles, test = ranges.cuts[stride - 1 :: 2 * stride], None
+    for number, column in reversed(list(enumerate(ranges.columns))):
+        candidates = array_sql((middle[number] for middle in middles), types[column.lower()])
+        cut, value = f"get({candidates}, {place})", quoted(column)
+        test = f"({cut} < {value} OR {cut} = {value} AND {test})" if test else f"{cut} < {value}"
+    return test
+
+
+def with_range_indices(frame: DataFrame, searches: Mapping[str, Ranges]) -> DataFrame:
+    """Add one column for each search: how many of its cuts lie below the row's key. Nulls come first.
 
     This is a binary search with one projection per step, so thousands of cuts still compile to little code.
     """
-    schema, steps = frame.schema, max(len(cuts) for _, cuts in searches.values()).bit_length()
+    kept, types = list(map(quoted, frame.columns)), {name.lower(): kind for name, kind in frame.dtypes}
     frame = frame.withColumns(dict.fromkeys(searches, F.lit(0)))
-    for stride in (1 << shift for shift in reversed(range(steps))):
-        narrowed = {}
-        for name, (key, cuts) in searches.items():
-            probe = F.get(constant_array(cuts[stride - 1 :: 2 * stride], schema[key].dataType), name)
-            lower_half, upper_half = F.expr(f"2 * {name}"), F.expr(f"2 * {name} + 1")
-            narrowed[name] = F.when(probe < F.expr(quoted(key)), upper_half).otherwise(lower_half)
-        frame = frame.withColumns(narrowed)
-    # Behind a generator, a filter on an index cannot be rewritten into one expression of all the steps.
-    return frame.select(*map(quoted, schema.names), stacked([{name: name for name in searches}]))
+    for step in reversed(range(max(len(ranges.cuts) for ranges in searches.values()).bit_length())):
+        halves = [
+            f"if({_is_above(ranges, types, 1 << step, name)}, ({name} << 1) | 1, {name} << 1) AS {name}"
+            for name, ranges in searches.items()
+        ]
+        # A generator every few steps, and after the last, starts a new generated method and keeps later filters
+        # from being rewritten into one expression of all the steps.
+        if step % _STEPS_PER_METHOD == 0:
+            halves = [f"inline(array(struct({', '.join(halves)})))"]
+        frame = frame.selectExpr(*kept, *halves)
+    return frame
 
 
 def _bucket_count(frame: DataFrame, rows: int) -> int:
@@ -61,16 +82,18 @@ def _bucket_count(frame: DataFrame, rows: int) -> int:
     return min(math.isqrt(rows) // 2, max(1024, 8 * int(settings.get("spark.sql.shuffle.partitions"))), _MAX_BUCKETS)
 
 
-def _sample_cuts(frame: DataFrame, key: Column) -> list:
+def _sample_cuts(frame: DataFrame, key: Sequence[str]) -> list[tuple]:
     """Sort keys that part the rows about evenly. They decide the balance of the work, never its result."""
     rows = frame.count()
     buckets = _bucket_count(frame, rows)
     if buckets <= 1:
         return []
     sample = frame.sample(min(1.0, buckets * _SAMPLES_PER_BUCKET / rows), seed=0)
-    in_order = sample.agg(F.sort_array(F.collect_list(key)).alias("keys"))
+    in_order = sample.agg(F.sort_array(F.collect_list(F.struct(*key))).alias("keys"))
     cuts = f"transform(sequence(1L, {buckets - 1}L), cut -> get(keys, int(cut * size(keys) div {buckets})))"
-    return json.loads(in_order.select(F.to_json(F.expr(cuts))).collect()[0][0])
+    # JSON carries every key type back into an array literal unchanged. It leaves out null values.
+    found = json.loads(in_order.select(F.to_json(F.expr(cuts), {"ignoreNullFields": "true"})).collect()[0][0])
+    return [tuple(cut.values()) for cut in found if cut and len(cut) == len(key)]
 
 
 class Ordering:
@@ -83,12 +106,12 @@ class Ordering:
     def __init__(self, frame: DataFrame, order: Sequence[str], by: Sequence[str] = ()):
         self._order, self._by = list(order), list(by)
         self._groups = list(by) or [_WHOLE_TABLE]
-        key = F.struct(*by, *order)
+        key = [*by, *order]
         cuts = _sample_cuts(frame, key)
         self._is_cut = bool(cuts)
         rows = frame if by else frame.withColumn(_WHOLE_TABLE, evaluated_once(F.lit(0)))
         if self._is_cut:
-            self.rows = with_range_indices(rows.withColumn("_key", key), {_BUCKET: ("_key", cuts)}).drop("_key")
+            self.rows = with_range_indices(rows, {_BUCKET: Ranges(key, cuts)})
         else:
             self.rows = rows.withColumn(_BUCKET, evaluated_once(F.lit(0)))
 

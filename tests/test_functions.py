@@ -67,7 +67,9 @@ def test_levels_are_compared_verbatim(spark):
 def test_normal_quantiles_in_all_three_ranges(spark):
     shares = [1e-15, 1e-9, 0.01, 0.075, 0.3, 0.5, 0.9, 0.99, 1 - 1e-13]
     expected = [NormalDist().inv_cdf(share) for share in shares]
-    assert evaluate(spark, distributions.normal_quantile("x"), shares, "double") == pytest.approx(expected, abs=1e-13)
+    frame = spark.createDataFrame([(share,) for share in shares], "share double")
+    quantiles = [row.z for row in distributions.with_normal_quantile(frame, "z", F.col("share")).collect()]
+    assert quantiles == pytest.approx(expected, abs=1e-13)
 
 
 @given(st.floats(0, 50))

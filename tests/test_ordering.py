@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ratesmith.operators.ordering import Ordering, top_ranked, with_position, with_range_indices
+from ratesmith.operators.ordering import Ordering, Ranges, top_ranked, with_position, with_range_indices
 from ratesmith.operators.quantiles import OrderStatistics, Run, learn_bins, order_statistics
 from tests.support import assert_same_rows
 
@@ -43,7 +43,8 @@ def test_an_empty_table_has_no_positions(spark, many_buckets):
 @pytest.mark.parametrize("count", [0, 1, 2, 7, 8, 1000])
 def test_range_index_is_a_binary_search(spark, count):
     cuts = [3 * (place // 2) for place in range(count)]
-    rows = with_range_indices(spark.range(-2, 1600), {"place": ("id", cuts)}).where("place >= 0").collect()
+    ranges = Ranges(["id"], [(cut,) for cut in cuts])
+    rows = with_range_indices(spark.range(-2, 1600), {"place": ranges}).where("place >= 0").collect()
     assert [row.place for row in rows] == np.searchsorted(cuts, [row.id for row in rows]).tolist()
 
 
