@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from ratesmith.functions.caps import resolve_cap
 from ratesmith.models.boosting.ensemble import TreeEnsemble
 from ratesmith.models.tweedie_glm import fit_tweedie_glm
-from ratesmith.operators.mart import with_target
 from ratesmith.operators.one_way import one_way, with_error_bands
+from ratesmith.plans.inputs import read_labelled, read_mart
 from ratesmith.plans.loading import delivery_to_mart
 from ratesmith.plans.modelling import ModellingSettings, train_and_compare
-from ratesmith.plans.preparation import STUDY_SPLIT, prepare, read_mart, read_portfolio
+from ratesmith.plans.preparation import STUDY_SPLIT, prepare
 from ratesmith.plans.reports import read_report
 from ratesmith.plans.study import STAGES, run_study
 from ratesmith.session import build_session
@@ -99,7 +99,7 @@ def _stream_job(spark: SparkSession, name: str, input_dir: str, output_dir: str)
         case "monthly-frequency":
             return experience.monthly_frequency_job(feed, output_dir)
         case "glm-prices":
-            policies = with_target(*read_portfolio(spark, input_dir))
+            policies = read_labelled(spark, input_dir)
             return quotes.regression_pricing_job(feed, lambda: fit_tweedie_glm(policies).model, output_dir)
     return quotes.pricing_job(feed, TreeEnsemble.from_frame(read_table(spark, input_dir, "tariff_trees")), output_dir)
 

@@ -22,7 +22,7 @@ from ratesmith.session import run_together
 from ratesmith.sources.storage import materialized
 
 NUMERIC_BINS = 64
-TEXT_BINS = 1024
+TEXT_BINS = 1000
 
 _SMALLEST_RATE = 1e-12
 

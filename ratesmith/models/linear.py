@@ -1,6 +1,6 @@
 """A fitted regression as a rating table, and scoring with it as a plain column expression."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
@@ -38,14 +38,7 @@ class LinearModel:
 
     def prediction(self, frame: DataFrame) -> Column:
         """The predicted mean. It is null for a null or unusable factor, an unseen level, or on overflow."""
-        require_columns(frame, *self.effects, *self.slopes)
-        effects = (
-            F.get(constant_array(by_level.values(), "double"), level_code(name, list(by_level)))
-            for name, by_level in self.effects.items()
-        )
-        slopes = (numeric_value(frame, name) * slope for name, slope in self.slopes.items())
-        linear = sum((*effects, *slopes), F.lit(self.intercept))
-        return finite(F.exp(linear) if self.log_link else linear)
+        return prediction_by([self], F.lit(0), frame)
 
     def transform(self, frame: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the prediction. Also accepts a stream."""
@@ -90,3 +83,21 @@ class LinearModel:
         if saved is None:
             raise FileNotFoundError(f"there is no saved regression in {folder}")
         return cls(**saved)
+
+
+def prediction_by(models: Sequence[LinearModel], choice: Column, frame: DataFrame) -> Column:
+    """Each row's prediction under ``models[choice]``. The models share their factors and their link."""
+    first = models[0]
+    require_columns(frame, *first.effects, *first.slopes)
+
+    def chosen(values: Iterable, element_type: str = "double") -> Column:
+        return F.get(constant_array(values, element_type), choice)
+
+    linear = chosen(model.intercept for model in models)
+    for name in first.effects:
+        levels = sorted({level for model in models for level in model.effects[name]})
+        effects = ([model.effects[name].get(level) for level in levels] for model in models)
+        linear += F.get(chosen(effects, "array<double>"), level_code(name, levels))
+    for name in first.slopes:
+        linear += numeric_value(frame, name) * chosen(model.slopes[name] for model in models)
+    return finite(F.exp(linear) if first.log_link else linear)

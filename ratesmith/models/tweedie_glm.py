@@ -8,7 +8,7 @@ import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +21,7 @@ from ratesmith.functions.distributions import normal_critical_value, normal_p_va
 from ratesmith.functions.tweedie import check_power, tweedie_log_normaliser
 from ratesmith.models.blocks import Block, Blocks
 from ratesmith.models.design import Design, DesignRows, complete_rows, generalised_inverse
-from ratesmith.models.linear import LinearModel
+from ratesmith.models.linear import LinearModel, prediction_by
 from ratesmith.operators.draws import assign_folds
 from ratesmith.schema import POLICY_KEY, RATING_FACTORS, TARGET, Factors
 from ratesmith.sources.storage import materialize
@@ -301,5 +301,4 @@ def out_of_fold_predictions(
     with Blocks(rows.select(*design.encoded(rows), F.col(target).cast("double").alias(TARGET), "fold")) as blocks:
         descents = _solve(blocks, design, [_Problem(TARGET, fold) for fold in range(folds)], power, MAX_ITERATIONS)
     models = [_model_of_seen_levels(design, descent) for descent in descents]
-    scored = (model.transform(rows.where(F.col("fold") == fold)) for fold, model in enumerate(models))
-    return reduce(DataFrame.unionByName, scored).select(key, target, "fold", "prediction")
+    return rows.select(key, target, "fold", prediction_by(models, F.col("fold"), rows).alias("prediction"))

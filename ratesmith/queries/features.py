@@ -4,17 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratesmith.models.design import Design, complete_rows
 from ratesmith.operators import features
-from ratesmith.operators.mart import with_target
-from ratesmith.plans.preparation import read_portfolio
+from ratesmith.plans.inputs import read_labelled
 from ratesmith.schema import RATING_FACTORS
 from ratesmith.sources.tables import read_table
 
 
-def read_labelled(spark: SparkSession, data_dir: str, holdout: bool = False) -> DataFrame:
-    """The training or holdout policies with the modelling target ``y``."""
-    return with_target(*read_portfolio(spark, data_dir, holdout))
-
-
 def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the vocabulary of each text factor from the training policies."""
     return features.category_levels(read_table(spark, data_dir, "policies"))

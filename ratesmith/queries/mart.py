@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratesmith.operators import experience, mart, profile
 from ratesmith.operators.combine import union_named
-from ratesmith.plans.preparation import read_mart, read_portfolio
+from ratesmith.plans.inputs import read_mart, read_portfolio
 from ratesmith.schema import RATING_FACTORS, TARIFFS
 from ratesmith.sources.tables import read_table
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ratesmith.operators import quantiles
 from ratesmith.operators.experience import level_mix
 from ratesmith.operators.one_way import approx_one_way_frequency, one_way, with_error_bands
-from ratesmith.plans.preparation import read_mart
+from ratesmith.plans.inputs import read_mart
 from ratesmith.schema import EXPOSURE_DECIMALS, RATING_FACTORS
 from ratesmith.sources.tables import read_table
 

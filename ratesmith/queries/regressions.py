@@ -10,9 +10,8 @@ from ratesmith.models.tweedie_glm import fit_tweedie_glm, out_of_fold_prediction
 from ratesmith.operators import tariffs
 from ratesmith.operators.lift import lift_table
 from ratesmith.operators.lorenz import FLAT, Comparison, gini_indices
+from ratesmith.plans.inputs import read_labelled, read_mart
 from ratesmith.plans.modelling import report_unscorable
-from ratesmith.plans.preparation import read_mart
-from ratesmith.queries.features import read_labelled
 from ratesmith.session import run_together
 from ratesmith.sources.storage import ScratchFolder
 from ratesmith.sources.tables import read_table

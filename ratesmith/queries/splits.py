@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from ratesmith.operators import split
 from ratesmith.operators.draws import assign_folds
 from ratesmith.plans.preparation import STUDY_SPLIT
-from ratesmith.sources.storage import materialize
 from ratesmith.sources.tables import read_table
 
 
@@ -17,7 +16,7 @@ def policy_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequency_strata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each exposed policy in the finest frequency stratum that allows a 20% test set."""
-    policies = materialize(split.exposed_policies(read_table(spark, data_dir, "policy_periods")))
+    policies = split.policy_totals(read_table(spark, data_dir, "policy_periods")).where("exposure > 0")
     strata = split.choose_strata(policies)
     columns = {"stratum": strata.stratum, "quantiles_used": F.lit(strata.quantiles_used).cast("int")}
     return policies.select("idpol", "frequency", *(value.alias(name) for name, value in columns.items()))

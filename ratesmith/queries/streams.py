@@ -7,8 +7,7 @@ from ratesmith.models.boosting.ensemble import TreeEnsemble
 from ratesmith.models.linear import LinearModel
 from ratesmith.models.tweedie_glm import fit_tweedie_glm
 from ratesmith.operators.mart import loss_columns
-from ratesmith.plans.preparation import read_mart
-from ratesmith.queries.features import read_labelled
+from ratesmith.plans.inputs import read_labelled, read_mart
 from ratesmith.queries.jobs import MART_FIGURES
 from ratesmith.sources.storage import ScratchFolder
 from ratesmith.sources.tables import read_table

@@ -7,8 +7,7 @@ from ratesmith.functions.caps import MODELLING_CAP, loss_column
 from ratesmith.functions.columns import level_of
 from ratesmith.operators import lift, lorenz, tariffs
 from ratesmith.operators.lorenz import FLAT, Comparison
-from ratesmith.plans.preparation import read_mart
-from ratesmith.queries.features import read_labelled
+from ratesmith.plans.inputs import read_labelled, read_mart
 from ratesmith.schema import TARIFFS
 from ratesmith.sources.storage import materialize
 from ratesmith.sources.tables import read_table

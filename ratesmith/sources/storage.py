@@ -8,8 +8,9 @@ import json
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,11 +80,26 @@ def read_manifest(spark: SparkSession, folder: str) -> dict | None:
         stream.close()
 
 
-def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write the Parquet table ``name`` inside ``folder``, replacing an earlier one, and return it read back."""
-    path = join_path(folder, name)
-    frame.write.mode("overwrite").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+def write_table(frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write the Parquet table ``name`` inside ``folder`` and return it read back.
+
+    It replaces whatever had that name, which is kept under ``folder/_replaced`` for its owner to expire.
+    """
+    spark, path = frame.sparkSession, join_path(folder, name)
+    if exists(spark, path):
+        _keep_aside(spark, folder, name)
+    frame.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def _keep_aside(spark: SparkSession, folder: str, name: str) -> None:
+    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    file_system, source = _locate(spark, join_path(folder, name))
+    _, target = _locate(spark, join_path(folder, "_replaced", stamp, name))
+    file_system.mkdirs(target.getParent())
+    if not file_system.rename(source, target):
+        raise OSError(f"cannot move {source.toString()} aside")
+    spark.catalog.refreshByPath(join_path(folder, name))
 
 
 def _scratch_root(spark: SparkSession) -> str:
@@ -116,9 +132,20 @@ class ScratchFolder:
         self._file_system.cancelDeleteOnExit(self._location)
 
 
+_materialized_folders: list[ScratchFolder] = []
+
+
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a table once and cut its lineage. The result stays readable until the application ends."""
-    return ScratchFolder(frame.sparkSession).store(frame)
+    """Compute a table once and cut its lineage. It stays until ``release_materialized`` or the application's end."""
+    scratch = ScratchFolder(frame.sparkSession)
+    _materialized_folders.append(scratch)
+    return scratch.store(frame)
+
+
+def release_materialized() -> None:
+    """Free the storage behind all results so far, for a long session that is done with them."""
+    while _materialized_folders:
+        _materialized_folders.pop().discard()
 
 
 @contextmanager

@@ -5,11 +5,12 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ratesmith.schema import TABLE_SCHEMAS
+from ratesmith.schema import TABLE_SCHEMAS, require_columns
 from ratesmith.sources.storage import exists, join_path, write_table
 from ratesmith.sources.tables import small_table, table_path
 from ratesmith.streaming.keyed_table import KeyedTable
@@ -24,7 +25,18 @@ def read_feed(spark: SparkSession, folder: str, name: str, files_per_batch: int
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(maxFileAge="36500d", **limit)
     # The file source takes a folder or a pattern, and only a pattern can also name a single file.
     parent, leaf = posixpath.split(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", table_path(spark, folder, name)))
-    return reader.parquet(join_path(parent, f"{{{leaf}}}"))
+    pattern = join_path(parent, f"{{{leaf}}}")
+    _check_arrived_files(spark, pattern, name)
+    return reader.parquet(pattern)
+
+
+def _check_arrived_files(spark: SparkSession, pattern: str, name: str) -> None:
+    """A declared column that the files lack would be read as null. A feed may still be empty."""
+    try:
+        require_columns(spark.read.parquet(pattern), *TABLE_SCHEMAS[name].names, table=name)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
 
 
 def drop_copies(feed: DataFrame, key: str, event_time: str, horizon: str | None = None) -> DataFrame:

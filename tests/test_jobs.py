@@ -131,7 +131,7 @@ def test_text_files_become_a_mart_and_a_rerun_replaces_it(spark, awkward_dir, tm
 
     expected = database.sql(f"SELECT * EXCLUDE line_id FROM ({jobs_sql.DELIVERED_MART})")
     assert_same_rows(spark.read.parquet(str(output / "mart")).select(*expected.columns).collect(), expected.fetchall())
-    quarantine = spark.read.parquet(str(output / "quarantine" / "*")).select("reason", "raw_line")
+    quarantine = spark.read.parquet(str(output / "quarantine" / "{policies,claims}")).select("reason", "raw_line")
     assert_same_rows(
         quarantine.collect(), database.sql(f"SELECT reason, raw_line FROM ({jobs_sql.REJECTED_LINES})").fetchall()
     )

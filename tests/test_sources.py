@@ -4,8 +4,17 @@ from types import SimpleNamespace
 import pytest
 
 from ratesmith.schema import CLAIMS
-from ratesmith.sources.storage import ScratchFolder, materialized, read_manifest, write_manifest
+from ratesmith.sources.storage import (
+    ScratchFolder,
+    materialize,
+    materialized,
+    read_manifest,
+    release_materialized,
+    write_manifest,
+    write_table,
+)
 from ratesmith.sources.tables import read_table
+from ratesmith.streaming.job import read_feed
 
 
 def test_csv_columns_are_matched_by_header_and_typed_by_the_schema(spark, tmp_path):
@@ -39,6 +48,27 @@ def test_a_temporary_table_is_gone_after_its_block(spark):
     assert not any(file.exists() for file in files)
 
 
+def test_materialized_tables_can_be_released(spark):
+    files = [Path(name.removeprefix("file://")) for name in materialize(spark.range(3)).inputFiles()]
+    release_materialized()
+    assert files and not any(file.exists() for file in files)
+
+
+def test_replacing_a_table_deletes_nothing(spark, tmp_path):
+    (tmp_path / "mart").mkdir()
+    (tmp_path / "mart" / "notes.txt").write_text("kept")
+    assert [write_table(spark.range(rows), tmp_path, "mart").count() for rows in (5, 2)] == [5, 2]
+    assert [file.read_text() for file in (tmp_path / "_replaced").rglob("notes.txt")] == ["kept"]
+
+
+def test_a_feed_without_a_declared_column_is_refused(spark, tmp_path):
+    (tmp_path / "claims").mkdir()
+    assert read_feed(spark, tmp_path, "claims").isStreaming
+    spark.range(1).toDF("idpol").write.mode("append").parquet(str(tmp_path / "claims"))
+    with pytest.raises(KeyError, match="claimamount"):
+        read_feed(spark, tmp_path, "claims")
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
