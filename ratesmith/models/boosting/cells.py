@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratesmith.functions.columns import factor_levels, level_code, sum_or_zero
+from ratesmith.functions.columns import factor_levels, level_code
 from ratesmith.operators.draws import assign_folds
 from ratesmith.operators.features import labelled_features
 from ratesmith.operators.ordering import Ordering, Ranges, with_range_indices
@@ -105,6 +105,22 @@ def _total_by_cell(features: DataFrame, bins: FactorBins) -> DataFrame:
     return cells.withColumn("ticket", F.hash(*key))
 
 
+def _describe(table: DataFrame, bins: FactorBins, folds: int) -> RatingCells:
+    totals = table.groupBy("fold").agg(
+        F.count("*").alias("cells"),
+        F.min(F.least("weight", "loss")).alias("lowest"),
+        *(F.sum(name).alias(name) for name in ("weight", "loss")),
+    )
+    by_fold = sorted(totals.collect())
+    if any(fold.lowest < 0 for fold in by_fold):
+        raise ValueError("weights and the target cannot be negative")
+    if not by_fold:
+        raise ValueError("no policy has a positive weight")
+    weights = dict.fromkeys(range(folds), 0.0) | {fold.fold: fold.weight for fold in by_fold}
+    flat_rate = sum(fold.loss for fold in by_fold) / sum(weights.values())
+    return RatingCells(table, bins, sum(fold.cells for fold in by_fold), list(weights.values()), flat_rate)
+
+
 @contextmanager
 def rating_cells(
     frame: DataFrame,
@@ -120,27 +136,15 @@ def rating_cells(
     """Prepare policies for any number of fits and, given ``folds``, cross-validations inside a ``with`` block.
 
     Null numbers count as 0 and null text as a level. Rows without weight cannot affect a fit and form no cell.
+    Bins and folds are learnt without the target, so claims that ``frame`` joins lazily are joined only once.
     """
-    spark = frame.sparkSession
-    with materialized(labelled_features(frame, factors, target, weight, keep=[key] if folds else [])) as features:
-        vocabulary, thresholds, folded = run_together(
-            spark,
-            lambda: _learn_vocabulary(features, factors.text, text_bins),
-            lambda: _learn_thresholds(features, factors.numeric, numeric_bins),
-            lambda: assign_folds(features, folds, seed, key) if folds else features.withColumn("fold", F.lit(0)),
-        )
-        bins = FactorBins(vocabulary, thresholds)
-        with materialized(_total_by_cell(folded.where(F.col("weight") != 0), bins)) as table:
-            totals = table.groupBy("fold").agg(
-                F.count("*").alias("cells"),
-                F.min(F.least("weight", "loss")).alias("lowest"),
-                *(sum_or_zero(name).alias(name) for name in ("weight", "loss")),
-            )
-            by_fold = sorted(totals.collect())
-            if any(fold.lowest < 0 for fold in by_fold):
-                raise ValueError("weights and the target cannot be negative")
-            if not by_fold:
-                raise ValueError("no policy has a positive weight")
-            weights = dict.fromkeys(range(folds or 1), 0.0) | {fold.fold: fold.weight for fold in by_fold}
-            flat_rate = sum(fold.loss for fold in by_fold) / sum(weights.values())
-            yield RatingCells(table, bins, sum(fold.cells for fold in by_fold), list(weights.values()), flat_rate)
+    features = labelled_features(frame, factors, target, weight, keep=[key] if folds else [])
+    vocabulary, thresholds, folded = run_together(
+        frame.sparkSession,
+        lambda: _learn_vocabulary(features, factors.text, text_bins),
+        lambda: _learn_thresholds(features, factors.numeric, numeric_bins),
+        lambda: assign_folds(features, folds, seed, key) if folds else features.withColumn("fold", F.lit(0)),
+    )
+    bins = FactorBins(vocabulary, thresholds)
+    with materialized(_total_by_cell(folded.where(F.col("weight") != 0), bins)) as table:
+        yield _describe(table, bins, folds or 1)

@@ -26,6 +26,7 @@ _SAMPLES_PER_BUCKET = 12
 _STEPS_PER_METHOD = 5
 
 Step = Callable[[Column, Column], Column]
+IntervalTest = Callable[[Column, Column, Column], Column]
 
 _BUCKET = "_bucket"
 _WHOLE_TABLE = "_whole_table"
@@ -147,17 +148,17 @@ class Ordering:
             return self.rows.withColumns(columns).drop(_BUCKET, _WHOLE_TABLE)
         return self._accumulate(self._spans(measures), measures)
 
-    def rows_crossing(self, measure: str, is_wanted: Callable[[Column, Column, Column], Column]) -> DataFrame:
-        """``running_totals`` for only the rows where ``is_wanted(before, through, total)`` holds.
+    def rows_crossing(self, is_wanted: IntervalTest, measure: str, *others: str) -> DataFrame:
+        """``running_totals`` for only the rows where ``is_wanted(before, through, total)`` holds for ``measure``.
 
         The test must also hold for any wider interval. Spans that fail it are neither shuffled nor sorted.
         """
         through, total = F.col(f"cum_{measure}"), F.col(f"total_{measure}")
         if self._is_cut:
-            spans = self._spans([measure]).where(is_wanted(*self._span_interval(measure), total))
-            candidates = self._accumulate(spans, [measure])
+            spans = self._spans([measure, *others]).where(is_wanted(*self._span_interval(measure), total))
+            candidates = self._accumulate(spans, [measure, *others])
         else:
-            candidates = self.running_totals(measure)
+            candidates = self.running_totals(measure, *others)
         return candidates.where(is_wanted(through - F.col(measure), through, total))
 
     def with_step(self, name: str, weight: str, step: Step) -> DataFrame:

@@ -8,7 +8,7 @@ import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -99,13 +99,12 @@ def select_order_statistics(
     def holds_neighbour(before: Column, through: Column, total: Column) -> Column:
         return F.exists(shares, lambda share: (share * (total - 1)).between(before - 1, through))
 
-    ordering = Ordering(counts, ["value"], by=["column_no"])
-    runs = ordering.rows_crossing("rows", holds_neighbour).groupBy("column_no")
-    found = runs.agg(F.sort_array(F.collect_list(F.struct("value", "cum_rows"))).alias("runs"))
-    sizes = counts.groupBy("column_no").agg(F.sum("rows").alias("rows"), F.count("*").alias("distinct"))
+    ordering = Ordering(counts.withColumn("values", F.lit(1)), ["value"], by=["column_no"])
+    runs = ordering.rows_crossing(holds_neighbour, "rows", "values")
+    runs = sorted(runs.select("column_no", "total_rows", "total_values", "value", "cum_rows").collect())
     statistics = dict.fromkeys(columns, OrderStatistics())
-    for row in found.join(sizes, "column_no").collect():
-        statistics[columns[row.column_no]] = OrderStatistics(row.rows, row.distinct, tuple(Run(*r) for r in row.runs))
+    for (column_no, count, distinct), own_runs in groupby(runs, key=lambda run: run[:3]):
+        statistics[columns[column_no]] = OrderStatistics(count, distinct, tuple(Run(*run[3:]) for run in own_runs))
     return statistics
 
 
