@@ -114,6 +114,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ratesmith", description="Insurance pricing jobs on Spark.")
     parser.add_argument("--master", help="the Spark master, if spark-submit does not give one")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     jobs = parser.add_subparsers(required=True, metavar="job")
 
     def job(name: str, run, *locations: str, split: bool = False, model: bool = False) -> argparse.ArgumentParser:
@@ -149,4 +150,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ratesmith").setLevel(logging.INFO)
-    args.run(build_session(args.master), args).show(1000, truncate=False)
+    spark = build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
+    args.run(spark, args).show(1000, truncate=False)

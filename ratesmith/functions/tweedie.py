@@ -16,7 +16,8 @@ def check_power(power: float) -> None:
 def tweedie_loss(y: Column, mean: Column, power: float) -> Column:
     """The part of the negative log-likelihood that depends on the predicted ``mean``."""
     check_power(power)
-    return F.pow(mean, 1 - power) * (y / (power - 1) + mean / (2 - power))
+    # Several powers share the logarithm, and an exponential costs a quarter of a power.
+    return F.exp(F.log(mean) * (1 - power)) * (y / (power - 1) + mean / (2 - power))
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:

@@ -13,9 +13,11 @@ from ratesmith.functions.parsing import finite
 from ratesmith.models.design import INTERCEPT, Design
 from ratesmith.operators.features import numeric_value
 from ratesmith.schema import POLICY_KEY, require_columns
-from ratesmith.sources.storage import read_manifest, write_manifest
+from ratesmith.sources.storage import join_path, read_json, write_json
 from ratesmith.sources.tables import small_table
 
+_FILE_NAME = "model.json"
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -75,11 +77,11 @@ class LinearModel:
         return small_table(spark, self.relativities(), "term string, relativity double")
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        write_manifest(spark, folder, asdict(self))
+        write_json(spark, join_path(folder, _FILE_NAME), asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        saved = read_manifest(spark, folder)
+        saved = read_json(spark, join_path(folder, _FILE_NAME))
         if saved is None:
             raise FileNotFoundError(f"there is no saved regression in {folder}")
         return cls(**saved)

@@ -169,7 +169,10 @@ class TweedieFit:
 
     @np.errstate(all="ignore")
     def coefficient_table(self, spark: SparkSession, confidence: float = 0.95) -> DataFrame:
-        """Each term's coefficient with its z test and interval, from the expected information."""
+        """Each term's coefficient with its z test and interval, from the expected information.
+
+        The metadata of ``coefficient`` gives the number of ``iterations`` and whether the fit ``converged``.
+        """
         errors = np.sqrt(self.dispersion * np.diag(self.inverse_information))
         reach = normal_critical_value(confidence)
         rows = [
@@ -177,7 +180,8 @@ class TweedieFit:
             for term, value, error, z in zip(self.design.terms, self.coefficients, errors, self.coefficients / errors)
         ]
         figures = "coefficient double, std_error double, z_value double, p_value double, ci_low double, ci_high double"
-        return small_table(spark, rows, f"term string, {figures}")
+        outcome = {"iterations": self.iterations, "converged": self.converged}
+        return small_table(spark, rows, f"term string, {figures}").withMetadata("coefficient", outcome)
 
     def summary(self, spark: SparkSession) -> DataFrame:
         """One row: degrees of freedom, deviances, dispersion, and how the fit ended."""

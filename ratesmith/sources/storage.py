@@ -9,7 +9,7 @@ import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +44,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def file_count(spark: SparkSession, folder: str) -> int:
+    return fingerprint(spark, folder)["files"] if exists(spark, folder) else 0
+
+
 def fingerprint(spark: SparkSession, path: str) -> dict:
     """Enough metadata about a file or folder to notice that it has been replaced."""
     file_system, location = _locate(spark, path)
@@ -56,28 +60,31 @@ def fingerprint(spark: SparkSession, path: str) -> dict:
     }
 
 
-def write_manifest(spark: SparkSession, folder: str, content: Mapping) -> None:
-    """Mark a folder as complete. Call it last: a folder without a manifest counts as half-written."""
-    file_system, location = _locate(spark, join_path(folder, _MANIFEST))
-    stream = file_system.create(location, True)
-    try:
+def write_json(spark: SparkSession, path: str, content: Mapping) -> None:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
         stream.write(json.dumps(content).encode())
-    finally:
-        stream.close()
 
 
-def read_manifest(spark: SparkSession, folder: str) -> dict | None:
-    """What ``write_manifest`` stored, or ``None`` if the folder was never completed."""
-    file_system, location = _locate(spark, join_path(folder, _MANIFEST))
+def read_json(spark: SparkSession, path: str) -> dict | None:
+    """What ``write_json`` stored, or ``None`` if the file is absent or was cut short."""
+    file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return None
-    stream = file_system.open(location)
-    try:
-        return json.loads(stream.readAllBytes())
-    except ValueError:
-        return None
-    finally:
-        stream.close()
+    with closing(file_system.open(location)) as stream:
+        try:
+            return json.loads(stream.readAllBytes())
+        except ValueError:
+            return None
+
+
+def write_manifest(spark: SparkSession, folder: str, content: Mapping) -> None:
+    """Mark a folder as complete. Call it last: a folder without a manifest counts as half-written."""
+    write_json(spark, join_path(folder, _MANIFEST), content)
+
+
+def read_manifest(spark: SparkSession, folder: str) -> dict | None:
+    return read_json(spark, join_path(folder, _MANIFEST))
 
 
 def write_table(frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -23,17 +23,17 @@ def read_feed(spark: SparkSession, folder: str, name: str, files_per_batch: int
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
     # By default a file is skipped if it arrives with a timestamp a week older than the newest.
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(maxFileAge="36500d", **limit)
+    path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", table_path(spark, folder, name))
+    _check_arrived_files(spark, path, name)
     # The file source takes a folder or a pattern, and only a pattern can also name a single file.
-    parent, leaf = posixpath.split(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", table_path(spark, folder, name)))
-    pattern = join_path(parent, f"{{{leaf}}}")
-    _check_arrived_files(spark, pattern, name)
-    return reader.parquet(pattern)
+    parent, leaf = posixpath.split(path)
+    return reader.parquet(join_path(parent, f"{{{leaf}}}"))
 
 
-def _check_arrived_files(spark: SparkSession, pattern: str, name: str) -> None:
+def _check_arrived_files(spark: SparkSession, path: str, name: str) -> None:
     """A declared column that the files lack would be read as null. A feed may still be empty."""
     try:
-        require_columns(spark.read.parquet(pattern), *TABLE_SCHEMAS[name].names, table=name)
+        require_columns(spark.read.parquet(path), *TABLE_SCHEMAS[name].names, table=name)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from ratesmith.models.boosting.ensemble import TreeEnsemble
 from ratesmith.models.linear import LinearModel
-from ratesmith.sources.storage import join_path, read_manifest
+from ratesmith.sources.storage import join_path
 from ratesmith.streaming.job import StreamJob, append_job, drop_copies
 
 
@@ -23,6 +23,9 @@ def regression_pricing_job(
 ) -> StreamJob:
     """``pricing_job`` with a model that is fitted and saved on the first run, so a restart keeps its prices."""
     spark, model_folder = quotes.sparkSession, join_path(folder, "model")
-    if read_manifest(spark, model_folder) is None:
-        fit().save(spark, model_folder)
-    return pricing_job(quotes, LinearModel.load(spark, model_folder), folder, horizon)
+    try:
+        model = LinearModel.load(spark, model_folder)
+    except FileNotFoundError:
+        model = fit()
+        model.save(spark, model_folder)
+    return pricing_job(quotes, model, folder, horizon)

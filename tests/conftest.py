@@ -7,10 +7,18 @@ from ratesmith.operators.ordering import UNCUT_ROWS_SETTING
 from ratesmith.session import build_session
 from tests.awkward_tables import write_awkward_tables
 
+SMALL_DATA_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.buffer.pageSize": "1m",
+    "spark.driver.memory": "4g",
+    # Thousands of short queries never repay the optimising compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    session = build_session("local[*]", SMALL_DATA_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

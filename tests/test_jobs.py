@@ -74,6 +74,7 @@ def test_a_rerun_replaces_the_sets_and_half_written_ones_are_refused(spark, tmp_
     next(Path(set_path(tmp_path, "train")).glob("*.parquet")).unlink()
     with pytest.raises(FileNotFoundError):
         read_set(spark, tmp_path, "train")
+    assert read_set(spark, tmp_path, "test").columns == ["id", "set_name"]
 
 
 def test_a_restarted_study_gives_the_rows_of_an_unbroken_one(spark, small_dir, prepared, tmp_path):
