@@ -17,6 +17,9 @@ from ratesmith.operators.features import numeric_value
 from ratesmith.schema import RATING_FACTORS, Factors, require_columns
 from ratesmith.sources.tables import small_table
 
+# The number of levels of each text factor, and the number of numeric factors.
+Shape = tuple[tuple[int, ...], int]
+
 INTERCEPT = "intercept"
 
 # Each step of a fit solves one dense system with a row per term.
@@ -82,8 +85,7 @@ class Design:
         return [{level: next(places) if n else spare for n, level in enumerate(own)} for own in self.levels.values()]
 
     @property
-    def shape(self) -> tuple[tuple[int, ...], int]:
-        """The number of levels of each text factor, and the number of numeric factors."""
+    def shape(self) -> Shape:
         return tuple(map(len, self.levels.values())), len(self.numeric)
 
     def term_table(self, spark: SparkSession) -> DataFrame:
@@ -109,7 +111,7 @@ class Design:
 class DesignRows:
     """Products with one block's design matrix, computed from the level codes without building any indicator."""
 
-    def __init__(self, shape: tuple[tuple[int, ...], int], block: Block, rows: int):
+    def __init__(self, shape: Shape, block: Block, rows: int):
         widths, numeric_count = shape
         self._dense = np.stack([np.ones(rows), *(block[f"number_{number}"] for number in range(numeric_count))])
         self._factors, self.size = [], 1

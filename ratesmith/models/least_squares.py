@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from itertools import combinations, combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ratesmith.functions.columns import level_of
@@ -80,10 +80,10 @@ class LeastSquaresFit:
         return small_table(spark, [(self.n, df_model, self.df_resid, *figures.values())], schema)
 
 
-def _cross_products(rows: DataFrame, factors: Factors, target: str) -> tuple[Design, np.ndarray]:
-    """The design and the Gram matrix of its terms, with the target as one more, last, column.
+def _level_totals(rows: DataFrame, factors: Factors, target: str) -> list[Row]:
+    """Sums of all products among 1, the numeric factors and the target: overall and for each level.
 
-    An indicator is never built: its products are the totals of its level, or the count of a pair of levels.
+    Each pair of levels gets just its count. A row has a level or null for every text factor, then its sums.
     """
     texts = [f"text_{place}" for place in range(len(factors.text))]
     numbers = [F.lit(1.0), *(numeric_value(rows, name) for name in factors.numeric), F.col(target).cast("double")]
@@ -96,13 +96,22 @@ def _cross_products(rows: DataFrame, factors: Factors, target: str) -> tuple[Des
     margins = cells.groupingSets([list(subset) for size in range(3) for subset in combinations(texts, size)], *texts)
     sums = F.array(*map(F.sum, products))
     needed = F.when(F.expr(f"bit_count(grouping_id()) = {len(texts) - 2}"), F.slice(sums, 1, 1)).otherwise(sums)
-    totals = collect_levels(margins.agg(needed), MAX_LEVELS * (MAX_LEVELS + 1) // 2)
+    return collect_levels(margins.agg(needed), MAX_LEVELS * (MAX_LEVELS + 1) // 2)
+
+
+def _cross_products(rows: DataFrame, factors: Factors, target: str) -> tuple[Design, np.ndarray]:
+    """The design and the Gram matrix of its terms, with the target as one more, last, column.
+
+    An indicator is never built: its products are the totals of its level, or the count of a pair of levels.
+    """
+    totals = _level_totals(rows, factors, target)
     if not totals or totals[0][-1][0] is None:
         raise ValueError("no row has all of its factors")
 
     levels = {name: tuple(sorted({row[place] for row in totals} - {None})) for place, name in enumerate(factors.text)}
     design = Design(levels, factors.numeric)
     size, level_terms = len(design.terms), design.level_terms
+    # Baseline levels land in the spare place ``size``, which is cut out below; the target comes after it.
     dense, gram = np.array([*design.dense_terms, size + 1]), np.zeros((size + 2, size + 2))
     for *cell, values in totals:
         match [terms[level] for terms, level in zip(level_terms, cell) if level is not None]:

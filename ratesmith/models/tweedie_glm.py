@@ -20,7 +20,7 @@ from ratesmith.functions.columns import as_double, sum_or_zero
 from ratesmith.functions.distributions import normal_critical_value, normal_p_value
 from ratesmith.functions.tweedie import check_power, tweedie_log_normaliser
 from ratesmith.models.blocks import Block, Blocks
-from ratesmith.models.design import Design, DesignRows, complete_rows, generalised_inverse
+from ratesmith.models.design import Design, DesignRows, Shape, complete_rows, generalised_inverse
 from ratesmith.models.linear import LinearModel, prediction_by
 from ratesmith.operators.draws import assign_folds
 from ratesmith.schema import POLICY_KEY, RATING_FACTORS, TARGET, Factors
@@ -49,7 +49,8 @@ class _Problem(NamedTuple):
         return weights if self.held_out is None else weights * (block["fold"] != self.held_out)
 
 
-def _starting_sums(shape, problems: Sequence[_Problem], block: Block) -> np.ndarray:
+def _starting_sums(shape: Shape, problems: Sequence[_Problem], block: Block) -> np.ndarray:
+    """Per problem: the number of invalid targets, the weighted target total and the weight behind each term."""
     rows, sums = DesignRows(shape, block, len(block[problems[0].target])), []
     for problem in problems:
         y, weights = block[problem.target], problem.weights(block)
@@ -57,7 +58,8 @@ def _starting_sums(shape, problems: Sequence[_Problem], block: Block) -> np.ndar
     return np.concatenate(sums)
 
 
-def _derivatives(shape, power: float, trials: Sequence[tuple[_Problem, np.ndarray]], block: Block) -> np.ndarray:
+def _derivatives(shape: Shape, power: float, trials: Sequence[tuple[_Problem, np.ndarray]], block: Block) -> np.ndarray:
+    """Per problem, at its trial coefficients: the total loss, its gradient and its Hessian."""
     rows, sums = DesignRows(shape, block, len(block[trials[0][0].target])), []
     with np.errstate(all="ignore"):
         for problem, coefficients in trials:
@@ -70,7 +72,8 @@ def _derivatives(shape, power: float, trials: Sequence[tuple[_Problem, np.ndarra
     return np.concatenate(sums)
 
 
-def _fit_statistics(shape, power: float, coefficients: np.ndarray, block: Block) -> np.ndarray:
+def _fit_statistics(shape: Shape, power: float, coefficients: np.ndarray, block: Block) -> np.ndarray:
+    """The row count, the fitted and saturated losses, Pearson's statistic and the expected information."""
     y, weights = block[TARGET], _Problem(TARGET).weights(block)
     rows = DesignRows(shape, block, len(y))
     margin = rows.times(coefficients)
@@ -118,7 +121,10 @@ class _Descent:
         self.converged, self.is_done = is_at_rest and rank == self._full_rank, is_at_rest or is_drifting
 
 
-def _solve(blocks: Blocks, design: Design, problems: Sequence[_Problem], power: float, max_iterations: int):
+def _solve(
+    blocks: Blocks, design: Design, problems: Sequence[_Problem], power: float, max_iterations: int
+) -> list[_Descent]:
+    """One pass for the starting values, then one per Newton step, shared by all problems not yet solved."""
     check_power(power)
     if not all(design.levels.values()):
         raise ValueError("no row has all of its factors")

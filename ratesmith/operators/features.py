@@ -96,7 +96,9 @@ def _known(name: str) -> str:
     return f"_known_{name}"
 
 
-def _mark_known_levels(frame: DataFrame, vocabulary: DataFrame, names: Sequence[str], max_inline: int):
+def _mark_known_levels(
+    frame: DataFrame, vocabulary: DataFrame, names: Sequence[str], max_inline: int
+) -> tuple[DataFrame, set[str]]:
     """Add a flag per factor for values in the vocabulary, and name the factors that have the missing level.
 
     A small vocabulary becomes a set inside the plan. A larger one is joined, salted because levels are skewed.

@@ -16,7 +16,6 @@ from ratesmith.schema import CLAIM_COUNT, DELIVERED_LINES, EXPOSURE, POLICY_KEY,
 
 ACCEPTED = "accepted"
 SKIPPED = ("empty", "header")
-REJECTED = ("field_count", "bad_number", "missing_value")
 
 # Fields that must be filled in any layout that has them.
 _MANDATORY = (POLICY_KEY, CLAIM_COUNT, EXPOSURE)
@@ -69,7 +68,7 @@ def accepted_rows(parsed: DataFrame) -> DataFrame:
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The lines to quarantine, whole, with the ``reason``."""
-    rejected = parsed.where(F.col("outcome").isin(*REJECTED))
+    rejected = parsed.where(~F.col("outcome").isin(ACCEPTED, *SKIPPED))
     return rejected.select("line_id", "file_name", F.col("outcome").alias("reason"), "raw_line")
 
 
