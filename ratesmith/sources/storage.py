@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from datetime import UTC, datetime
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +32,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and in full, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def is_same_path(spark: SparkSession, first: str, second: str) -> bool:
     qualified = (system.makeQualified(location) for system, location in (_locate(spark, first), _locate(spark, second)))
     return len({location.toString() for location in qualified}) == 1
@@ -121,7 +128,7 @@ def _scratch_root(spark: SparkSession) -> str:
 
 
 class ScratchFolder:
-    """A new folder in shared storage, removed by ``discard`` or when the application ends."""
+    """A new folder in shared storage, removed by ``discard``, after its ``with`` block or when the application ends."""
 
     def __init__(self, spark: SparkSession):
         self.path = join_path(_scratch_root(spark), f"ratesmith-{uuid.uuid4().hex}")
@@ -138,15 +145,21 @@ class ScratchFolder:
         self._file_system.delete(self._location, True)
         self._file_system.cancelDeleteOnExit(self._location)
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.discard()
+
 
 _materialized_folders: list[ScratchFolder] = []
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute a table once and cut its lineage. It stays until ``release_materialized`` or the application's end."""
     scratch = ScratchFolder(frame.sparkSession)
     _materialized_folders.append(scratch)
-    return scratch.store(frame)
+    return scratch.store(frame, options)
 
 
 def release_materialized() -> None:
@@ -158,8 +171,5 @@ def release_materialized() -> None:
 @contextmanager
 def materialized(frame: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for a table that is needed only inside a ``with`` block."""
-    scratch = ScratchFolder(frame.sparkSession)
-    try:
+    with ScratchFolder(frame.sparkSession) as scratch:
         yield scratch.store(frame)
-    finally:
-        scratch.discard()
