@@ -148,7 +148,7 @@ def _score_blocks(runs: list[_Run]) -> Iterator[tuple[_Element, str]]:
         element = block[0].element.block
         element.length += len(text)
         element.link_length += min(sum(len(run.text.strip()) for run in block if run.element.is_link), len(text))
-        is_paragraph = element.tag in _PARAGRAPHS or (element.tag in ("div", "blockquote") and not element.has_blocks)
+        is_paragraph = (element.tag in _PARAGRAPHS or element.tag in ("div", "blockquote")) and not element.has_blocks
         ancestor = element.parent if is_paragraph and not element.words & _CONTENT_WORDS else element
         for share in _SHARES_OF_ANCESTORS:
             if ancestor:
@@ -157,6 +157,12 @@ def _score_blocks(runs: list[_Run]) -> Iterator[tuple[_Element, str]]:
         yield element, text
 
 
+def _is_only_a_part(element: _Element) -> bool:
+    """Whether a container lies inside an article, a list or a table of data, or holds all of its parent's text."""
+    is_in_article = element.article not in (None, element)
+    return is_in_article or element.tag in ("dd", "li", "tbody", "tr") or element.length == element.parent.length
+
+
 def _belongs_with(sibling: _Element, best: _Element) -> bool:
     if sibling.link_density > 1 / 3:
         return False
@@ -179,10 +185,10 @@ def main_text(page: str) -> str:
     best = max(elements, key=lambda element: element.score)
     if not best.score:
         return ""
-    best = best.article or best
-    while best.parent and (best.parent.length == best.length or best.tag in ("tbody", "tr") or best.tag in _PARAGRAPHS):
-        best = best.parent
     best.is_kept = True
+    while best.parent and _is_only_a_part(best):
+        best = best.parent
+        best.is_kept = True
     for element in elements[1:]:
         is_menu = element.tag in ("div", "ol", "section", "table", "ul") and element.link_density > 2 / 3
         is_sibling = element.parent is best.parent and _belongs_with(element, best)
