@@ -92,7 +92,7 @@ def _plan_sources(sized: DataFrame, weights: DataFrame, share: float, max_epochs
             {"target": target, "epochs": epochs, "gap": target - epochs * size, "cutoffs": no_cutoffs}
         )
         for overshoot in [0.0] * (_DRAW_PASSES - 1) + [0.5]:
-            plan = _draw_once(lots, scratch.store(plan), overshoot, scratch)
+            plan = _draw_once(lots.drop("documents"), scratch.store(plan), overshoot, scratch)
         return materialize(plan)
 
 
