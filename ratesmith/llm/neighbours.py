@@ -32,7 +32,7 @@ class ForestSettings:
     """The shape of an index: ``trees`` for each shard of about ``shard_size`` rows, with at most ``leaf_size`` a leaf."""
 
     trees: int = 48
-    leaf_size: int = 32
+    leaf_size: int = 64
     shard_size: int = 8192
     seed: int = 0
 
