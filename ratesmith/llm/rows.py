@@ -45,9 +45,11 @@ def with_findings(
 
     ``findings`` has at most one row for each value of its column ``document``, which matches ``key``.
     """
-    name = unused_name(documents, "findings")
-    joined = documents.join(findings.select(F.struct("*").alias(name)), key == F.col(name)["document"], "left")
-    return joined.withColumns(columns(F.col(name))).drop(name)
+    key_name, name = unused_name(documents, "document"), unused_name(documents, "findings")
+    # As a column of its own, the key lets Spark leave the text out of the shuffle when no result needs it.
+    packed = findings.select(F.col("document").alias(key_name), F.struct("*").alias(name))
+    joined = documents.withColumn(key_name, key).join(packed, key_name, "left")
+    return joined.withColumns(columns(F.col(name))).drop(key_name, name)
 
 
 def keep_where(documents: DataFrame, text: str, annotate: Callable[[DataFrame], DataFrame], test: Column) -> DataFrame:
