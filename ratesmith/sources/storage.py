@@ -5,16 +5,20 @@ Only scratch folders made by this process are ever deleted.
 """
 
 import json
+import logging
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from datetime import UTC, datetime
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 _MANIFEST = "_manifest.json"
 
 
@@ -67,22 +71,31 @@ def fingerprint(spark: SparkSession, path: str) -> dict:
     }
 
 
-def write_json(spark: SparkSession, path: str, content: Mapping) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, True)) as stream:
-        stream.write(json.dumps(content).encode())
+        stream.write(content)
 
 
-def read_json(spark: SparkSession, path: str) -> dict | None:
-    """What ``write_json`` stored, or ``None`` if the file is absent or was cut short."""
+def read_bytes(spark: SparkSession, path: str) -> bytes | None:
+    """A small file's content, or ``None`` if it is absent."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return None
     with closing(file_system.open(location)) as stream:
-        try:
-            return json.loads(stream.readAllBytes())
-        except ValueError:
-            return None
+        return bytes(stream.readAllBytes())
+
+
+def write_json(spark: SparkSession, path: str, content: Mapping) -> None:
+    write_bytes(spark, path, json.dumps(content).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> dict | None:
+    """What ``write_json`` stored, or ``None`` if the file is absent or was cut short."""
+    try:
+        return json.loads(read_bytes(spark, path) or b"")
+    except ValueError:
+        return None
 
 
 def write_manifest(spark: SparkSession, folder: str, content: Mapping) -> None:
@@ -94,26 +107,41 @@ def read_manifest(spark: SparkSession, folder: str) -> dict | None:
     return read_json(spark, join_path(folder, _MANIFEST))
 
 
-def write_table(frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(
+    frame: DataFrame,
+    folder: str,
+    name: str,
+    partition_by: Sequence[str] = (),
+    manifest: Callable[[str], Mapping] | None = None,
+) -> DataFrame:
     """Write the Parquet table ``name`` inside ``folder`` and return it read back.
 
-    It replaces whatever had that name, which is kept under ``folder/_replaced`` for its owner to expire.
+    The table, and the ``manifest`` made from its path, are first written under a hidden name, so a failed run leaves
+    the earlier table in place. That one is then kept under ``folder/_replaced`` for its owner to expire.
     """
     spark, path = frame.sparkSession, join_path(folder, name)
+    staging = join_path(folder, f"_staging-{uuid.uuid4().hex}")
+    try:
+        frame.write.partitionBy(*partition_by).parquet(staging)
+        if manifest:
+            write_manifest(spark, staging, manifest(staging))
+    except Exception:
+        file_system, location = _locate(spark, staging)
+        file_system.delete(location, True)
+        raise
     if exists(spark, path):
-        _keep_aside(spark, folder, name)
-    frame.write.partitionBy(*partition_by).parquet(path)
+        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        _move(spark, path, join_path(folder, "_replaced", stamp, name))
+        spark.catalog.refreshByPath(path)
+    _move(spark, staging, path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def _keep_aside(spark: SparkSession, folder: str, name: str) -> None:
-    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    file_system, source = _locate(spark, join_path(folder, name))
-    _, target = _locate(spark, join_path(folder, "_replaced", stamp, name))
-    file_system.mkdirs(target.getParent())
-    if not file_system.rename(source, target):
-        raise OSError(f"cannot move {source.toString()} aside")
-    spark.catalog.refreshByPath(join_path(folder, name))
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    (file_system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(origin, destination):
+        raise OSError(f"cannot move {source} to {target}")
 
 
 def _scratch_root(spark: SparkSession) -> str:
@@ -128,7 +156,7 @@ def _scratch_root(spark: SparkSession) -> str:
 
 
 class ScratchFolder:
-    """A new folder in shared storage, removed by ``discard``, after its ``with`` block or when the application ends."""
+    """A new folder in shared storage. It goes on ``discard``, after its ``with`` block, or with the application."""
 
     def __init__(self, spark: SparkSession):
         self.path = join_path(_scratch_root(spark), f"ratesmith-{uuid.uuid4().hex}")
@@ -152,20 +180,41 @@ class ScratchFolder:
         self.discard()
 
 
-_materialized_folders: list[ScratchFolder] = []
+def output_or_scratch(spark: SparkSession, output_dir: str | None) -> str:
+    """The caller's output folder or, without one, a folder that lasts as long as the application."""
+    if output_dir:
+        return output_dir
+    folder = ScratchFolder(spark).path
+    logger.info("no output folder was given, so models and reports go to %s until the application ends", folder)
+    return folder
+
+
+_materialized_folders: ContextVar[list[ScratchFolder]] = ContextVar("materialized_folders", default=[])
 
 
 def materialize(frame: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute a table once and cut its lineage. It stays until ``release_materialized`` or the application's end."""
     scratch = ScratchFolder(frame.sparkSession)
-    _materialized_folders.append(scratch)
+    _materialized_folders.get().append(scratch)
     return scratch.store(frame, options)
 
 
 def release_materialized() -> None:
     """Free the storage behind all results so far, for a long session that is done with them."""
-    while _materialized_folders:
-        _materialized_folders.pop().discard()
+    folders = _materialized_folders.get()
+    while folders:
+        folders.pop().discard()
+
+
+@contextmanager
+def own_scratch() -> Iterator[None]:
+    """Release what is materialized inside a block or a decorated job, whose results must be stored elsewhere."""
+    outer = _materialized_folders.set([])
+    try:
+        yield
+    finally:
+        release_materialized()
+        _materialized_folders.reset(outer)
 
 
 @contextmanager
