@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ratesmith.functions.caps import STANDARD_CAPS
 from ratesmith.operators.combine import find_hot_keys
@@ -11,8 +12,8 @@ from ratesmith.operators.profile import repeated_keys
 from ratesmith.plans.reports import write_report
 from ratesmith.schema import POLICY_KEY, TABLE_SCHEMAS
 from ratesmith.session import run_together
-from ratesmith.sources.delivery import accepted_rows, parse_lines, rejected_lines
-from ratesmith.sources.storage import join_path, write_table
+from ratesmith.sources.delivery import ACCEPTED, accepted_rows, parse_lines, rejected_lines
+from ratesmith.sources.storage import join_path, materialized, own_scratch, write_table
 
 
 def load_delivery(lines: DataFrame, table: str, output_dir: str) -> DataFrame:
@@ -21,14 +22,17 @@ def load_delivery(lines: DataFrame, table: str, output_dir: str) -> DataFrame:
     ``table`` is ``policies`` or ``claims``. Returns the typed table read back.
     """
     parsed = parse_lines(lines, TABLE_SCHEMAS[table])
-    typed, _ = run_together(
-        lines.sparkSession,
-        lambda: write_table(accepted_rows(parsed), output_dir, table),
-        lambda: write_table(rejected_lines(parsed), join_path(output_dir, "quarantine"), table),
-    )
+    only_rejected_text = F.when(F.col("outcome") != ACCEPTED, F.col("raw_line"))
+    with materialized(parsed.withColumn("raw_line", only_rejected_text)) as stored:
+        typed, _ = run_together(
+            lines.sparkSession,
+            lambda: write_table(accepted_rows(stored), output_dir, table),
+            lambda: write_table(rejected_lines(stored), join_path(output_dir, "quarantine"), table),
+        )
     return typed
 
 
+@own_scratch()
 def delivery_to_mart(
     policy_lines: DataFrame, claim_lines: DataFrame, output_dir: str, caps: Sequence[int] = STANDARD_CAPS
 ) -> DataFrame:

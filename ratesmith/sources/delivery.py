@@ -6,13 +6,14 @@ Every line gets exactly one outcome, so accepted, rejected and skipped lines add
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratesmith.functions.columns import evaluated_once, stacked
 from ratesmith.functions.parsing import parse_decimal, parse_integer
 from ratesmith.schema import CLAIM_COUNT, DELIVERED_LINES, EXPOSURE, POLICY_KEY, require_columns
+from ratesmith.sources.storage import materialize
 
 ACCEPTED = "accepted"
 SKIPPED = ("empty", "header")
@@ -22,12 +23,17 @@ _MANDATORY = (POLICY_KEY, CLAIM_COUNT, EXPOSURE)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as ``(line_id, file_name, raw_line)``. A line's id is unique but is not its line number."""
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("raw_line"),
-    )
+    """Text files as ``(line_id, file_name, raw_line)``: the line's number from 1, and the file's full path.
+
+    A large file is read in several splits. Lines are numbered inside each, and the splits' sizes are carried forward.
+    """
+    where = F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("split")
+    lines = materialize(spark.read.text(path).select(*where, F.monotonically_increasing_id().alias("serial"), "value"))
+    splits = lines.groupBy("file_name", "split").agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
+    last_line = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
+    shifts = materialize(splits.select("file_name", "split", (last_line - F.col("last_serial")).alias("shift")))
+    numbered = lines.join(shifts, ["file_name", "split"])
+    return numbered.selectExpr("serial + shift AS line_id", "file_name", "value AS raw_line")
 
 
 def _typed(text: Column, data_type: T.DataType) -> Column:

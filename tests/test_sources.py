@@ -4,10 +4,13 @@ from types import SimpleNamespace
 import pytest
 
 from ratesmith.schema import CLAIMS
+from ratesmith.session import run_together
+from ratesmith.sources.delivery import read_lines
 from ratesmith.sources.storage import (
     ScratchFolder,
     materialize,
     materialized,
+    own_scratch,
     read_manifest,
     release_materialized,
     write_manifest,
@@ -61,6 +64,37 @@ def test_replacing_a_table_deletes_nothing(spark, tmp_path):
     assert [file.read_text() for file in (tmp_path / "_replaced").rglob("notes.txt")] == ["kept"]
 
 
+def test_a_failed_rerun_leaves_the_old_table_in_place(spark, tmp_path):
+    write_table(spark.range(5), tmp_path, "mart")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        write_table(spark.range(9).selectExpr("1 div (id - 7) AS id"), tmp_path, "mart")
+    assert spark.read.parquet(str(tmp_path / "mart")).count() == 5 and not (tmp_path / "_replaced").exists()
+
+
+def test_a_job_releases_its_own_scratch_tables_and_no_others(spark):
+    def stored_file():
+        return Path(materialize(spark.range(3)).inputFiles()[0].removeprefix("file://"))
+
+    outside = stored_file()
+    with own_scratch():
+        inside = [stored_file(), *run_together(spark, stored_file)]
+    assert outside.exists() and not any(file.exists() for file in inside)
+
+
+def test_a_line_is_named_by_its_path_and_number_however_its_file_is_split(spark, tmp_path):
+    files = [tmp_path / day / "claims.csv" for day in ("monday", "tuesday")]
+    for file in files:
+        file.parent.mkdir()
+        file.write_text("".join(f"{file.parent.name} {number}\n" for number in range(1, 301)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        lines = read_lines(spark, str(tmp_path / "*" / "claims.csv"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    expected = [(number, f"file:{file}", f"{file.parent.name} {number}") for file in files for number in range(1, 301)]
+    assert sorted(lines.collect()) == sorted(expected)
+
+
 def test_a_feed_without_a_declared_column_is_refused(spark, tmp_path):
     (tmp_path / "claims").mkdir()
     assert read_feed(spark, tmp_path, "claims").isStreaming
