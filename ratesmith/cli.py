@@ -1,6 +1,7 @@
 """The command line: ``python -m ratesmith <job> ...``, or ``spark-submit`` on ``ratesmith/__main__.py``."""
 
 import argparse
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
@@ -8,24 +9,29 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratesmith.functions.caps import resolve_cap
-from ratesmith.models.boosting.ensemble import TreeEnsemble
+from ratesmith.functions.caps import MODELLING_CAP, STANDARD_CAPS, parse_cap, pure_premium_column
+from ratesmith.models.boosting.ensemble import open_trees
+from ratesmith.models.boosting.settings import BoostingSettings
 from ratesmith.models.tweedie_glm import fit_tweedie_glm
 from ratesmith.operators.one_way import one_way, with_error_bands
+from ratesmith.plans import regression_studies
 from ratesmith.plans.inputs import read_labelled, read_mart
 from ratesmith.plans.loading import delivery_to_mart
-from ratesmith.plans.modelling import ModellingSettings, train_and_compare
-from ratesmith.plans.preparation import STUDY_SPLIT, prepare
+from ratesmith.plans.modelling import ModellingSettings, review_models, train_and_compare
+from ratesmith.plans.preparation import STUDY_SPLIT, export_existing_holdout, prepare
 from ratesmith.plans.reports import read_report
+from ratesmith.plans.selection import select_and_refit
 from ratesmith.plans.study import STAGES, run_study
+from ratesmith.schema import RATING_FACTORS, SET_NAME, TARGET, Factors
 from ratesmith.session import build_session
 from ratesmith.sources.delivery import read_lines
+from ratesmith.sources.sets import read_sets
 from ratesmith.sources.tables import has_table, read_table
 from ratesmith.streaming import claims, experience, quotes
 from ratesmith.streaming.job import StreamJob, read_feed
 
 _SPLIT_OPTIONS = ("test_share", "tolerance", "max_draws", "seed")
-_MODEL_OPTIONS = ("glm_power", "trials", "folds", "max_rounds", "patience", "seed")
+_MODEL_OPTIONS = ("glm_power", "trials", "folds", "max_rounds", "patience", "seed", "numeric_bins", "rounds")
 
 # Each streaming job, and the table that feeds it.
 _FEEDS = {
@@ -43,8 +49,16 @@ def _settings(defaults, names: Sequence[str], args: argparse.Namespace):
     return replace(defaults, **{name: getattr(args, name) for name in names})
 
 
+def _factors(args: argparse.Namespace) -> Factors:
+    return Factors(args.text_factors, args.numeric_factors)
+
+
+def _tree_settings(text: str) -> BoostingSettings:
+    return BoostingSettings(**json.loads(text))
+
+
 def _model_settings(args: argparse.Namespace) -> ModellingSettings:
-    return _settings(ModellingSettings(cap=resolve_cap(args.cap)), _MODEL_OPTIONS, args)
+    return _settings(ModellingSettings(args.cap, _factors(args), trees=args.trees), _MODEL_OPTIONS, args)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -55,32 +69,77 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build and profile the policy mart, and save it as frequency-matched train and test sets."""
-    prepare(spark, args.input, args.output, _settings(STUDY_SPLIT, _SPLIT_OPTIONS, args))
+    prepare(spark, args.input, args.output, _settings(STUDY_SPLIT, _SPLIT_OPTIONS, args), args.caps, _factors(args))
     return read_report(spark, args.output, "split")
 
 
-def _open_mart(spark: SparkSession, location: str, holdout: bool) -> DataFrame:
-    if holdout and has_table(spark, location, "holdout_policies"):
-        return read_mart(spark, location, holdout=True)
-    return read_mart(spark, location) if has_table(spark, location, "policies") else spark.read.parquet(location)
+def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Save a portfolio and its ready-made holdout as train and test sets."""
+    export_existing_holdout(spark, args.input, args.output, args.caps, _factors(args))
+    return read_sets(spark, args.output).groupBy(SET_NAME).count()
+
+
+def _open_mart(spark: SparkSession, location: str, args: argparse.Namespace, holdout: bool = False) -> DataFrame:
+    """A saved mart, or that of a folder of policies and claims."""
+    holdout = holdout and has_table(spark, location, "holdout_policies")
+    if holdout or has_table(spark, location, "policies"):
+        caps = sorted({*args.caps, getattr(args, "cap", None)} - {None})
+        return read_mart(spark, location, caps, holdout, _factors(args))
+    return spark.read.parquet(location)
+
+
+def _open_sets(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
+    return _open_mart(spark, args.train, args), _open_mart(spark, args.holdout, args, holdout=True)
 
 
 def _model(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fit three models and compare them. Each location is a saved mart, or a folder of policies and claims."""
-    train, holdout = _open_mart(spark, args.train, False), _open_mart(spark, args.holdout, True)
-    return train_and_compare(train, holdout, args.output, _model_settings(args)).comparison
+    return train_and_compare(*_open_sets(spark, args), args.output, _model_settings(args)).comparison
+
+
+def _review(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write the scores and reports again from the models saved in the output folder, without refitting."""
+    return review_models(*_open_sets(spark, args), args.output, ModellingSettings(args.cap, _factors(args))).comparison
+
+
+def _select_trees(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Choose among given boosting settings by cross-validation, and save and judge the refitted winner."""
+    sets = (mart.withColumn(TARGET, F.col(pure_premium_column(args.cap))) for mart in _open_sets(spark, args))
+    return select_and_refit(*sets, args.candidates, args.output, args.max_rounds, _factors(args), args.numeric_bins)
+
+
+def _select_cap(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Find the large-loss cap whose Tweedie regression best predicts the uncapped losses."""
+    return regression_studies.choose_cap(_open_mart(spark, args.train, args), args.output, _factors(args))
+
+
+def _select_power(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Estimate the Tweedie variance power by profile likelihood."""
+    return regression_studies.estimate_power(_open_mart(spark, args.train, args), args.output, _factors(args), args.cap)
+
+
+def _two_part(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fit claim frequency and severity apart, and price the holdout with their product."""
+    prices = regression_studies.price_in_two_parts(*_open_sets(spark, args), args.output, _factors(args), args.cap)
+    return prices.agg(F.count("*").alias("policies"), F.count("pred_pure_premium").alias("priced"))
+
+
+def _refine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Give the Tweedie regression splines, merged levels, interactions and a penalty, and judge the gain."""
+    regression_studies.refine_and_compare(*_open_sets(spark, args), args.output, _factors(args), args.cap)
+    return read_report(spark, args.output, "refined_holdout_losses")
 
 
 def _study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run preparation, modelling or both. A restart reuses the sets that were completely saved."""
     split = _settings(STUDY_SPLIT, _SPLIT_OPTIONS, args)
-    run_study(spark, args.input, args.output, args.stage, split, _model_settings(args))
+    run_study(spark, args.input, args.output, args.stage, split, _model_settings(args), args.caps)
     return read_report(spark, args.output, "split" if args.stage == "prepare" else "model_comparison")
 
 
 def _one_way(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show frequency, severity or pure premium by the levels of one factor."""
-    table = one_way(_open_mart(spark, args.input, False), args.factor, args.metric, args.cap)
+    table = one_way(_open_mart(spark, args.input, args), args.factor, args.metric, args.cap)
     shown = ("label", "exposure", "metric", "std_error", "band", "band_low", "band_high", "portfolio_metric")
     return with_error_bands(table, args.bands).orderBy("level_rank", "band").select(*shown)
 
@@ -101,7 +160,7 @@ def _stream_job(spark: SparkSession, name: str, input_dir: str, output_dir: str)
         case "glm-prices":
             policies = read_labelled(spark, input_dir)
             return quotes.regression_pricing_job(feed, lambda: fit_tweedie_glm(policies).model, output_dir)
-    return quotes.pricing_job(feed, TreeEnsemble.from_frame(read_table(spark, input_dir, "tariff_trees")), output_dir)
+    return quotes.pricing_job(feed, open_trees(read_table(spark, input_dir, "tariff_trees")), output_dir)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -117,28 +176,46 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     jobs = parser.add_subparsers(required=True, metavar="job")
 
-    def job(name: str, run, *locations: str, split: bool = False, model: bool = False) -> argparse.ArgumentParser:
+    def job(name: str, run, *locations: str) -> argparse.ArgumentParser:
         command = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for location in locations:
             command.add_argument(f"--{location}", required=True, metavar="PATH")
-        defaults = {option: getattr(STUDY_SPLIT, option) for option in _SPLIT_OPTIONS if split}
-        if model:
-            defaults |= {"cap": "1MIL"} | {option: getattr(ModellingSettings(), option) for option in _MODEL_OPTIONS}
+        return command
+
+    def mart_job(name: str, run, *locations: str, **defaults) -> argparse.ArgumentParser:
+        command = job(name, run, *locations)
+        command.add_argument("--text-factors", nargs="*", default=RATING_FACTORS.text, metavar="COLUMN")
+        command.add_argument("--numeric-factors", nargs="*", default=RATING_FACTORS.numeric, metavar="COLUMN")
+        command.add_argument("--caps", nargs="*", type=parse_cap, default=STANDARD_CAPS, help="the caps of a new mart")
         for option, value in defaults.items():
-            flag = "--" + option.replace("_", "-")
-            command.add_argument(flag, type=type(value), default=value, help=f"default {value}")
+            kind = parse_cap if option == "cap" else type(value)
+            command.add_argument("--" + option.replace("_", "-"), type=kind, default=value, help=f"default {value}")
         return command
 
+    split = {option: getattr(STUDY_SPLIT, option) for option in _SPLIT_OPTIONS}
+    model = {option: getattr(ModellingSettings(), option) for option in ("cap", *_MODEL_OPTIONS)}
+    sets = ("train", "holdout", "output")
+
     job("load", _load, "policies", "claims", "output")
-    job("prepare", _prepare, "input", "output", split=True)
-    job("model", _model, "train", "holdout", "output", model=True)
-    study = job("study", _study, "input", "output", split=True, model=True)
+    mart_job("prepare", _prepare, "input", "output", **split)
+    mart_job("export", _export, "input", "output")
+    study = mart_job("study", _study, "input", "output", **split | model)
     study.add_argument("--stage", choices=STAGES, default="both")
-    table = job("one-way", _one_way, "input")
+    for command in (study, mart_job("model", _model, *sets, **model)):
+        command.add_argument("--trees", type=_tree_settings, metavar="JSON", help="boosting settings; default tuned")
+    mart_job("review", _review, *sets, cap=MODELLING_CAP)
+    search = {option: model[option] for option in ("cap", "max_rounds", "numeric_bins")}
+    selection = mart_job("select-trees", _select_trees, *sets, **search)
+    selection.add_argument("--candidates", nargs="+", required=True, type=_tree_settings, metavar="JSON")
+    mart_job("select-cap", _select_cap, "train", "output")
+    mart_job("select-power", _select_power, "train", "output", cap=MODELLING_CAP)
+    mart_job("two-part", _two_part, *sets, cap=MODELLING_CAP)
+    mart_job("refine", _refine, *sets, cap=MODELLING_CAP)
+    table = mart_job("one-way", _one_way, "input")
     table.add_argument("factor")
     table.add_argument("--metric", default="frequency", help="frequency, severity or 'pure premium'")
-    table.add_argument("--cap", help="such as 100K or 1m; default uncapped")
+    table.add_argument("--cap", type=parse_cap, help="such as 100K or 1m; default uncapped")
     table.add_argument("--bands", type=int, default=1, help="how many standard errors to show")
     stream = job("stream", _stream, "input", "output")
     stream.add_argument("name", choices=_FEEDS)

@@ -67,6 +67,16 @@ def prepared_caps(columns: Iterable[str]) -> list[int]:
     return sorted(int(amount) for amount in map(_amount, labels) if amount)
 
 
+def parse_cap(text: str) -> Cap:
+    """Any cap from loose text such as ``'250k'`` or ``'uncapped'``, whether or not a mart has it."""
+    if text.strip().lower() == _UNCAPPED:
+        return None
+    amount = _amount(text)
+    if not amount or amount.denominator != 1:
+        raise ValueError(f"a cap must be a positive whole amount, not {text!r}")
+    return int(amount)
+
+
 def resolve_cap(request: CapRequest, available: Iterable[int] = STANDARD_CAPS) -> Cap:
     """Find the cap meant by a number or by loose text such as ``'25 k'`` or ``'2MM'``.
 

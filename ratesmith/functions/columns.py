@@ -1,6 +1,7 @@
 """Small expression builders shared by the operators."""
 
 import json
+import zlib
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
@@ -10,6 +11,8 @@ from ratesmith.schema import NA_LEVEL
 
 ColumnOrName = Column | str
 
+_LEVELS_PER_SCAN = 32
+
 
 def quoted(name: str) -> str:
     """A column name as it is written in SQL text."""
@@ -51,9 +54,21 @@ def constant_array(values: Iterable, element_type: str) -> Column:
 
 
 def level_code(name: str, levels: Sequence[str]) -> Column:
-    """The zero-based place of a factor's value among ``levels``; null for null and for any other value."""
-    codes = f"map_from_arrays({array_sql(levels, 'string')}, {array_sql(range(len(levels)), 'int')})"
-    return F.expr(f"try_element_at({codes}, cast({quoted(name)} AS string))")
+    """The zero-based place of a factor's value among ``levels``; null for null and for any other value.
+
+    Spark scans a literal map from its start, so many levels are first dealt into short lists by a checksum.
+    """
+    value = f"cast({quoted(name)} AS string)"
+    if len(levels) <= _LEVELS_PER_SCAN:
+        codes = f"map_from_arrays({array_sql(levels, 'string')}, {array_sql(range(len(levels)), 'int')})"
+        return F.expr(f"try_element_at({codes}, {value})")
+    lists = [[] for _ in range(len(levels) // 4)]
+    for code, level in enumerate(levels):
+        lists[zlib.crc32(level.encode()) % len(lists)].append(code)
+    own = f"int(crc32({value}) % {len(lists)})"
+    names = array_sql(([levels[code] for code in codes] for codes in lists), "array<string>")
+    place = f"int(array_position(get({names}, {own}), {value})) - 1"
+    return F.expr(f"get(get({array_sql(lists, 'array<int>')}, {own}), {place})")
 
 
 def bin_index(name: str, cuts: Sequence[float]) -> Column:

@@ -25,8 +25,11 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return np.array([math.lgamma(value) for value in distinct])[places]
 
 
-def _log_series(y: np.ndarray, power: float, dispersion: float) -> np.ndarray:
-    """Sum the density's series over claim counts, outward from its largest term (Dunn and Smyth, 2005)."""
+def density_series(y: np.ndarray, power: float, dispersion: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sum the density's series over claim counts, outward from its largest term (Dunn and Smyth, 2005).
+
+    For each positive ``y``: the log normaliser, and the mean and variance of the number of claims behind it.
+    """
     shape = (2 - power) / (power - 1)
     log_z = shape * np.log(y / (power - 1)) - math.log(2 - power) - (1 + shape) * math.log(dispersion)
 
@@ -37,6 +40,7 @@ def _log_series(y: np.ndarray, power: float, dispersion: float) -> np.ndarray:
     # A wide peak is a smooth bell, which a few terms per standard deviation sum to full precision.
     stride = np.maximum(1.0, np.floor(np.sqrt(peak * (power - 1)) / 8))
     log_peak, total = log_term(peak, np.arange(len(y))), np.ones(len(y))
+    offsets, squares = np.zeros((2, len(y)))
     for direction in (1, -1):
         rows, count = np.arange(len(y)), peak
         while len(rows):
@@ -44,8 +48,10 @@ def _log_series(y: np.ndarray, power: float, dispersion: float) -> np.ndarray:
             rows, count = rows[count >= 1], count[count >= 1]
             share = np.exp(log_term(count, rows) - log_peak[rows])
             total[rows] += share
+            offsets[rows] += share * (count - peak[rows])
+            squares[rows] += share * (count - peak[rows]) ** 2
             rows, count = rows[share > 1e-17], count[share > 1e-17]
-    return log_peak + np.log(total * stride / y)
+    return log_peak + np.log(total * stride / y), peak + offsets / total, squares / total - (offsets / total) ** 2
 
 
 def tweedie_log_normaliser(y: Column, power: float, dispersion: float) -> Column:
@@ -54,6 +60,6 @@ def tweedie_log_normaliser(y: Column, power: float, dispersion: float) -> Column
 
     @F.pandas_udf("double")
     def log_series(values: pd.Series) -> pd.Series:
-        return pd.Series(_log_series(values.to_numpy(), power, dispersion))
+        return pd.Series(density_series(values.to_numpy(), power, dispersion)[0])
 
     return log_series(y)

@@ -9,6 +9,7 @@ import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
+from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import Self
 
@@ -17,15 +18,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ratesmith.functions.columns import ColumnOrName
 from ratesmith.sources.storage import ScratchFolder
+from ratesmith.sources.tables import spread_over_cores
 
 Block = Mapping[str, np.ndarray]
 Batches = Iterator[pa.RecordBatch]
+KeyedSums = tuple[np.ndarray, np.ndarray]
 
 BLOCK_ROWS = 30_000
 
+# Keyed sums that cannot exceed this many bytes over all tasks are fetched as they are, which saves a shuffle.
+FETCHED_BYTES_SETTING = "spark.ratesmith.blocks.maxFetchedBytes"
+_MAX_FETCHED_BYTES = 64 << 20
+_KEYS_PER_SHARD = 1 << 20
+
 _DTYPES = {"tinyint": "int8", "smallint": "int16", "int": "int32", "bigint": "int64", "double": "float64"}
 _MANY_OBJECTS = 40_000
 _MAX_FAN_IN = 64
@@ -86,6 +95,53 @@ def _sum_task(dtypes: Mapping[str, str], measure: Callable[[Block], np.ndarray],
         yield _as_row({"total": total})
 
 
+def sum_by_key(keys: np.ndarray, values: np.ndarray, key_limit: int) -> KeyedSums:
+    """The ascending keys that occur, with their sums. Memory follows the entries, however large ``key_limit`` is."""
+    if key_limit > 8 * len(keys):
+        occupied, places = np.unique(keys, return_inverse=True)
+        return occupied, np.bincount(places, values).astype(float, copy=False)
+    sums = np.bincount(keys, values)
+    occupied = (sums != 0).nonzero()[0]
+    return occupied, sums[occupied]
+
+
+def _merged(parts: Iterable[KeyedSums]) -> KeyedSums:
+    """Sum any number of parts, holding only a bounded number of entries beside the result."""
+
+    def merge(some: list[KeyedSums]) -> KeyedSums:
+        keys, values = map(np.concatenate, zip(*some))
+        lowest = keys.min() if len(keys) else 0
+        keys, sums = sum_by_key(keys - lowest, values, keys.max(initial=0) - lowest + 1)
+        return keys + lowest, sums
+
+    waiting, entries = [(np.zeros(0, np.int64), np.zeros(0))], 0
+    for part in parts:
+        waiting.append(part)
+        entries += len(part[0])
+        if entries > len(waiting[0][0]) + 4 * _KEYS_PER_SHARD:
+            waiting, entries = [merge(waiting)], 0
+    return merge(waiting)
+
+
+def _shard_rows(shard_size: int, keys: np.ndarray, sums: np.ndarray) -> Batches:
+    shards = keys // shard_size
+    for start, end in pairwise([*np.flatnonzero(np.diff(shards, prepend=-1)), len(keys)]):
+        yield _as_row({"keys": keys[start:end], "sums": sums[start:end]}).append_column("shard", shards[start:][:1])
+
+
+def _keyed_task(dtypes: Mapping[str, str], measure: Callable[[Block], KeyedSums], shard_size: int, batches: Batches):
+    _spare_modules_from_collection()
+    return _shard_rows(shard_size, *_merged(map(measure, _unpack(dtypes, batches))))
+
+
+def _reduce_task(finish: Callable[[np.ndarray, np.ndarray], Batches], batches: Batches) -> Batches:
+    """Merge the rows of each shard, which come together, and pass the sums on."""
+    rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["keys"], batch["sums"]))
+    for _, own in groupby(rows, itemgetter(0)):
+        parts = ((np.frombuffer(keys.as_buffer(), np.int64), np.frombuffer(sums.as_buffer())) for _, keys, sums in own)
+        yield from finish(*_merged(parts))
+
+
 def _rewrite_task(dtypes: Mapping[str, str], name: str, compute: Callable[[Block], np.ndarray], batches: Batches):
     return (_as_row({**block, name: compute(block)}) for block in _unpack(dtypes, batches))
 
@@ -100,8 +156,9 @@ class Blocks:
     A lost executor costs only the recomputation of its own partitions.
     """
 
-    def __init__(self, frame: DataFrame):
-        """Pack a table of non-null numbers that a double holds exactly."""
+    def __init__(self, frame: DataFrame, spread: bool = False):
+        """Pack a table of non-null numbers that a double holds exactly. ``spread`` gives heavy passes every core."""
+        frame = spread_over_cores(frame) if spread else frame
         self._dtypes = {name: _DTYPES[data_type] for name, data_type in frame.dtypes}
         self._scratch = None
         # Spark shares one cache among equal plans. A unique token keeps another fit from releasing this one.
@@ -127,6 +184,38 @@ class Blocks:
             sums = sums.repartition(tasks).mapInArrow(add_up, schema)
         return sum((np.frombuffer(cell.as_buffer()) for cell in sums.toArrow()["total"]), np.zeros(size))
 
+    def reduce_groups(
+        self,
+        measure: Callable[[Block], KeyedSums],
+        finish: Callable[[np.ndarray, np.ndarray], Batches],
+        schema: pa.Schema,
+        groups: int,
+        group_size: int,
+    ) -> pa.Table:
+        """Sum the sparse ``measure`` over all blocks, and fetch what ``finish`` makes of the sums.
+
+        Keys fall into ``groups`` runs of ``group_size``. Shards of whole groups are merged in a tree of shuffles and
+        finished on the executors, so that only the result is fetched.
+        """
+        spark = self._packed.sparkSession
+        fetchable = int(spark.conf.get(FETCHED_BYTES_SETTING, str(_MAX_FETCHED_BYTES)))
+        is_small = 16 * self._tasks * groups * group_size <= fetchable
+        per_shard = groups if is_small else max(min(groups // self._tasks, _KEYS_PER_SHARD // group_size), 1)
+        shards, shard_size = math.ceil(groups / per_shard), per_shard * group_size
+
+        sums_schema = _packed_schema(["keys", "sums"]).add("shard", T.LongType())
+        sums = self._packed.mapInArrow(partial(_keyed_task, self._dtypes, measure, shard_size), sums_schema)
+        if is_small:
+            return pa.Table.from_batches(_reduce_task(finish, sums.toArrow().to_batches()), schema)
+        parts = self._tasks
+        while parts > _MAX_FAN_IN:
+            parts = math.ceil(parts / _MAX_FAN_IN)
+            dealt = sums.repartition(shards * parts, "shard", F.pmod(F.xxhash64("sums"), parts))
+            merge = partial(_reduce_task, partial(_shard_rows, shard_size))
+            sums = dealt.sortWithinPartitions("shard").mapInArrow(merge, sums_schema)
+        complete = sums.repartition(shards, "shard").sortWithinPartitions("shard")
+        return complete.mapInArrow(partial(_reduce_task, finish), from_arrow_schema(schema)).toArrow()
+
     def put_column(self, name: str, compute: Callable[[Block], np.ndarray]) -> None:
         """Add or replace an array of doubles in every block. The blocks are stored, which cuts their lineage."""
         dtypes = {**self._dtypes, name: "float64"}

@@ -1,6 +1,6 @@
 """Exposure-weighted boosted trees with Tweedie loss, which MLlib does not offer.
 
-The method is second-order histogram boosting (Chen and Guestrin, 2016). ``cells`` bins and pre-aggregates the
-policies; each pass of ``training`` is one Spark job that sums ``histograms`` for every model at once; ``splits``
-and ``growth`` turn those sums into trees; ``tuning`` cross-validates settings; ``ensemble`` stores and scores.
+The method is second-order histogram boosting (Chen and Guestrin, 2016). ``binning`` turns factors into bin numbers;
+each pass of ``training`` sums the ``histograms`` of one tree level for every model at once and picks the ``splits``;
+``growth`` builds the trees from them; ``tuning`` cross-validates settings; ``ensemble`` stores and scores.
 """

@@ -1,5 +1,6 @@
 """The regression design: an intercept, indicators for all but each text factor's first level, and the numerics."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -8,13 +9,14 @@ from operator import and_
 from typing import Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratesmith.functions.columns import factor_levels, level_code
 from ratesmith.models.blocks import Block
-from ratesmith.operators.features import numeric_value
+from ratesmith.operators.features import distinct_levels, numeric_value
 from ratesmith.schema import RATING_FACTORS, Factors, require_columns
+from ratesmith.session import run_together
 from ratesmith.sources.tables import small_table
 
 # The number of levels of each text factor, and the number of numeric factors.
@@ -22,9 +24,11 @@ Shape = tuple[tuple[int, ...], int]
 
 INTERCEPT = "intercept"
 
-# Each step of a fit solves one dense system with a row per term.
-MAX_LEVELS = 1_500
-_TOO_MANY_LEVELS = f"the text factors have over {MAX_LEVELS} levels; group them before fitting a regression"
+# Each step of a fit solves one dense system with a row per term. This is the memory that its matrix may take.
+MATRIX_BYTES_SETTING = "spark.ratesmith.regression.maxMatrixBytes"
+_MAX_MATRIX_BYTES = 384 << 20
+
+_MAX_SPELLED_OUT_LEVELS = 64
 
 
 def complete_rows(frame: DataFrame, factors: Factors, *numbers: str) -> DataFrame:
@@ -37,35 +41,67 @@ def complete_rows(frame: DataFrame, factors: Factors, *numbers: str) -> DataFram
     return frame.where(reduce(and_, map(F.isnotnull, values), F.lit(True)))
 
 
-def collect_levels(table: DataFrame, max_rows: int = MAX_LEVELS) -> list[Row]:
-    """Collect a table with a row per level or pair of levels, unless there are too many levels to fit."""
-    rows = table.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(_TOO_MANY_LEVELS)
-    return rows
+def _centres(rows: DataFrame, names: Sequence[str]) -> list[float | None]:
+    """Each factor's mean, held within its range so that rounding leaves a constant factor at exactly 0."""
+    values = [numeric_value(rows, name) for name in names]
+    means = (F.least(F.greatest(F.avg(value), F.min(value)), F.max(value)) for value in values)
+    return list(rows.agg(*means).first()) if names else []
 
 
 @dataclass(frozen=True)
 class Design:
-    """Each text factor's levels in code point order, and the names of the numeric factors."""
-
-    levels: Mapping[str, tuple[str, ...]]
-    numeric: tuple[str, ...]
+    """Each text factor's levels in code point order, and the numeric factors with the ``centres`` taken off them."""
 
-    def __post_init__(self):
-        if sum(map(len, self.levels.values())) > MAX_LEVELS:
-            raise ValueError(_TOO_MANY_LEVELS)
+    levels: Mapping[str, Sequence[str]]
+    numeric: Sequence[str]
+    centres: Sequence[float]
 
     @classmethod
     def learn(cls, rows: DataFrame, factors: Factors = RATING_FACTORS) -> Self:
-        """Take the levels from ``complete_rows``."""
-        found = collect_levels(rows.select(factor_levels(factors.text)).distinct()) if factors.text else []
-        levels = {name: tuple(sorted(level for factor, level in found if factor == name)) for name in factors.text}
-        return cls(levels, factors.numeric)
+        """Take all levels from ``complete_rows``, and leave the numbers as they are."""
+        return cls(distinct_levels(rows, factors.text), factors.numeric, [0.0] * len(factors.numeric))
+
+    @classmethod
+    def for_fit(cls, rows: DataFrame, factors: Factors = RATING_FACTORS) -> Self:
+        """Like ``learn``, but centred, so that a factor far from 0 is not mistaken for the intercept.
+
+        No more levels are fetched than the memory budget has room for.
+        """
+        spark = rows.sparkSession
+        max_terms = math.isqrt(int(spark.conf.get(MATRIX_BYTES_SETTING, str(_MAX_MATRIX_BYTES))) // 8)
+
+        def fetch_levels() -> list:
+            return rows.select(factor_levels(factors.text)).distinct().limit(max_terms + len(factors.text)).collect()
+
+        found, centres = run_together(
+            spark, fetch_levels if factors.text else list, lambda: _centres(rows, factors.numeric)
+        )
+        levels = {name: sorted(level for factor, level in found if factor == name) for name in factors.text}
+        design = cls(levels, factors.numeric, centres)
+        if len(design.terms) > max_terms:
+            raise ValueError(f"the levels give over {max_terms} terms; group them, or raise {MATRIX_BYTES_SETTING}")
+        if None in centres or not all(levels.values()):
+            raise ValueError("no row has all of its factors")
+        return design
+
+    def uncentred(self, coefficients: np.ndarray) -> np.ndarray:
+        """Coefficients of the centred terms, or columns of them, as those of the factors themselves."""
+        moved = coefficients.copy()
+        moved[0] -= np.array(self.centres) @ coefficients[self.dense_terms[1:]]
+        return moved
+
+    def uncentred_covariance(self, covariance: np.ndarray) -> np.ndarray:
+        return self.uncentred(self.uncentred(covariance).T)
+
+    def uncentred_gram(self, gram: np.ndarray) -> np.ndarray:
+        moved = gram.copy()
+        for side in (moved, moved.T):
+            side[self.dense_terms[1:]] += np.outer(self.centres, side[0])
+        return moved
 
     @property
     def factors(self) -> Factors:
-        return Factors(tuple(self.levels), self.numeric)
+        return Factors(tuple(self.levels), tuple(self.numeric))
 
     @property
     def terms(self) -> list[str]:
@@ -93,19 +129,27 @@ class Design:
 
     def encoded(self, frame: DataFrame) -> list[Column]:
         """The compact form that ``DesignRows`` reads: one code per text factor and one double per numeric."""
-        codes = (level_code(name, levels).cast("smallint") for name, levels in self.levels.items())
+        codes = (level_code(name, levels) for name, levels in self.levels.items())
+        numbers = (numeric_value(frame, name) - centre for name, centre in zip(self.numeric, self.centres))
         return [
-            *(code.alias(f"code_{number}") for number, code in enumerate(codes)),
-            *(numeric_value(frame, name).alias(f"number_{number}") for number, name in enumerate(self.numeric)),
+            *(code.alias(f"code_{place}") for place, code in enumerate(codes)),
+            *(number.alias(f"number_{place}") for place, number in enumerate(numbers)),
         ]
 
     def matrix(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Of ``complete_rows``: the ``keep`` columns and dense ``features``, whose metadata lists the ``terms``."""
+
+        def indicators(code: str, width: int) -> str:
+            if width <= _MAX_SPELLED_OUT_LEVELS:
+                return f"array({', '.join(f'double({code} <=> {level})' for level in range(1, width))})"
+            runs = f"0D, {code} - 1", f"1D, least({code}, 1)", f"0D, {width - 1} - {code}"
+            return ", ".join(f"array_repeat({run})" for run in runs)
+
         widths, numeric_count = self.shape
-        indicators = (f"double(code_{n} <=> {code}S)" for n, width in enumerate(widths) for code in range(1, width))
-        features = ", ".join(["1D", *indicators, *(f"number_{n}" for n in range(numeric_count))])
-        encoded = rows.select(*keep, *self.encoded(rows))
-        return encoded.select(*keep, F.expr(f"array({features})").alias("features", metadata={"terms": self.terms}))
+        parts = ["array(1D)", *(indicators(f"code_{number}", width) for number, width in enumerate(widths))]
+        parts += (f"array(number_{number})" for number in range(numeric_count))
+        features = F.expr(f"concat({', '.join(parts)})").alias("features", metadata={"terms": self.terms})
+        return rows.select(*keep, *self.encoded(rows)).select(*keep, features)
 
 
 class DesignRows:

@@ -1,34 +1,70 @@
 """The three models as ``pyspark.ml`` estimators, for use in a ``Pipeline`` or with Spark's own validators."""
 
+from dataclasses import asdict, is_dataclass
+
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasLabelCol, HasPredictionCol, HasWeightCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
 from pyspark.sql import DataFrame
 
+from ratesmith.models.boosting.binning import NUMERIC_BINS
 from ratesmith.models.boosting.settings import BoostingSettings
 from ratesmith.models.boosting.training import STANDARD_ROUNDS, BoostedModel, fit_boosted_trees
 from ratesmith.models.least_squares import fit_least_squares
 from ratesmith.models.linear import LinearModel
 from ratesmith.models.tweedie_glm import GLM_POWER, fit_tweedie_glm
-from ratesmith.schema import EXPOSURE, RATING_FACTORS, TARGET
+from ratesmith.schema import EXPOSURE, RATING_FACTORS, TARGET, Factors
+from ratesmith.sources.storage import exists, join_path
+
+_MODEL_FOLDERS = {LinearModel: "regression", BoostedModel: "trees"}
+
+
+def _as_plain_value(value):
+    return asdict(value) if is_dataclass(value) else value
 
 
 def _param(name: str, doc: str) -> Param:
-    return Param(Params._dummy(), name, doc)
+    """Spark saves parameters as JSON, so a dataclass is held as a dictionary of its fields."""
+    return Param(Params._dummy(), name, doc, _as_plain_value)
+
 
+class _ModelWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        model = self.instance.model
+        model.save(self.sparkSession, join_path(path, _MODEL_FOLDERS[type(model)]))
 
-class PricingModel(Model, HasPredictionCol):
-    """A fitted stage. ``model`` is the library's own model, which can be inspected and saved."""
 
-    def __init__(self, model: LinearModel | BoostedModel):
+class _ModelReader(DefaultParamsReader):
+    def load(self, path: str) -> "PricingModel":
+        stage = super().load(path)
+        for kind, name in _MODEL_FOLDERS.items():
+            if exists(self.sparkSession, join_path(path, name)):
+                stage.model = kind.load(self.sparkSession, join_path(path, name))
+                return stage
+        raise FileNotFoundError(f"there is no saved model in {path}")
+
+
+class PricingModel(Model, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
+    """A fitted stage, which saves and loads with its pipeline. ``model`` is the library's own model."""
+
+    def __init__(self, model: LinearModel | BoostedModel | None = None):
         super().__init__()
         self.model = model
 
+    def write(self) -> _ModelWriter:
+        return _ModelWriter(self)
+
+    @classmethod
+    def read(cls) -> _ModelReader:
+        return _ModelReader(cls)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.model.transform(dataset, self.getPredictionCol())
 
 
-class _PricingEstimator(Estimator, HasLabelCol, HasPredictionCol):
+class _PricingEstimator(Estimator, HasLabelCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
     factors = _param("factors", "the text and numeric rating factors")
 
     def __init__(self, **params):
@@ -37,7 +73,7 @@ class _PricingEstimator(Estimator, HasLabelCol, HasPredictionCol):
         self._set(**params)
 
     def _inputs(self) -> dict:
-        return {"factors": self.getOrDefault(self.factors), "target": self.getLabelCol()}
+        return {"factors": Factors(**self.getOrDefault(self.factors)), "target": self.getLabelCol()}
 
 
 class LeastSquares(_PricingEstimator):
@@ -67,12 +103,15 @@ class TweedieBoosting(_PricingEstimator, HasWeightCol):
 
     settings = _param("settings", "the BoostingSettings")
     rounds = _param("rounds", "the number of trees")
+    numericBins = _param("numericBins", "the bins of a numeric factor")
 
     def __init__(self, **params):
         super().__init__(**params)
         self._setDefault(settings=BoostingSettings(), rounds=STANDARD_ROUNDS, weightCol=EXPOSURE)
+        self._setDefault(numericBins=NUMERIC_BINS)
 
     def _fit(self, dataset: DataFrame) -> PricingModel:
-        settings, rounds = self.getOrDefault(self.settings), self.getOrDefault(self.rounds)
-        model = fit_boosted_trees(dataset, settings, rounds, weight=self.getWeightCol(), **self._inputs())
+        settings, rounds = BoostingSettings(**self.getOrDefault(self.settings)), self.getOrDefault(self.rounds)
+        options = {"weight": self.getWeightCol(), "numeric_bins": self.getOrDefault(self.numericBins)}
+        model = fit_boosted_trees(dataset, settings, rounds, **options, **self._inputs())
         return self._copyValues(PricingModel(model))

@@ -4,14 +4,15 @@ from dataclasses import dataclass
 from itertools import combinations, combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratesmith.functions.columns import level_of
+from ratesmith.functions.columns import constant_array
 from ratesmith.functions.distributions import f_p_value, student_critical_value, student_p_value
-from ratesmith.models.design import MAX_LEVELS, Design, collect_levels, complete_rows, generalised_inverse
+from ratesmith.models.design import Design, complete_rows, generalised_inverse
 from ratesmith.models.linear import LinearModel
-from ratesmith.operators.features import numeric_value
 from ratesmith.schema import RATING_FACTORS, TARGET, Factors
 from ratesmith.sources.tables import small_table
 
@@ -21,7 +22,7 @@ _NOISE = 1e-12
 
 @dataclass(frozen=True)
 class LeastSquaresFit:
-    """``n`` counts the fitted rows and ``rank`` the independent terms."""
+    """``n`` counts the fitted rows and ``rank`` the independent terms. Both matrices are of the centred design."""
 
     design: Design
     target: str
@@ -48,7 +49,7 @@ class LeastSquaresFit:
     @np.errstate(all="ignore")
     def coefficient_table(self, spark: SparkSession, confidence: float = 0.95) -> DataFrame:
         """Each term's coefficient with its t test and interval."""
-        errors = np.sqrt(self.residual_variance * np.diag(self.inverse_gram))
+        errors = np.sqrt(self.residual_variance * np.diag(self.design.uncentred_covariance(self.inverse_gram)))
         reach = student_critical_value(confidence, self.df_resid)
         rows = [
             (term, value, error, t, student_p_value(t, self.df_resid), value - reach * error, value + reach * error)
@@ -65,7 +66,8 @@ class LeastSquaresFit:
         f_value = (self.total_squares - unexplained) / df_model / self.residual_variance if df_model else np.nan
         log_likelihood = -n / 2 * (np.log(2 * np.pi * unexplained / n) + 1)
         # The smallest eigenvalue of the Gram matrix is taken from the inverse, where it is accurate.
-        extremes = np.linalg.eigvalsh(self.gram)[-1] * np.linalg.eigvalsh(self.inverse_gram)[-1]
+        gram, inverse = self.design.uncentred_gram(self.gram), self.design.uncentred_covariance(self.inverse_gram)
+        extremes = np.linalg.eigvalsh(gram)[-1] * np.linalg.eigvalsh(inverse)[-1]
         figures = {
             "r_squared": r_squared,
             "adj_r_squared": 1 - (n - 1) / self.df_resid * (1 - r_squared),
@@ -80,55 +82,56 @@ class LeastSquaresFit:
         return small_table(spark, [(self.n, df_model, self.df_resid, *figures.values())], schema)
 
 
-def _level_totals(rows: DataFrame, factors: Factors, target: str) -> list[Row]:
-    """Sums of all products among 1, the numeric factors and the target: overall and for each level.
+def _level_totals(rows: DataFrame, design: Design, target: str) -> pa.Table:
+    """``sums`` of all products among 1, the numeric factors and the target: overall and for each level.
 
-    Each pair of levels gets just its count. A row has a level or null for every text factor, then its sums.
+    Each pair of levels gets just its count. ``terms`` holds the places of a row's levels in the design.
     """
-    texts = [f"text_{place}" for place in range(len(factors.text))]
-    numbers = [F.lit(1.0), *(numeric_value(rows, name) for name in factors.numeric), F.col(target).cast("double")]
-    products = {f"sum_{a}_{b}": f"x_{a} * x_{b}" for a, b in combinations_with_replacement(range(len(numbers)), 2)}
-    cells = rows.select(
-        *(level_of(name).alias(text) for name, text in zip(factors.text, texts)),
-        *(number.alias(f"x_{place}") for place, number in enumerate(numbers)),
-    )
-    cells = cells.groupBy(*texts).agg(*(F.expr(f"sum({product}) AS {name}") for name, product in products.items()))
-    margins = cells.groupingSets([list(subset) for size in range(3) for subset in combinations(texts, size)], *texts)
-    sums = F.array(*map(F.sum, products))
-    needed = F.when(F.expr(f"bit_count(grouping_id()) = {len(texts) - 2}"), F.slice(sums, 1, 1)).otherwise(sums)
-    return collect_levels(margins.agg(needed), MAX_LEVELS * (MAX_LEVELS + 1) // 2)
-
-
-def _cross_products(rows: DataFrame, factors: Factors, target: str) -> tuple[Design, np.ndarray]:
-    """The design and the Gram matrix of its terms, with the target as one more, last, column.
+    widths, numeric_count = design.shape
+    codes = [f"code_{place}" for place in range(len(widths))]
+    numbers = ["1D", *(f"number_{place}" for place in range(numeric_count)), "target"]
+    products = {f"sum_{n}": f"{a} * {b}" for n, (a, b) in enumerate(combinations_with_replacement(numbers, 2))}
+    cells = rows.select(*design.encoded(rows), F.col(target).cast("double").alias("target")).groupBy(*codes)
+    cells = cells.agg(*(F.expr(f"sum({product}) AS {name}") for name, product in products.items()))
+    margins = cells.groupingSets([list(subset) for size in range(3) for subset in combinations(codes, size)], *codes)
+
+    places = (F.get(constant_array(own.values(), "int"), code) for own, code in zip(design.level_terms, codes))
+    terms = F.array_compact(F.array(*places).cast("array<int>"))
+    totals = margins.agg(F.array(*map(F.sum, products)).alias("sums")).select(terms.alias("terms"), "sums")
+    return totals.selectExpr("terms", "if(size(terms) = 2, slice(sums, 1, 1), sums) AS sums").toArrow()
+
+
+def _cross_products(rows: DataFrame, design: Design, target: str) -> np.ndarray:
+    """The Gram matrix of the design's terms, with the target as one more, last, column.
 
     An indicator is never built: its products are the totals of its level, or the count of a pair of levels.
     """
-    totals = _level_totals(rows, factors, target)
-    if not totals or totals[0][-1][0] is None:
-        raise ValueError("no row has all of its factors")
+    totals, size = _level_totals(rows, design, target), len(design.terms)
+
+    def of_levels(count: int) -> list[np.ndarray]:
+        own = totals.filter(pc.equal(pc.list_value_length(totals["terms"]), count))
+        return [pc.list_flatten(column).to_numpy() for column in own.columns]
 
-    levels = {name: tuple(sorted({row[place] for row in totals} - {None})) for place, name in enumerate(factors.text)}
-    design = Design(levels, factors.numeric)
-    size, level_terms = len(design.terms), design.level_terms
     # Baseline levels land in the spare place ``size``, which is cut out below; the target comes after it.
     dense, gram = np.array([*design.dense_terms, size + 1]), np.zeros((size + 2, size + 2))
-    for *cell, values in totals:
-        match [terms[level] for terms, level in zip(level_terms, cell) if level is not None]:
-            case []:
-                first, second = (dense[side] for side in np.triu_indices(len(dense)))
-            case [term]:
-                first, second, values = term, [term, *dense], [values[0], *values[: len(dense)]]
-            case [first, second]:
-                values = values[0]
+    (_, overall), (terms, by_level), (pairs, counts) = map(of_levels, range(3))
+    by_level = by_level.reshape(-1, len(overall))
+    for first, second, values in [
+        (*(dense[side] for side in np.triu_indices(len(dense))), overall),
+        (terms, terms, by_level[:, 0]),
+        (terms[:, None], dense, by_level[:, : len(dense)]),
+        (pairs[::2], pairs[1::2], counts),
+    ]:
         gram[first, second] = gram[second, first] = values
     without_baselines = [*range(size), size + 1]
-    return design, gram[np.ix_(without_baselines, without_baselines)]
+    return gram[np.ix_(without_baselines, without_baselines)]
 
 
 def fit_least_squares(frame: DataFrame, factors: Factors = RATING_FACTORS, target: str = TARGET) -> LeastSquaresFit:
-    """Fit ``target`` in one pass over the rows without a null factor. Collinear terms share their effect."""
-    design, products = _cross_products(complete_rows(frame, factors, target), factors, target)
+    """Fit ``target`` on the rows without a null factor. Collinear terms share their effect."""
+    rows = complete_rows(frame, factors, target)
+    design = Design.for_fit(rows, factors)
+    products = _cross_products(rows, design, target)
     gram, moments, squares = products[:-1, :-1], products[-1, :-1], products[-1, -1]
     if not np.isfinite(squares):
         raise ValueError("the target cannot be infinite or NaN")
@@ -138,4 +141,5 @@ def fit_least_squares(frame: DataFrame, factors: Factors = RATING_FACTORS, targe
     about_mean = squares - moments[0] ** 2 / n
     about_fit = squares - coefficients @ (2 * moments - gram @ coefficients)
     total_squares, residual_squares = (abs(value) * (value > _NOISE * squares) for value in (about_mean, about_fit))
+    coefficients = design.uncentred(coefficients)
     return LeastSquaresFit(design, target, coefficients, gram, inverse, n, rank, total_squares, residual_squares)

@@ -1,8 +1,10 @@
 """A fitted regression as a rating table, and scoring with it as a plain column expression."""
 
+import io
+import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from typing import Self
+from typing import Self, TypeVar
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,10 +15,13 @@ from ratesmith.functions.parsing import finite
 from ratesmith.models.design import INTERCEPT, Design
 from ratesmith.operators.features import numeric_value
 from ratesmith.schema import POLICY_KEY, require_columns
-from ratesmith.sources.storage import join_path, read_json, write_json
+from ratesmith.sources.storage import join_path, read_bytes, read_json, write_bytes, write_json
 from ratesmith.sources.tables import small_table
 
 _FILE_NAME = "model.json"
+_FIT_FILE_NAME = "fit.npz"
+
+Fit = TypeVar("Fit")
 
 
 @dataclass(frozen=True)
@@ -87,6 +92,25 @@ class LinearModel:
         return cls(**saved)
 
 
+def save_fit(spark: SparkSession, fit, folder: str) -> None:
+    """Save a fitted regression's model and, beside it, all that its tests and diagnostics need."""
+    fields, content = asdict(fit), io.BytesIO()
+    arrays = {name: fields.pop(name) for name, value in vars(fit).items() if isinstance(value, np.ndarray | np.generic)}
+    np.savez_compressed(content, details=json.dumps(fields), **arrays)
+    write_bytes(spark, join_path(folder, _FIT_FILE_NAME), content.getvalue())
+    fit.model.save(spark, folder)
+
+
+def load_fit(spark: SparkSession, kind: type[Fit], folder: str) -> Fit:
+    """Load what ``save_fit`` stored, as a ``LeastSquaresFit`` or a ``TweedieFit``."""
+    content = read_bytes(spark, join_path(folder, _FIT_FILE_NAME))
+    if content is None:
+        raise FileNotFoundError(f"there is no saved fit in {folder}")
+    arrays = {name: values[()] for name, values in np.load(io.BytesIO(content)).items()}
+    fields = json.loads(arrays.pop("details"))
+    return kind(design=Design(**fields.pop("design")), **fields, **arrays)
+
+
 def prediction_by(models: Sequence[LinearModel], choice: Column, frame: DataFrame) -> Column:
     """Each row's prediction under ``models[choice]``. The models share their factors and their link."""
     first = models[0]

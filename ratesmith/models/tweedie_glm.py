@@ -1,15 +1,9 @@
-"""Tweedie regression with a log link, by damped Newton steps over distributed sums.
+"""Tweedie regression with a log link, with its tests and summaries. Poisson and gamma are its two end points."""
 
-MLlib's solver starts from the observations themselves and diverges on a target that is mostly zero. This one
-starts from the mean. Related fits, such as one per cap or per fold, advance together in the same passes.
-"""
-
-import logging
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -18,134 +12,32 @@ from pyspark.sql import functions as F
 from ratesmith.functions.caps import cap_label, prepared_caps, pure_premium_column
 from ratesmith.functions.columns import as_double, sum_or_zero
 from ratesmith.functions.distributions import normal_critical_value, normal_p_value
-from ratesmith.functions.tweedie import check_power, tweedie_log_normaliser
+from ratesmith.functions.tweedie import tweedie_log_normaliser
 from ratesmith.models.blocks import Block, Blocks
 from ratesmith.models.design import Design, DesignRows, Shape, complete_rows, generalised_inverse
 from ratesmith.models.linear import LinearModel, prediction_by
+from ratesmith.models.newton import MAX_ITERATIONS, Problem, loss_terms, solve
 from ratesmith.operators.draws import assign_folds
 from ratesmith.schema import POLICY_KEY, RATING_FACTORS, TARGET, Factors
 from ratesmith.sources.storage import materialize
 from ratesmith.sources.tables import small_table
 
-logger = logging.getLogger(__name__)
-
 GLM_POWER = 1.85
-MAX_ITERATIONS = 100
-
-# Newton's method doubles the correct digits, so after a step this small about ten of them are right.
-_FINAL_STEP = 1e-5
-_NEGLIGIBLE_GAIN = 1e-13
-_SMALLEST_MEAN = 1e-12
-
-
-class _Problem(NamedTuple):
-    """One of the regressions that share a table: its target column, and the fold it must not see."""
-
-    target: str
-    held_out: int | None = None
-
-    def weights(self, block: Block) -> np.ndarray:
-        weights = block["weight"] if "weight" in block else np.ones(len(block[self.target]))
-        return weights if self.held_out is None else weights * (block["fold"] != self.held_out)
-
-
-def _starting_sums(shape: Shape, problems: Sequence[_Problem], block: Block) -> np.ndarray:
-    """Per problem: the number of invalid targets, the weighted target total and the weight behind each term."""
-    rows, sums = DesignRows(shape, block, len(block[problems[0].target])), []
-    for problem in problems:
-        y, weights = block[problem.target], problem.weights(block)
-        sums += [[(~np.isfinite(y) | (y < 0)).sum(), weights @ y], rows.column_sums(weights)]
-    return np.concatenate(sums)
-
-
-def _derivatives(shape: Shape, power: float, trials: Sequence[tuple[_Problem, np.ndarray]], block: Block) -> np.ndarray:
-    """Per problem, at its trial coefficients: the total loss, its gradient and its Hessian."""
-    rows, sums = DesignRows(shape, block, len(block[trials[0][0].target])), []
-    with np.errstate(all="ignore"):
-        for problem, coefficients in trials:
-            margin, weights = rows.times(coefficients), problem.weights(block)
-            expected = weights * np.exp((2 - power) * margin)
-            observed = weights * block[problem.target] * np.exp(np.minimum((1 - power) * margin, 700))
-            loss = expected.sum() / (2 - power) + observed.sum() / (power - 1)
-            curvature = (2 - power) * expected + (power - 1) * observed
-            sums += [[loss], rows.column_sums(expected - observed), rows.gram(curvature).ravel()]
-    return np.concatenate(sums)
 
 
 def _fit_statistics(shape: Shape, power: float, coefficients: np.ndarray, block: Block) -> np.ndarray:
     """The row count, the fitted and saturated losses, Pearson's statistic and the expected information."""
-    y, weights = block[TARGET], _Problem(TARGET).weights(block)
-    rows = DesignRows(shape, block, len(y))
+    y, weights = block[TARGET], Problem(TARGET, power).weights(block)
+    rows, has_loss = DesignRows(shape, block, len(y)), y > 0
     margin = rows.times(coefficients)
-    information = weights * np.exp((2 - power) * margin)
-    relative = y * np.exp(np.minimum(-margin, 700))
-    loss = information @ (relative / (power - 1) + 1 / (2 - power))
-    saturated_loss = weights @ y ** (2 - power) / ((power - 1) * (2 - power))
-    pearson_chi2 = information @ (relative - 1) ** 2
+    information, _, loss = loss_terms(y, weights, margin, power)
+    saturated_loss = loss_terms(y[has_loss], weights[has_loss], np.log(y[has_loss]), power)[2]
+    if power == 2 and not has_loss.all():
+        saturated_loss = -math.inf
+    pearson_chi2 = information @ (y * np.exp(np.minimum(-margin, 700)) - 1) ** 2
     return np.concatenate([[len(y), loss, saturated_loss, pearson_chi2], rows.gram(information).ravel()])
 
 
-class _Descent:
-    """The progress of one regression. ``support`` is the weight behind each term, the first being the total."""
-
-    def __init__(self, design: Design, problem: _Problem, target_total: float, support: np.ndarray):
-        self.problem, self.support = problem, support
-        self._numeric_terms = slice(len(support) - len(design.numeric), None)
-        self.mean = target_total / support[0] if target_total > 0 else _SMALLEST_MEAN
-        self._accepted, self._step = np.zeros(len(support)), np.zeros(len(support))
-        self._accepted[0], self._loss, self._full_rank = math.log(self.mean), math.inf, 0
-        self.iterations, self.converged, self.is_done = 0, False, not target_total > 0
-
-    @property
-    def coefficients(self) -> np.ndarray:
-        return self._accepted + self._step
-
-    def advance(self, sums: np.ndarray) -> None:
-        """Take the loss, gradient and Hessian at ``coefficients``: step on from there, or halve a bad step."""
-        size = len(self.support)
-        loss, gradient, hessian = sums[0], sums[1 : size + 1], sums[size + 1 :].reshape(size, size)
-        self.iterations += 1
-        if not (np.isfinite(sums).all() and loss <= self._loss * (1 + 1e-12)):
-            self._step = self._step / 2
-            return
-        self._accepted, self._loss = self.coefficients, loss
-        inverse, rank = generalised_inverse(hessian)
-        self._step, self._full_rank = -inverse @ gradient, max(self._full_rank, rank)
-
-        moves = np.abs(self._step)
-        moves[self._numeric_terms] *= np.sqrt(np.diag(hessian)[self._numeric_terms] / hessian[0, 0])
-        is_at_rest = bool(moves.max() < _FINAL_STEP)
-        # A level without losses has no finite optimum: its price keeps falling until there is nothing left to
-        # gain, or until it vanishes from the Hessian.
-        is_drifting = moves.max() > 0.5 and -gradient @ self._step < _NEGLIGIBLE_GAIN * loss
-        self.converged, self.is_done = is_at_rest and rank == self._full_rank, is_at_rest or is_drifting
-
-
-def _solve(
-    blocks: Blocks, design: Design, problems: Sequence[_Problem], power: float, max_iterations: int
-) -> list[_Descent]:
-    """One pass for the starting values, then one per Newton step, shared by all problems not yet solved."""
-    check_power(power)
-    if not all(design.levels.values()):
-        raise ValueError("no row has all of its factors")
-    size = len(design.terms)
-    starts = blocks.total(partial(_starting_sums, design.shape, problems), len(problems) * (2 + size))
-    starts = starts.reshape(len(problems), -1)
-    if starts[:, 0].any():
-        raise ValueError("a Tweedie target cannot be negative, infinite or NaN")
-    descents = [_Descent(design, problem, start[1], start[2:]) for problem, start in zip(problems, starts)]
-    while running := [d for d in descents if not d.is_done and d.iterations < max_iterations]:
-        trials = [(descent.problem, descent.coefficients) for descent in running]
-        sums = blocks.total(partial(_derivatives, design.shape, power, trials), len(trials) * (1 + size + size * size))
-        for descent, own_sums in zip(running, sums.reshape(len(running), -1)):
-            descent.advance(own_sums)
-    for descent in descents:
-        level = logging.INFO if descent.converged else logging.WARNING
-        outcome = "converged" if descent.converged else "found no finite optimum (has a level no losses?)"
-        logger.log(level, "Tweedie regression %s in %d iterations", outcome, descent.iterations)
-    return descents
-
-
 @dataclass(frozen=True)
 class TweedieFit:
     """The losses are totals of ``tweedie_loss``: for the fit, for the plain mean and for a perfect prediction."""
@@ -234,10 +126,10 @@ def fit_tweedie_glm(
     rows, numbers = complete_rows(frame, factors, target), [F.col(target).cast("double").alias(TARGET)]
     if weight:
         rows, numbers = rows.where(as_double(weight) > 0), [*numbers, as_double(weight).alias("weight")]
-    design = Design.learn(rows, factors)
+    design = Design.for_fit(rows, factors)
     size = len(design.terms)
     with Blocks(rows.select(*design.encoded(rows), *numbers)) as blocks:
-        (descent,) = _solve(blocks, design, [_Problem(TARGET)], power, max_iterations)
+        (descent,) = solve(blocks, design, [Problem(TARGET, power)], max_iterations)
         sums = blocks.total(partial(_fit_statistics, design.shape, power, descent.coefficients), 4 + size * size)
     n, loss, saturated_loss, pearson_chi2 = sums[:4].tolist()
     inverse_information, rank = generalised_inverse(sums[4:].reshape(size, size))
@@ -246,14 +138,14 @@ def fit_tweedie_glm(
         target=target,
         weight=weight,
         power=power,
-        coefficients=descent.coefficients,
+        coefficients=design.uncentred(descent.coefficients),
         iterations=descent.iterations,
         converged=descent.converged,
-        inverse_information=inverse_information,
+        inverse_information=design.uncentred_covariance(inverse_information),
         n=int(n),
         rank=rank,
         loss=loss,
-        null_loss=descent.support[0] * descent.mean ** (2 - power) / ((power - 1) * (2 - power)),
+        null_loss=loss_terms(descent.mean, descent.support[0], math.log(descent.mean), power)[2],
         saturated_loss=saturated_loss,
         pearson_chi2=pearson_chi2,
     )
@@ -268,12 +160,12 @@ def fit_tweedie_glms(
 ) -> dict[str, LinearModel]:
     """One unweighted model per target column, all fitted in the same passes."""
     rows = complete_rows(frame, factors, *targets)
-    design = Design.learn(rows, factors)
-    problems = [_Problem(f"target_{number}") for number in range(len(targets))]
+    design = Design.for_fit(rows, factors)
+    problems = [Problem(f"target_{number}", power) for number in range(len(targets))]
     columns = (F.col(target).cast("double").alias(problem.target) for target, problem in zip(targets, problems))
-    with Blocks(rows.select(*design.encoded(rows), *columns)) as blocks:
-        descents = _solve(blocks, design, problems, power, max_iterations)
-    return {t: LinearModel.from_coefficients(design, d.coefficients, log_link=True) for t, d in zip(targets, descents)}
+    with Blocks(rows.select(*design.encoded(rows), *columns), spread=True) as blocks:
+        descents = solve(blocks, design, problems, max_iterations)
+    return {target: descent.model for target, descent in zip(targets, descents)}
 
 
 def relativities_by_cap(mart: DataFrame, factors: Factors = RATING_FACTORS, power: float = GLM_POWER) -> DataFrame:
@@ -284,18 +176,6 @@ def relativities_by_cap(mart: DataFrame, factors: Factors = RATING_FACTORS, powe
     return small_table(mart.sparkSession, rows, "cap_label string, term string, relativity double")
 
 
-def _model_of_seen_levels(design: Design, descent: _Descent) -> LinearModel:
-    model = LinearModel.from_coefficients(design, descent.coefficients, log_link=True)
-    support = dict(zip(design.terms, descent.support))
-
-    def seen(name: str, effects: Mapping[str, float]) -> dict[str, float]:
-        rows = [support[f"{name}={level}"] for level in design.levels[name][1:]]
-        with_baseline = [descent.support[0] - sum(rows), *rows]
-        return {level: effect for (level, effect), count in zip(effects.items(), with_baseline) if count}
-
-    return replace(model, effects={name: seen(name, effects) for name, effects in model.effects.items()})
-
-
 def out_of_fold_predictions(
     frame: DataFrame,
     factors: Factors = RATING_FACTORS,
@@ -307,8 +187,8 @@ def out_of_fold_predictions(
 ) -> DataFrame:
     """Each complete row's ``fold``, and its ``prediction`` from the other folds; null if they lack its level."""
     stored = materialize(complete_rows(frame, factors, target).select(key, target, *factors.names))
-    rows, design = assign_folds(stored, folds, seed, key), Design.learn(stored, factors)
+    rows, design = assign_folds(stored, folds, seed, key), Design.for_fit(stored, factors)
     with Blocks(rows.select(*design.encoded(rows), F.col(target).cast("double").alias(TARGET), "fold")) as blocks:
-        descents = _solve(blocks, design, [_Problem(TARGET, fold) for fold in range(folds)], power, MAX_ITERATIONS)
-    models = [_model_of_seen_levels(design, descent) for descent in descents]
+        descents = solve(blocks, design, [Problem(TARGET, power, fold) for fold in range(folds)])
+    models = [descent.model for descent in descents]
     return rows.select(key, target, "fold", prediction_by(models, F.col("fold"), rows).alias("prediction"))

@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratesmith.functions.columns import (
     as_double,
-    constant_array,
     factor_levels,
     level_of,
     quoted,
@@ -16,6 +15,8 @@ from ratesmith.functions.columns import (
     sum_or_zero,
 )
 from ratesmith.functions.parsing import finite, parse_decimal
+from ratesmith.operators.combine import attach, find_hot_keys
+from ratesmith.operators.ordering import with_position
 from ratesmith.schema import (
     EXPOSURE,
     MISSING_LEVEL,
@@ -33,7 +34,6 @@ from ratesmith.sources.storage import materialize
 _TINY = 1e-12
 
 MAX_INLINE_LEVELS = 5_000
-_JOIN_SALTS = 32
 
 
 def numeric_value(frame: DataFrame, name: str) -> Column:
@@ -45,20 +45,33 @@ def numeric_value(frame: DataFrame, name: str) -> Column:
     return parse_decimal(F.expr(f"cast({quoted(name)} AS string)"), allow_padding=True)
 
 
+def number_or_zero(frame: DataFrame, name: str) -> Column:
+    return F.coalesce(numeric_value(frame, name), F.lit(0.0))
+
+
 def clean_features(frame: DataFrame, factors: Factors = RATING_FACTORS) -> DataFrame:
     """Make null text a level of its own and every unusable number 0. Also accepts a stream."""
     require_columns(frame, *factors.names)
     levels = {name: level_of(name, MISSING_LEVEL) for name in factors.text}
-    return frame.withColumns(levels | {n: F.coalesce(numeric_value(frame, n), F.lit(0.0)) for n in factors.numeric})
+    return frame.withColumns(levels | {name: number_or_zero(frame, name) for name in factors.numeric})
 
 
 def category_levels(frame: DataFrame, names: Sequence[str] = RATING_FACTORS.text) -> DataFrame:
     """The vocabulary: each factor's levels with a ``code`` in code point order, the missing level last."""
     require_columns(frame, *names)
     levels = frame.select(factor_levels(names, MISSING_LEVEL)).groupBy("factor", "level").count()
-    in_order = Window.partitionBy("factor").orderBy(F.col("level") == MISSING_LEVEL, "level")
-    code = F.row_number().over(in_order) - 1
-    return levels.select("factor", "level", code.alias("code"), F.col("count").alias("policy_count"))
+    stored = materialize(levels.withColumn("is_missing", (F.col("level") == MISSING_LEVEL).cast("int")))
+    ranked, code = with_position(stored, ["is_missing", "level"], by=["factor"]), F.expr("int(position - 1) AS code")
+    return ranked.select("factor", "level", code, F.col("count").alias("policy_count"))
+
+
+def distinct_levels(frame: DataFrame, names: Sequence[str]) -> dict[str, list[str]]:
+    """Each factor's levels in code point order, for a model to keep. Null is the missing level."""
+    levels = {name: [] for name in names}
+    if names:
+        for factor, level in sorted(frame.select(factor_levels(names, MISSING_LEVEL)).distinct().collect()):
+            levels[factor].append(level)
+    return levels
 
 
 def labelled_features(
@@ -70,7 +83,7 @@ def labelled_features(
 ) -> DataFrame:
     """Clean features with the label ``y`` and the ``weight``, where a missing label or weight is 0."""
     require_columns(frame, target, weight, *keep)
-    label, mass = (F.coalesce(numeric_value(frame, name), F.lit(0.0)) for name in (target, weight))
+    label, mass = (number_or_zero(frame, name) for name in (target, weight))
     return clean_features(frame, factors).select(*keep, *factors.names, label.alias(TARGET), mass.alias("weight"))
 
 
@@ -101,26 +114,26 @@ def _mark_known_levels(
 ) -> tuple[DataFrame, set[str]]:
     """Add a flag per factor for values in the vocabulary, and name the factors that have the missing level.
 
-    A small vocabulary becomes a set inside the plan. A larger one is joined, salted because levels are skewed.
+    A factor with few levels is tested inside the plan. A larger one is joined, and the values that are common in a
+    table, or in the training of a stream's vocabulary, stay out of that shuffle.
     """
-    vocabulary = vocabulary.select("factor", "level")
-    entries = vocabulary.limit(max_inline + 1).collect()
-    if len(entries) <= max_inline:
-        levels = {name: [level for factor, level in entries if factor == name] for name in names}
-        flags = {_known(name): F.col(name).cast("string").isin(levels[name]) for name in names}
-        return frame.withColumns(flags), {name for name in names if MISSING_LEVEL in levels[name]}
-
-    vocabulary = materialize(vocabulary.where(F.col("factor").isin(*names)).distinct())
-    marked = frame.withColumn("_salt", F.pmod(F.hash(*frame.columns), F.lit(_JOIN_SALTS)))
-    for name in names:
-        copies = vocabulary.where(F.col("factor") == name).select(
-            F.col("level").alias("_level"), F.explode(constant_array(range(_JOIN_SALTS), "int")).alias("_copy")
-        )
-        matches = (F.col(name).cast("string") == F.col("_level")) & (F.col("_salt") == F.col("_copy"))
-        marked = marked.join(copies, matches, "left").withColumn(_known(name), F.isnotnull("_level"))
-        marked = marked.drop("_level", "_copy")
-    with_missing = vocabulary.where(F.col("level") == MISSING_LEVEL).collect()
-    return marked.drop("_salt"), {row.factor for row in with_missing}
+    vocabulary = materialize(vocabulary.where(F.col("factor").isin(*names)))
+    has_missing = F.max(F.col("level") == MISSING_LEVEL).alias("has_missing")
+    summary = vocabulary.groupBy("factor").agg(F.count("*").alias("levels"), has_missing).collect()
+    large = sorted(row.factor for row in summary if row.levels > max_inline)
+
+    entries = vocabulary.where(~F.col("factor").isin(large)).select("factor", "level").collect()
+    inline = {name: [level for factor, level in entries if factor == name] for name in names if name not in large}
+    marked = frame.withColumns({_known(name): F.col(name).cast("string").isin(own) for name, own in inline.items()})
+    for name in large:
+        level = level_of(name, MISSING_LEVEL).alias("_level")
+        own = vocabulary.where(F.col("factor") == name).withColumnRenamed("level", "_level")
+        sizes = own if frame.isStreaming else frame.groupBy(level).agg(F.count("*").alias("policy_count"))
+        hot_levels = find_hot_keys(sizes, "_level", "policy_count") if "policy_count" in sizes.columns else []
+        known = own.select("_level", F.lit(True).alias(_known(name))).distinct()
+        marked = attach(marked.select("*", level), known, "_level", hot_levels).fillna(False, [_known(name)])
+        marked = marked.drop("_level")
+    return marked, {row.factor for row in summary if row.has_missing}
 
 
 def scoring_frame(
@@ -138,7 +151,7 @@ def scoring_frame(
     require_columns(frame, *factors.names)
     marked, has_missing = _mark_known_levels(frame, vocabulary, factors.text, max_inline_levels)
     levels = {
-        name: F.when(F.col(_known(name)), level_of(name)).otherwise(MISSING_LEVEL if name in has_missing else None)
+        name: F.when(F.col(_known(name)), level_of(name, MISSING_LEVEL)).when(F.lit(name in has_missing), MISSING_LEVEL)
         for name in factors.text
     }
     return clean_features(marked.withColumns(levels), Factors(numeric=factors.numeric)).select(*frame.columns)

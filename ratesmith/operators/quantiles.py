@@ -5,7 +5,8 @@ table, and only the few order statistics next to the wanted positions are collec
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import groupby, pairwise
@@ -14,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratesmith.functions.columns import as_double, bin_index, constant_array
+from ratesmith.functions.columns import bin_index, constant_array, quoted
 from ratesmith.operators.ordering import Ordering
 from ratesmith.schema import require_columns
 from ratesmith.sources.storage import materialized
@@ -22,6 +23,8 @@ from ratesmith.sources.tables import small_table
 
 MAX_BINS = 12
 
+_EVERY_ROW = -1
+
 
 class Run(NamedTuple):
     """A run of equal values in sorted order, which ends just before the zero-based position ``end``."""
@@ -83,17 +86,30 @@ class OrderStatistics:
         return Bins(edges, tuple(end - start for start, end in pairwise([0, *ends[1:]])))
 
 
-def value_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``(column_no, value, rows)`` for every distinct non-null value of the numeric ``columns``."""
+@contextmanager
+def stored_value_counts(frame: DataFrame, columns: Sequence[str]) -> Iterator[DataFrame]:
+    """``(column_no, value, rows)`` for every distinct non-null value of the numeric ``columns``, inside a block.
+
+    Most losses are 0, so zeros are never exploded: they are what a column's other values leave of the row count.
+    """
     require_columns(frame, *columns)
-    values = frame.select(F.posexplode(F.array(*map(as_double, columns))).alias("column_no", "value"))
-    return values.where(F.isnotnull("value")).groupBy("column_no", "value").agg(F.count("*").alias("rows"))
+    values = {number: f"nanvl(cast({quoted(name)} AS double), NULL)" for number, name in enumerate(columns)}
+    entries = (
+        f"if({value} <=> 0D, array(), array(struct({number} AS column_no, {value} AS value)))"
+        for number, value in (values | {_EVERY_ROW: "double(NULL)"}).items()
+    )
+    exploded = frame.selectExpr(f"inline(concat({', '.join(entries)}))")
+    with materialized(exploded.groupBy("column_no", "value").agg(F.count("*").alias("rows"))) as counts:
+        counted = dict(counts.groupBy("column_no").sum("rows").collect())
+        zeros = ((number, 0.0, counted.get(_EVERY_ROW, 0) - counted.get(number, 0)) for number in values)
+        of_zeros = small_table(frame.sparkSession, (zero for zero in zeros if zero[2]), counts.schema)
+        yield counts.where(F.isnotnull("value")).union(of_zeros.coalesce(1))
 
 
 def select_order_statistics(
     counts: DataFrame, columns: Sequence[str], steps: Iterable[int]
 ) -> dict[str, OrderStatistics]:
-    """From stored ``value_counts``, what is needed for the quantiles in each number of equal ``steps``."""
+    """From ``stored_value_counts``, what is needed for the quantiles in each number of equal ``steps``."""
     shares = constant_array(sorted({step / parts for parts in steps for step in range(parts + 1)}), "double")
 
     def holds_neighbour(before: Column, through: Column, total: Column) -> Column:
@@ -110,7 +126,7 @@ def select_order_statistics(
 
 def order_statistics(frame: DataFrame, columns: Sequence[str], steps: Iterable[int]) -> dict[str, OrderStatistics]:
     """``select_order_statistics`` for all ``columns`` from one pass over ``frame``."""
-    with materialized(value_counts(frame, columns)) as counts:
+    with stored_value_counts(frame, columns) as counts:
         return select_order_statistics(counts, columns, steps)
 
 

@@ -3,22 +3,57 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratesmith.functions.caps import STANDARD_CAPS
+from ratesmith.operators.features import numeric_value
 from ratesmith.operators.mart import build_mart, with_target
-from ratesmith.sources.tables import read_table
+from ratesmith.schema import POLICIES, POLICY_KEY, POLICY_MEASURES, RATING_FACTORS, Factors, require_columns
+from ratesmith.sources.tables import has_table, read_as_stored, read_table
 
 
-def read_portfolio(spark: SparkSession, folder: str, holdout: bool = False) -> tuple[DataFrame, DataFrame]:
+def _lacking(frame: DataFrame, names: Sequence[str]) -> list[str]:
+    return [name for name in names if name.lower() not in map(str.lower, frame.columns)]
+
+
+def read_policies(spark: SparkSession, folder: str, name: str, factors: Factors = RATING_FACTORS) -> DataFrame:
+    """A table of policies with the declared columns that it has, and with all ``factors``.
+
+    Any stored column can be a factor. One that the table lacks is looked up in the folder's ``premiums``, and is
+    null for a policy without a row there. A factor found in neither raises ``KeyError``.
+    """
+    stored = read_as_stored(spark, folder, name, required=POLICY_MEASURES)
+    if (elsewhere := _lacking(stored, factors.names)) and has_table(spark, folder, "premiums"):
+        premiums = read_as_stored(spark, folder, "premiums", required=[POLICY_KEY])
+        found = [factor for factor in elsewhere if not _lacking(premiums, [factor])]
+        stored = stored.join(premiums.select(POLICY_KEY, *found), POLICY_KEY, "left")
+    require_columns(stored, *factors.names, table=name)
+
+    present = [field for field in POLICIES if not _lacking(stored, [field.name])]
+    further = {factor: F.col(factor).cast("string") for factor in factors.text}
+    further |= {factor: numeric_value(stored, factor) for factor in factors.numeric}
+    return stored.select(
+        *(F.expr(f"cast({field.name} AS {field.dataType.simpleString()}) {field.name}") for field in present),
+        *(value.alias(factor) for factor, value in further.items() if factor.lower() not in POLICIES.names),
+    )
+
+
+def read_portfolio(
+    spark: SparkSession, folder: str, holdout: bool = False, factors: Factors = RATING_FACTORS
+) -> tuple[DataFrame, DataFrame]:
     """The ``policies`` and ``claims`` of a folder, or its ``holdout_policies`` and ``holdout_claims``."""
     prefix = "holdout_" if holdout else ""
-    return read_table(spark, folder, f"{prefix}policies"), read_table(spark, folder, f"{prefix}claims")
+    return read_policies(spark, folder, f"{prefix}policies", factors), read_table(spark, folder, f"{prefix}claims")
 
 
 def read_mart(
-    spark: SparkSession, folder: str, caps: Sequence[int] = STANDARD_CAPS, holdout: bool = False
+    spark: SparkSession,
+    folder: str,
+    caps: Sequence[int] = STANDARD_CAPS,
+    holdout: bool = False,
+    factors: Factors = RATING_FACTORS,
 ) -> DataFrame:
-    return build_mart(*read_portfolio(spark, folder, holdout), caps)
+    return build_mart(*read_portfolio(spark, folder, holdout, factors), caps)
 
 
 def read_labelled(spark: SparkSession, folder: str, holdout: bool = False) -> DataFrame:

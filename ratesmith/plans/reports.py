@@ -1,4 +1,4 @@
-"""The report tables of a job, each a Parquet folder under ``<output>/reports``."""
+"""A job's report tables, each a Parquet folder under ``<output>/reports``, and its ``<output>/models``."""
 
 from collections.abc import Callable, Mapping
 from functools import partial
@@ -11,6 +11,10 @@ from ratesmith.sources.storage import join_path, write_table
 _REPORTS = "reports"
 
 
+def model_path(output_dir: str, name: str) -> str:
+    return join_path(output_dir, "models", name)
+
+
 def write_report(report: DataFrame, output_dir: str, name: str) -> DataFrame:
     return write_table(report, join_path(output_dir, _REPORTS), name)
 

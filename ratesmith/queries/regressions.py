@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratesmith.functions.caps import MODELLING_CAP
 from ratesmith.models import diagnostics
 from ratesmith.models.least_squares import fit_least_squares
 from ratesmith.models.linear import LinearModel
@@ -10,10 +11,11 @@ from ratesmith.models.tweedie_glm import fit_tweedie_glm, out_of_fold_prediction
 from ratesmith.operators import tariffs
 from ratesmith.operators.lift import lift_table
 from ratesmith.operators.lorenz import FLAT, Comparison, gini_indices
+from ratesmith.plans import regression_studies
 from ratesmith.plans.inputs import read_labelled, read_mart
 from ratesmith.plans.modelling import report_unscorable
 from ratesmith.session import run_together
-from ratesmith.sources.storage import ScratchFolder
+from ratesmith.sources.storage import output_or_scratch
 from ratesmith.sources.tables import read_table
 
 
@@ -101,16 +103,40 @@ def glm_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return out_of_fold_predictions(read_labelled(spark, data_dir))
 
 
+def select_loss_cap(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Choose the large-loss cap whose Tweedie regression best predicts the uncapped losses out of fold."""
+    comparison = regression_studies.choose_cap(read_mart(spark, data_dir), output_or_scratch(spark, output_dir))
+    return comparison.drop("unconverged_folds")
+
+
+def tweedie_power_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Estimate the portfolio's own variance power, from 1.2 to 1.9, by profile likelihood."""
+    mart = read_mart(spark, data_dir, [MODELLING_CAP])
+    return regression_studies.estimate_power(mart, output_or_scratch(spark, output_dir))
+
+
+def frequency_severity_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Price the holdout by a Poisson regression of claim frequency times a gamma regression of claim cost."""
+    mart, risks = read_mart(spark, data_dir, [MODELLING_CAP]), read_table(spark, data_dir, "holdout_policies")
+    return regression_studies.price_in_two_parts(mart, risks, output_or_scratch(spark, output_dir))
+
+
+def refined_glm_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Price the holdout with the plain Tweedie regression and with a penalised one that has curves and interactions."""
+    train, holdout = (read_mart(spark, data_dir, [MODELLING_CAP], holdout) for holdout in (False, True))
+    return regression_studies.refine_and_compare(train, holdout, output_or_scratch(spark, output_dir))
+
+
 def _both_models(spark: SparkSession, data_dir: str) -> list[LinearModel]:
     policies = read_labelled(spark, data_dir)
     fits = run_together(spark, lambda: fit_least_squares(policies), lambda: fit_tweedie_glm(policies))
     return [fit.model for fit in fits]
 
 
-def score_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_linear(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Price the holdout with both regressions. Policies that they cannot price get null and are reported."""
     (ols, glm), holdout = _both_models(spark, data_dir), read_table(spark, data_dir, "holdout_policies")
-    report_unscorable(glm, holdout, ScratchFolder(spark).path)
+    report_unscorable(glm, holdout, output_or_scratch(spark, output_dir))
     return holdout.select("idpol", ols.prediction(holdout).alias("pred_ols"), glm.prediction(holdout).alias("pred_glm"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratesmith.functions.caps import MODELLING_CAP, STANDARD_CAPS
-from ratesmith.models.boosting.ensemble import TreeEnsemble
+from ratesmith.models.boosting.ensemble import open_trees
 from ratesmith.models.linear import LinearModel
 from ratesmith.models.tweedie_glm import fit_tweedie_glm
 from ratesmith.operators.mart import loss_columns
@@ -58,5 +58,5 @@ def stream_score_glm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean incoming quotes and price them with the stored tree ensemble."""
-    trees = TreeEnsemble.from_frame(read_table(spark, data_dir, "tariff_trees"))
+    trees = open_trees(read_table(spark, data_dir, "tariff_trees"))
     return pricing_job(read_feed(spark, data_dir, "quotes"), trees, ScratchFolder(spark).path).catch_up()

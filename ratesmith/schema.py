@@ -11,6 +11,9 @@ EXPOSURE = "exposure"
 CLAIM_AMOUNT = "claimamount"
 TARGET = "y"
 
+# What every table of policies has, whatever its factors.
+POLICY_MEASURES = (POLICY_KEY, CLAIM_COUNT, EXPOSURE)
+
 SET_NAME = "set_name"
 TRAIN = "train"
 TEST = "test"
@@ -30,6 +33,12 @@ class Factors:
     text: tuple[str, ...] = ()
     numeric: tuple[str, ...] = ()
 
+    def __post_init__(self):
+        object.__setattr__(self, "text", tuple(self.text))
+        object.__setattr__(self, "numeric", tuple(self.numeric))
+        if len({name.lower() for name in self.names}) < len(self.names):
+            raise ValueError("a factor is named twice")
+
     @property
     def names(self) -> tuple[str, ...]:
         return (*self.text, *self.numeric)

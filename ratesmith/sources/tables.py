@@ -36,14 +36,14 @@ def _read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return spark.read.csv(path, as_stored, header=True, enforceSchema=False, mode="FAILFAST")
 
 
-def read_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table with all its stored columns, which must include the declared ones.
+def read_as_stored(spark: SparkSession, folder: str, name: str, required: Sequence[str] | None = None) -> DataFrame:
+    """A table with all its stored columns, which must include the ``required`` ones, or else all declared ones.
 
     The stored schema is inspected because Parquet read with a given schema fills absent columns with nulls.
     """
     path, schema = table_path(spark, folder, name), TABLE_SCHEMAS[name]
     frame = _read_csv(spark, path, schema) if path.endswith(".csv") else spark.read.parquet(path)
-    require_columns(frame, *schema.names, table=name)
+    require_columns(frame, *(schema.names if required is None else required), table=name)
     return frame
 
 

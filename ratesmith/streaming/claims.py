@@ -58,7 +58,7 @@ def late_claims_job(initial_mart: DataFrame, reported: DataFrame, folder: str, h
         if mart.has_version(batch_id + 1):
             consume(batch)
             return
-        with materialized(batch) as claims, materialized(add_claims(mart.read(), claims)) as changed:
+        with materialized(batch) as claims, materialized(add_claims(mart.read(claims), claims)) as changed:
             write_table(_without_policy(claims, changed), join_path(folder, UNMATCHED_CLAIMS), f"batch={batch_id}")
             mart.upsert(changed, batch_id + 1)
 

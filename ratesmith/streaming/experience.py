@@ -7,7 +7,7 @@ from ratesmith.functions.caps import MODELLING_CAP, loss_column
 from ratesmith.functions.columns import level_of, ratio_or_zero, sum_or_zero
 from ratesmith.operators.mart import claim_totals
 from ratesmith.schema import CLAIM_COUNT, EXPOSURE, EXPOSURE_DECIMALS, POLICY_KEY
-from ratesmith.sources.storage import join_path
+from ratesmith.sources.storage import join_path, materialized
 from ratesmith.streaming.job import StreamJob, upsert_job
 from ratesmith.streaming.keyed_table import KeyedTable
 
@@ -18,21 +18,25 @@ def pure_premium_job(
     """Keep the capped pure premium of each level of ``factor`` current while claims arrive for fixed policies.
 
     A batch is totalled by policy before it meets the policies; a stream-static join would send all of a fleet's
-    claims to one task.
+    claims to one task. The policies' levels are stored by key bucket, so a batch reads only those that it needs.
     """
     levels = policies.select(POLICY_KEY, level_of(factor).alias(factor), EXPOSURE)
     exposures = levels.groupBy(factor).agg(sum_or_zero(EXPOSURE).alias(EXPOSURE))
     no_claims_yet = exposures.selectExpr("*", "0L AS claim_rows", "0D AS loss", "0D AS pure_premium")
-    table = KeyedTable(policies.sparkSession, join_path(folder, "table"), [factor], no_claims_yet.schema)
+    spark, lookup_schema = policies.sparkSession, levels.drop(EXPOSURE).schema
+    lookup = KeyedTable(spark, join_path(folder, "policy_levels"), [POLICY_KEY], lookup_schema)
+    table = KeyedTable(spark, join_path(folder, "table"), [factor], no_claims_yet.schema, buckets=1)
     if not table.has_version(0):
+        lookup.upsert(levels, 0)
         table.upsert(no_claims_yet, 0)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        arrived = claim_totals(batch, [cap]).join(levels, POLICY_KEY).groupBy(factor)
-        added = arrived.agg(F.sum("claim_rows").alias("new_rows"), F.sum(loss_column(cap)).alias("new_loss"))
-        sums = {"claim_rows": F.expr("claim_rows + new_rows"), "loss": F.expr("loss + new_loss")}
-        changed = table.read().join(added, factor).withColumns(sums)
-        table.upsert(changed.withColumn("pure_premium", ratio_or_zero("loss", EXPOSURE)), batch_id + 1)
+        with materialized(claim_totals(batch, [cap])) as totals:
+            arrived = totals.join(lookup.read(totals), POLICY_KEY).groupBy(factor)
+            added = arrived.agg(F.sum("claim_rows").alias("new_rows"), F.sum(loss_column(cap)).alias("new_loss"))
+            sums = {"claim_rows": F.expr("claim_rows + new_rows"), "loss": F.expr("loss + new_loss")}
+            changed = table.read().join(added, factor).withColumns(sums)
+            table.upsert(changed.withColumn("pure_premium", ratio_or_zero("loss", EXPOSURE)), batch_id + 1)
 
     return StreamJob(claims.writeStream.foreachBatch(add), folder, table.read)
 
@@ -52,4 +56,4 @@ def monthly_frequency(periods: DataFrame, factor: str = "area") -> DataFrame:
 
 def monthly_frequency_job(periods: DataFrame, folder: str, factor: str = "area") -> StreamJob:
     """Keep ``monthly_frequency`` current. Late bookings and cancellations revise the months already stored."""
-    return upsert_job(monthly_frequency(periods, factor), folder, ["cover_month", factor])
+    return upsert_job(monthly_frequency(periods, factor), folder, ["cover_month", factor], buckets=1)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ratesmith.schema import TABLE_SCHEMAS, require_columns
-from ratesmith.sources.storage import exists, join_path, write_table
+from ratesmith.sources.storage import join_path, list_names, own_scratch, write_table
 from ratesmith.sources.tables import small_table, table_path
 from ratesmith.streaming.keyed_table import KeyedTable
 
@@ -73,22 +73,26 @@ class StreamJob:
         return self.result()
 
 
-def append_job(rows: DataFrame, folder: str) -> StreamJob:
-    """Append each batch to the Parquet table ``folder/table`` as a partition, which a replay writes anew."""
+def append_job(rows: DataFrame, folder: str, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> StreamJob:
+    """Append each batch to the Parquet table ``folder/table`` as a partition, which a replay writes anew.
+
+    ``finish`` does to each batch what a stream cannot do itself.
+    """
     spark, path = rows.sparkSession, join_path(folder, "table")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch, path, f"batch={batch_id}")
+        with own_scratch():
+            write_table(finish(batch), path, f"batch={batch_id}")
 
     def read() -> DataFrame:
-        if not exists(spark, path):
-            return small_table(spark, [], rows.schema)
-        return spark.read.schema(rows.schema).parquet(path).drop("batch")
+        if not any(name.startswith("batch=") for name in list_names(spark, path)):
+            return finish(small_table(spark, [], rows.schema))
+        return spark.read.parquet(path).drop("batch")
 
     return StreamJob(rows.writeStream.outputMode("update").foreachBatch(append), folder, read)
 
 
-def upsert_job(totals: DataFrame, folder: str, key: Sequence[str]) -> StreamJob:
+def upsert_job(totals: DataFrame, folder: str, key: Sequence[str], buckets: int | None = None) -> StreamJob:
     """Upsert the rows that each batch changes in a streaming aggregate into the keyed table ``folder/table``."""
-    table = KeyedTable(totals.sparkSession, join_path(folder, "table"), key, totals.schema)
+    table = KeyedTable(totals.sparkSession, join_path(folder, "table"), key, totals.schema, buckets=buckets)
     return StreamJob(totals.writeStream.outputMode("update").foreachBatch(table.upsert), folder, table.read)

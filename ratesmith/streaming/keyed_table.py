@@ -1,10 +1,11 @@
 """Upserts on plain Parquet: a batch writes only the rows it changes, and a reader takes each key's newest row."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,6 +13,10 @@ from ratesmith.sources.storage import join_path, list_names, read_manifest, writ
 from ratesmith.sources.tables import small_table
 
 _PREFIX = "version-"
+_BUCKET = "key_bucket"
+
+# For each bucket's folder name, the tables that hold its live rows, oldest first.
+Layout = Mapping[str, Sequence[str]]
 
 
 def _version_name(version: int) -> str:
@@ -27,8 +32,9 @@ def consume(batch: DataFrame) -> None:
 class KeyedTable:
     """One folder per version, which counts only once its manifest is written.
 
-    After ``max_changes`` versions of changes the whole table is written afresh. Readers then ignore all earlier
-    versions, which stay in place for the owner to expire.
+    Rows lie in hash buckets of the key, so a batch reads and rewrites only the buckets that it touches. Their number
+    is fixed by the first version, and is that of the shuffle partitions unless ``buckets`` says otherwise. A bucket
+    is merged after ``max_changes`` changes. What the newest manifest does not list is the owner's to expire.
     """
 
     spark: SparkSession
@@ -36,48 +42,67 @@ class KeyedTable:
     key: Sequence[str]
     schema: T.StructType
     max_changes: int = 24
+    buckets: int | None = None
 
     def has_version(self, version: int) -> bool:
         return read_manifest(self.spark, join_path(self.folder, _version_name(version))) is not None
 
-    def read(self) -> DataFrame:
-        parts = self._live_parts(self.spark)
-        return self._newest_rows(parts) if parts else small_table(self.spark, [], self.schema)
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """All rows, or just those of the buckets that hold some of the ``keys``."""
+        buckets, layout = self._newest_layout()
+        if keys is not None:
+            wanted = {f"{_BUCKET}={number}" for (number,) in keys.select(self._bucket(buckets)).distinct().collect()}
+            layout = {bucket: tables for bucket, tables in layout.items() if bucket in wanted}
+        return self._newest_rows(self._layers(layout)) if layout else small_table(self.spark, [], self.schema)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Store whole ``rows``, one per key, as a version above all earlier ones. A repeat changes nothing."""
         if self.has_version(version):
             consume(rows)
             return
-        parts = [*self._live_parts(rows.sparkSession), rows.select(*self.schema.names)]
-        is_whole = len(parts) == 1 or len(parts) > 1 + self.max_changes
-        write_table(self._fold(parts) if is_whole else parts[-1], self.folder, _version_name(version))
-        write_manifest(self.spark, join_path(self.folder, _version_name(version)), {"is_whole": is_whole})
-
-    def _live_parts(self, spark: SparkSession) -> list[DataFrame]:
-        """The newest whole version, then the changes since."""
-        parts = []
-        for name in reversed(list_names(spark, self.folder)):
-            manifest = read_manifest(spark, join_path(self.folder, name)) if name.startswith(_PREFIX) else None
-            if manifest:
-                parts.insert(0, spark.read.schema(self.schema).parquet(join_path(self.folder, name)))
-                if manifest["is_whole"]:
-                    break
-        return parts
-
-    def _fold(self, parts: Sequence[DataFrame]) -> DataFrame:
-        """Each key's row from the last part that has it. Every part is read exactly once."""
-        if len(parts) == 1:
-            return parts[0]
-        aged = (part.select(F.struct("*").alias("row"), F.lit(age).alias("age")) for age, part in enumerate(parts))
+        (buckets, layout), name = self._newest_layout(), _version_name(version)
+        for bucket in self._write(rows, name, "changes", buckets):
+            layout[bucket] = [*layout.get(bucket, ()), join_path(name, "changes")]
+        if crowded := {bucket: tables for bucket, tables in layout.items() if len(tables) > 1 + self.max_changes}:
+            merged = self._write(self._fold(self._layers(crowded)), name, "merged", buckets)
+            layout |= dict.fromkeys(merged, [join_path(name, "merged")])
+        write_manifest(self.spark, join_path(self.folder, name), {"buckets": buckets, "layout": layout})
+
+    def _bucket(self, buckets: int) -> Column:
+        typed = (F.col(name).cast(self.schema[name].dataType) for name in self.key)
+        return F.pmod(F.xxhash64(*typed), F.lit(buckets)).alias(_BUCKET)
+
+    def _write(self, rows: DataFrame, version_name: str, table: str, buckets: int) -> list[str]:
+        """Write one table of a version, and name the buckets that it has."""
+        folder = join_path(self.folder, version_name)
+        dealt = rows.select(*self.schema.names, self._bucket(buckets)).hint("rebalance", _BUCKET)
+        write_table(dealt, folder, table, [_BUCKET])
+        return [name for name in list_names(self.spark, join_path(folder, table)) if name.startswith(_BUCKET)]
+
+    def _newest_layout(self) -> tuple[int, dict[str, Sequence[str]]]:
+        for name in reversed(list_names(self.spark, self.folder)):
+            if name.startswith(_PREFIX) and (manifest := read_manifest(self.spark, join_path(self.folder, name))):
+                return manifest["buckets"], manifest["layout"]
+        return self.buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions")), {}
+
+    def _layers(self, layout: Layout) -> list[DataFrame]:
+        """Every bucket's oldest rows, then every bucket's first changes, and so on."""
+        paths = ([join_path(self.folder, table, bucket) for table in tables] for bucket, tables in layout.items())
+        return [self.spark.read.schema(self.schema).parquet(*filter(None, layer)) for layer in zip_longest(*paths)]
+
+    def _fold(self, layers: Sequence[DataFrame]) -> DataFrame:
+        """Each key's row from the last layer that has it. Every layer is read exactly once."""
+        if len(layers) == 1:
+            return layers[0]
+        aged = (layer.select(F.struct("*").alias("row"), F.lit(age).alias("age")) for age, layer in enumerate(layers))
         newest = reduce(DataFrame.union, aged).groupBy(*(f"row.{name}" for name in self.key))
         return newest.agg(F.max_by("row", "age").alias("row")).select("row.*")
 
-    def _newest_rows(self, parts: Sequence[DataFrame]) -> DataFrame:
-        """Like ``_fold``, but the large whole version is not shuffled while the changed keys fit a broadcast."""
-        whole, *changes = parts
+    def _newest_rows(self, layers: Sequence[DataFrame]) -> DataFrame:
+        """Like ``_fold``, but the large oldest layer is not shuffled while the changed keys fit a broadcast."""
+        oldest, *changes = layers
         if not changes:
-            return whole
-        changed_keys = reduce(DataFrame.union, (part.select(*self.key) for part in changes))
-        unchanged = whole.join(changed_keys, list(self.key), "anti").select(*self.schema.names)
+            return oldest
+        changed_keys = reduce(DataFrame.union, (layer.select(*self.key) for layer in changes))
+        unchanged = oldest.join(changed_keys, list(self.key), "anti").select(*self.schema.names)
         return unchanged.unionByName(self._fold(changes))

@@ -4,18 +4,26 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from ratesmith.models.boosting.ensemble import TreeEnsemble
+from ratesmith.models.boosting.ensemble import TreeEnsemble, TreeRanges
 from ratesmith.models.linear import LinearModel
 from ratesmith.sources.storage import join_path
 from ratesmith.streaming.job import StreamJob, append_job, drop_copies
 
 
 def pricing_job(
-    quotes: DataFrame, model: LinearModel | TreeEnsemble, folder: str, horizon: str | None = None
+    quotes: DataFrame, model: LinearModel | TreeEnsemble | TreeRanges, folder: str, horizon: str | None = None
 ) -> StreamJob:
-    """Append one ``prediction`` per quote. Pricing comes first, so that only three narrow columns are shuffled."""
-    priced = model.transform(quotes).select("quote_id", "quoted_at", "prediction")
-    return append_job(drop_copies(priced, "quote_id", "quoted_at", horizon), folder)
+    """Append one ``prediction`` per quote.
+
+    Pricing comes first, so that only three narrow columns are shuffled, unless it takes several passes over a batch.
+    """
+
+    def priced(risks: DataFrame) -> DataFrame:
+        return model.transform(risks).select("quote_id", "quoted_at", "prediction")
+
+    if isinstance(model, TreeRanges):
+        return append_job(drop_copies(quotes, "quote_id", "quoted_at", horizon), folder, priced)
+    return append_job(drop_copies(priced(quotes), "quote_id", "quoted_at", horizon), folder)
 
 
 def regression_pricing_job(

@@ -5,7 +5,7 @@ import pytest
 from ratesmith.operators.features import category_levels, scoring_frame, training_frame
 from ratesmith.queries import features
 from ratesmith.schema import Factors
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 FACTORS = Factors(text=("area",), numeric=("age",))
 
@@ -24,6 +24,15 @@ def test_unknown_levels_with_a_small_and_a_large_vocabulary(spark, risks, traine
     assert_same_rows(cleaned.collect(), [(1, "B", 7), (2, fallback, 0), (3, fallback, 0), (3, fallback, 0)])
 
 
+def test_only_a_large_factor_is_joined_and_its_common_level_is_not_shuffled(spark):
+    risks = spark.range(150_000).selectExpr("string(id % 3) AS area", "string(least(id, 9000)) AS postcode")
+    vocabulary = category_levels(risks.where("postcode <> '7'"), ["area", "postcode"])
+    cleaned = scoring_frame(risks, vocabulary, Factors(text=("area", "postcode")))
+    assert cleaned.selectExpr("count(*)", "count(area)", "count(postcode)").first() == (150_000, 150_000, 149_999)
+    plan = physical_plan(cleaned)
+    assert plan.count("Join") == 2 and "Union" in plan and "= 9000" in plan
+
+
 def test_without_a_vocabulary_levels_stay(risks):
     assert [row.area for row in scoring_frame(risks, None, FACTORS).collect()] == ["B", "Z", *["__MISSING__"] * 2]
 

@@ -11,11 +11,11 @@ from numpy.testing import assert_allclose
 
 from ratesmith import cli
 from ratesmith.models.boosting.training import BoostedModel
-from ratesmith.plans import preparation
+from ratesmith.plans import modelling, preparation
 from ratesmith.plans.modelling import ModellingSettings
 from ratesmith.plans.reports import read_report
 from ratesmith.plans.study import run_study
-from ratesmith.queries import jobs_sql, mart_sql
+from ratesmith.queries import jobs, jobs_sql, mart_sql, regressions
 from ratesmith.sources.sets import read_set, read_sets, set_path, write_sets
 from tests import dense_models as dense
 from tests.awkward_tables import CLAIM_LINES, DAMAGED_POLICY_LINES, USABLE_POLICY_LINES
@@ -121,6 +121,60 @@ def test_the_modelling_job_compares_three_models_on_the_same_policies(spark, med
     assert saved.rounds == reports["gbm_trials"].query("is_best").best_round.item()
 
 
+def test_a_tenth_factor_and_other_caps_go_through_the_command_line(spark, small_dir, tmp_path):
+    policies = pq.read_table(Path(small_dir) / "policies.parquet").drop_columns("density")
+    pq.write_table(policies.append_column("weight", [np.arange(len(policies)) % 9]), tmp_path / "policies.parquet")
+    shutil.copy(Path(small_dir) / "claims.parquet", tmp_path)
+    output = tmp_path / "out"
+    choices = f"--output {output} --text-factors area vehpower --numeric-factors weight exposure --caps 7k".split()
+    with pytest.raises(ValueError, match="cap"):
+        cli.main(["study", "--input", str(tmp_path), *choices])
+    with pytest.raises(KeyError, match="colour"):
+        cli.main(["prepare", "--input", str(tmp_path), *choices, "--text-factors", "colour"])
+    assert not output.exists()
+
+    cli.main(["prepare", "--input", str(tmp_path), *choices])
+    sets = ["--train", set_path(output, "train"), "--holdout", set_path(output, "test")]
+    cli.main(["model", *sets, *choices, "--cap", "7000", "--trees", '{"max_depth": 1}', "--numeric-bins", "3"])
+    terms = [row.term for row in read_report(spark, output, "glm_coefficients").collect()]
+    assert {"weight", "exposure", "vehpower=7"} <= set(terms)
+    assert len(BoostedModel.load(spark, output / "models" / "gbm").bins.thresholds["weight"]) == 2
+
+
+def test_a_custom_study_prices_both_sets_from_ten_factors(spark, medium_dir, tmp_path):
+    rows = jobs.custom_factor_study(spark, medium_dir, str(tmp_path)).orderBy("idpol").toPandas()
+    premiums = pq.read_table(Path(medium_dir) / "premiums.parquet").to_pandas()
+    policies = dense.read_policies(medium_dir, cap=250_000).merge(premiums, "left", "idpol")
+    assert_allclose(rows[["idpol", "current_premium", "y"]], policies[["idpol", "current_premium", "y"]])
+    assert (rows.set_name == "test").sum() == math.ceil((policies.exposure > 0).sum() / 5) and (rows.pred_gbm > 0).all()
+
+    fitted = dense.complete(policies[rows.set_name == "train"].dropna(subset="current_premium"))
+    x, everyone = (np.column_stack([dense.design(own, fitted), own.current_premium]) for own in (fitted, policies))
+    assert_allclose(rows.pred_ols, everyone @ np.linalg.lstsq(x, fitted.y)[0], atol=1e-6)
+    assert_allclose(rows.pred_glm, np.exp(everyone @ dense.tweedie_regression(x, fitted.y.to_numpy())))
+    assert read_report(spark, tmp_path, "correlations").count() == 36
+    assert read_report(spark, tmp_path, "one_way_pure_premium").select("factor").distinct().count() == 10
+
+
+def test_the_review_is_written_again_from_the_saved_models(spark, small_dir, tmp_path, monkeypatch):
+    sample = jobs.model_review_report(spark, small_dir, str(tmp_path)).toPandas()
+    scored = pq.read_table(tmp_path / "scored_holdout").to_pandas().dropna(subset="pred_glm").sort_values("idpol")
+    assert sample.groupby(["model", "baseline"]).ngroups == 4
+    for (model, baseline), points in sample.sort_values("position").groupby(["model", "baseline"]):
+        _, *shares, gini = dense.lorenz(scored.y, scored[f"pred_{baseline}"], scored[f"pred_{model}"])
+        assert points.sample_no.tolist() == list(range(1, (len(scored) + 1) // 10 + 1)) and points.position.is_unique
+        assert_allclose(points[["p_dist", "l_dist"]].T, np.pad(shares, ((0, 0), (1, 0)))[:, points.position], atol=1e-12)
+        assert_allclose(points[["curve_points", "gini"]], [[len(scored) + 1, gini]] * len(points))
+
+    for fit in ("fit_least_squares", "fit_tweedie_glm", "binned_policies"):
+        monkeypatch.delattr(modelling, fit)
+    cli.main(["review", "--train", small_dir, "--holdout", small_dir, "--output", str(tmp_path)])
+    assert_same_rows(read_report(spark, tmp_path, "lorenz_samples").collect(), sample.itertuples(index=False))
+    alone = {"ols_residual_qq": regressions.residual_qq, "glm_likelihood": regressions.glm_log_likelihood}
+    for name, query in alone.items():
+        assert_same_rows(read_report(spark, tmp_path, name).collect(), query(spark, small_dir).collect(), 1e-7)
+
+
 def test_text_files_become_a_mart_and_a_rerun_replaces_it(spark, awkward_dir, tmp_path):
     for name, lines in {"policies": DAMAGED_POLICY_LINES + USABLE_POLICY_LINES, "claims": CLAIM_LINES}.items():
         (tmp_path / f"{name}.txt").write_text("\n".join(lines) + "\n", encoding="utf-8")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import types as T
 
-from ratesmith.models.boosting.ensemble import TreeEnsemble
+from ratesmith.models.boosting.ensemble import open_trees
 from ratesmith.models.linear import LinearModel
 from ratesmith.plans.preparation import read_mart
 from ratesmith.queries import streams_sql
@@ -71,7 +71,14 @@ JOBS = {
     "tree_prices": (
         "quotes",
         lambda spark, tables, feed, out: quotes.pricing_job(
-            feed, TreeEnsemble.from_frame(read_table(spark, tables, "tariff_trees")), out
+            feed, open_trees(read_table(spark, tables, "tariff_trees")), out
+        ),
+        streams_sql.QUOTE_TREE_PRICES,
+    ),
+    "tree_prices_in_ranges": (
+        "quotes",
+        lambda spark, tables, feed, out: quotes.pricing_job(
+            feed, open_trees(read_table(spark, tables, "tariff_trees"), range_nodes=8), out
         ),
         streams_sql.QUOTE_TREE_PRICES,
     ),
@@ -123,10 +130,22 @@ def test_a_horizon_longer_than_any_delay_loses_nothing(spark, awkward_dir, tmp_p
 
 def test_a_keyed_table_writes_changes_and_compacts_them(spark, tmp_path):
     schema = T.StructType.fromDDL("value string, key int")
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"], schema, max_changes=2), {}
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"], schema, max_changes=2, buckets=1), {}
     assert table.read().collect() == []
     for version, keys in enumerate([[1, 2, 3], [2], [2, 4], [1], []]):
         expected |= dict.fromkeys(keys, f"v{version}")
         table.upsert(small_table(spark, [(f"v{version}", key) for key in keys], schema), version)
         assert sorted(table.read().select("key", "value").collect()) == sorted(expected.items())
-    assert [spark.read.parquet(str(folder)).count() for folder in sorted(tmp_path.iterdir())] == [3, 1, 2, 4, 0]
+    folders = sorted(tmp_path.glob("*/*/"))
+    written = [(folder.name, spark.read.schema(schema).parquet(str(folder)).count()) for folder in folders]
+    assert written == [("changes", 3), ("changes", 1), ("changes", 2), ("changes", 1), ("merged", 4), ("changes", 0)]
+
+
+def test_a_batch_of_one_key_reads_and_merges_one_bucket(spark, tmp_path):
+    rows = spark.range(400).selectExpr("id AS key", "0 AS value")
+    table, one = KeyedTable(spark, str(tmp_path), ["key"], rows.schema, max_changes=0, buckets=8), rows.where("key = 5")
+    table.upsert(rows, 0)
+    assert len({Path(file).parent for file in table.read(one).inputFiles()}) == 1
+    table.upsert(one.selectExpr("key", "1 AS value"), 1)
+    assert len(list(tmp_path.glob("*/merged/key_bucket=*"))) == 1
+    assert table.read().selectExpr("count(*)", "sum(value)").first() == (400, 1)
