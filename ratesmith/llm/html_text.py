@@ -42,7 +42,8 @@ _FURNITURE_WORDS = frozenset(
     navbar navigation newsletter notice pager pagination popup promo recommended related replies reply share sharing
     sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-_CONTENT_WORDS = frozenset("article body content entry main post story text".split())
+_STORY_WORDS = frozenset("article entry main post story".split())
+_CONTENT_WORDS = _STORY_WORDS | frozenset("body content text".split())
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -53,11 +54,12 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
-_LAYOUT_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+_LAYOUT_CLASS = re.compile(r"(?<![^\s_-])(?:has|with|and|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 _CONTENT_POINTS = 25
+_HEADLINED_FACTOR = 3
 _SHARES_OF_ANCESTORS = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 
 
@@ -71,6 +73,7 @@ class _Element:
         self.is_link = (tag == "a" and "href" in values) or bool(parent and parent.is_link)
         self.block = self if tag in _BLOCKS else parent.block
         self.article = self if tag == "article" else parent and parent.article
+        self.is_in_story = bool({tag, *self.words} & _STORY_WORDS or parent and parent.is_in_story)
         self.has_blocks = self.wraps_content = self.is_dropped = self.is_kept = False
         self.length = self.link_length = self.points = 0
 
@@ -81,12 +84,13 @@ class _Element:
     @property
     def score(self) -> float:
         is_marked = self.tag in ("article", "main") or bool(self.words & _CONTENT_WORDS)
-        return (self.points + _CONTENT_POINTS * is_marked) * (1 - self.link_density) if self.points else 0.0
+        trust = _HEADLINED_FACTOR if self.tag == "article" and self.wraps_content else 1
+        return trust * (self.points + _CONTENT_POINTS * is_marked) * (1 - self.link_density) if self.points else 0.0
 
     def is_furniture(self) -> bool:
         if self.wraps_content:
             return False
-        if (self.tag == "header" or "header" in self.words) and not (self.article or self.words & _CONTENT_WORDS):
+        if (self.tag == "header" or "header" in self.words) and not self.parent.is_in_story:
             return True
         return self.is_hidden or self.tag in _FURNITURE or self.tag in _CONTROLS or bool(self.words & _FURNITURE_WORDS)
 
@@ -166,11 +170,11 @@ def _is_only_a_part(element: _Element) -> bool:
 def _belongs_with(sibling: _Element, best: _Element) -> bool:
     if sibling.link_density > 1 / 3:
         return False
-    if best.tag != "article":
-        is_twin = sibling.style_class and (sibling.tag, sibling.style_class) == (best.tag, best.style_class)
-        if is_twin or sibling.tag in _PROSE or sibling.tag == best.tag == "section":
-            return True
-    return sibling.points >= max(10, best.points / 5)
+    is_strong = sibling.points >= max(10, best.points / 5)
+    if best.tag in ("article", "main"):
+        return is_strong and sibling.tag == best.tag
+    is_twin = sibling.style_class and (sibling.tag, sibling.style_class) == (best.tag, best.style_class)
+    return is_strong or is_twin or sibling.tag in _PROSE or sibling.tag == best.tag == "section"
 
 
 def main_text(page: str) -> str:
@@ -210,4 +214,5 @@ def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     def extract(sources: pa.Array) -> pa.Array:
         return pa.concat_arrays([pa.array(map(main_text, chunk), pa.string()) for chunk in text_chunks(sources)])
 
-    return with_derived(pages, extract(html_column), lambda text: {"text": text, "n_chars": F.length(text).cast("long")})
+    extracted = extract(html_column)
+    return with_derived(pages, extracted, lambda text: {"text": text, "n_chars": F.length(text).cast("long")})

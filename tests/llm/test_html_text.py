@@ -25,6 +25,8 @@ LINKS = "".join(f"<li><a href='/{n}'>Section {n}, news, sport, and weather</a>"
         f"<div><ul>{LINKS}</ul></div><div>{STORY}</div><div>Copyright, all of it</div>",
         f"<div class='page has-sidebar'><div class=post>{STORY}</div><div id=readerComments>{STORY * 9}</div></div>",
         f"<form><main><p>{FIRST}<div class='ad'>Buy, buy, buy</div><p>{SECOND}<button>Share</button></main></form>",
+        f"<div class=text-with-sidebar><article><h1></h1>{STORY}</article><div>{STORY * 5}</div></div>",
+        f"<div class=post><header><h1>{FIRST}</h1></header><div class=body><p>{SECOND}</div></div>",
         f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}</table>",
         f"<div class=part><p>{FIRST}</div><div><ul>{LINKS}</ul></div><div class=part><p>{SECOND}</div>",
         f"<article><section><p>{FIRST}</section><ul>{LINKS}</ul><section><p>{SECOND}</section></article>",
@@ -36,7 +38,7 @@ def test_the_story_is_found_in_many_layouts(page):
 
 
 def test_references_white_space_and_blocks():
-    page = "<article><h1>A &amp; B</h1><p title='>'>un<b>bro</b>ken\n a &lt; b<br>c < d&#33;<p>.<ul><li>x<li>y</article>"
+    page = "<article><h1>A &amp; B</h1><p title='>'>un<b>bro</b>ken\n a &lt; b<br>c < d&#33;<p>.<ul><li>x<li>y"
     assert main_text(page) == "A & B\n\nunbroken a < b c < d!\n\n.\n\nx\n\ny"
 
 
