@@ -118,8 +118,8 @@ class _ItemIndex:
             wanted = _weighted_shingles(self._words, *self._words.bounds[item : item + 2], width)
             similarity = _similarity(wanted, _weighted_shingles(words, start, end, width))
             if similarity >= self._rule.similarity and (item not in best[text] or similarity > best[text][item][1]):
-                origin = words.text_starts[text]
-                best[text][item] = self._ids[item], similarity, words.starts[start] - origin, words.ends[end - 1] - origin
+                span = words.starts[start] - words.text_starts[text], words.ends[end - 1] - words.text_starts[text]
+                best[text][item] = self._ids[item], similarity, *span
         return [list(found.values()) for found in best]
 
 

@@ -6,7 +6,7 @@ and Koudas, "LES3: learning-based exact set similarity search", 2021). The group
 """
 
 import hashlib
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from fractions import Fraction
 from functools import partial
 
@@ -83,8 +83,8 @@ def _open_pairs(threshold: Fraction, batches: Batches) -> Batches:
             yield pa.record_batch(TokenGroup.from_arrow(left).links_with(TokenGroup.from_arrow(right), threshold))
 
 
-def _link_schema(column_type: str, names: Iterable[str] = _LINK_COLUMNS) -> str:
-    return ", ".join(f"{name} {column_type}" for name in names)
+def _link_schema(column_type: str) -> str:
+    return ", ".join(f"{name} {column_type}" for name in _LINK_COLUMNS)
 
 
 def _matchable(texts: DataFrame, sets: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -189,7 +189,8 @@ def jaccard_components(
 
         placed = _assign_groups(scratch.store(_matchable(texts, sets, shingle_words, threshold)), group_size, scratch)
         grouped = texts.drop("bytes").join(placed, ["id", "digest"]).groupBy("anchor", "part")
-        groups = scratch.store(grouped.applyInArrow(build, f"group long, {GROUP_COLUMNS}, {_link_schema('array<long>')}"))
+        schema = f"group long, {GROUP_COLUMNS}, {_link_schema('array<long>')}"
+        groups = scratch.store(grouped.applyInArrow(build, schema))
 
         within = groups.select(F.inline(F.arrays_zip(*_LINK_COLUMNS)))
         links = scratch.store(within.unionByName(_links_across(groups, threshold, scratch)))

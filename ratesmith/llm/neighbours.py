@@ -23,13 +23,16 @@ from ratesmith.sources.storage import materialize
 Batches = Iterator[pa.RecordBatch]
 
 _QUERIES_PER_BLOCK = 1024
+_SHARD = ["dimension", "shard"]
+# Shards are hashed to tasks, so spare tasks keep two of them from meeting in one.
+_TASKS_PER_SHARD = 4
 _PARTS = {"ids": np.int64, "bounds": np.int64, "vectors": np.float64, "cuts": np.float64, "leaves": np.int32}
 _ONE_SHARD_PER_PAGE = {"parquet.page.size.row.check.min": "1", "parquet.enable.dictionary": "false"}
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The shape of an index: ``trees`` for each shard of about ``shard_size`` rows, with at most ``leaf_size`` a leaf."""
+    """Each shard of about ``shard_size`` rows gets ``trees``, whose leaves hold at most ``leaf_size`` vectors."""
 
     trees: int = 48
     leaf_size: int = 64
@@ -179,10 +182,9 @@ class ForestIndex:
         packed = materialize(packed.agg(F.collect_list(F.struct("id", "vector")).alias("queries")))
         visitors = packed.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(self.shards - 1))))
 
-        tasks = 4 * self.shards
-        meetings = self.forests.repartition(tasks, "dimension", "shard").join(
-            visitors.repartition(tasks, "dimension", "shard").hint("merge"), ["dimension", "shard"]
-        )
+        tasks = _TASKS_PER_SHARD * self.shards
+        forests, visitors = (side.repartition(tasks, *_SHARD) for side in (self.forests, visitors))
+        meetings = forests.join(visitors.hint("merge"), _SHARD)
         search = partial(_search_blocks, self.settings, k, visits, skip_own)
         found = meetings.mapInArrow(search, "query_id long, vec_id long, score double")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -207,7 +209,7 @@ def build_forest_index(
 
     dealt = _usable(vectors, key, vector).withColumn("shard", F.pmod(F.xxhash64("id"), shards).cast("int"))
     schema = "dimension int, shard int, " + ", ".join(f"{name} binary" for name in _PARTS)
-    forests = dealt.repartition(4 * shards, "dimension", "shard").groupBy("dimension", "shard").applyInArrow(grow, schema)
+    forests = dealt.repartition(_TASKS_PER_SHARD * shards, *_SHARD).groupBy(*_SHARD).applyInArrow(grow, schema)
     return ForestIndex(materialize(forests, _ONE_SHARD_PER_PAGE), shards, settings)
 
 

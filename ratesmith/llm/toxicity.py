@@ -83,7 +83,8 @@ class ToxicityModel:
         firsts = np.flatnonzero((runs > 0) & (np.diff(runs, prepend=0) != 0))
         lasts = np.flatnonzero((runs > 0) & (np.diff(runs, append=0) != 0))
         origins = words.text_starts[owners[firsts]]
-        spans = pa.StructArray.from_arrays([words.starts[firsts] - origins, words.ends[lasts] - origins], ["start", "end"])
+        offsets = words.starts[firsts] - origins, words.ends[lasts] - origins
+        spans = pa.StructArray.from_arrays(offsets, ["start", "end"])
         bounds = np.searchsorted(firsts, words.bounds).astype(np.int32)
         found = [np.round(np.abs(scores), 9), pa.ListArray.from_arrays(bounds, spans)]
         return pa.StructArray.from_arrays(found, ["score", "toxic_spans"])
@@ -133,13 +134,14 @@ def _find_cues(batches: Sequence[_Batch], places: Sequence[np.ndarray], size: in
     hashes = np.concatenate([batch.tokens.features[batch.tokens.codes, 0] for batch in batches])
     is_first = np.zeros(len(hashes), bool)
     is_first[np.unique(mix(mix(np.roll(hashes, 1)) + hashes) + np.roll(hashes, -1), return_index=True)[1]] = True
+    firsts = np.split(is_first, np.cumsum([len(batch.marks) for batch in batches]))
     toxic, clean, texts = np.zeros((3, size))
-    for (tokens, is_toxic, _), own in zip(batches, places):
-        counted, is_first, in_toxic = is_first[: len(tokens.codes)], is_first[len(tokens.codes) :], is_toxic[tokens.owners]
-        found = own[tokens.codes[counted & in_toxic]]
-        toxic += np.bincount(found.ravel(), minlength=size)
-        clean += np.bincount(own[tokens.codes[counted & ~in_toxic]].ravel(), minlength=size)
-        texts += np.bincount(distinct((found + size * tokens.owners[counted & in_toxic, None]).ravel()) % size, None, size)
+    for ((owners, codes, _), is_toxic, _), own, is_counted in zip(batches, places, firsts):
+        in_toxic, in_clean = is_counted & is_toxic[owners], is_counted & ~is_toxic[owners]
+        toxic += np.bincount(own[codes[in_toxic]].ravel(), minlength=size)
+        clean += np.bincount(own[codes[in_clean]].ravel(), minlength=size)
+        once_per_text = distinct((own[codes[in_toxic]] + size * owners[in_toxic, None]).ravel())
+        texts += np.bincount(once_per_text % size, minlength=size)
     if not (toxic.any() and clean.any()):
         return np.zeros(size, bool)
     share, total = toxic.sum() / (toxic.sum() + clean.sum()), np.maximum(toxic + clean, 1)
@@ -180,7 +182,7 @@ def _fit_chain(batches: Sequence[_Batch]) -> ToxicityModel:
 
 
 def _calibrate(model: ToxicityModel, batches: Sequence[_Batch], prior_odds: float) -> ToxicityModel:
-    """Regress the labels of the texts on their marginals, and shift the odds from the sample's to those of all labels."""
+    """Regress the texts' labels on their marginals, and shift the sample's odds to those of all labels."""
     rows = np.vstack([_evidence(model.marginals(b.tokens), b.tokens.owners, len(b.is_toxic)) for b in batches])
     labels = np.concatenate([batch.is_toxic for batch in batches])
     if labels.all() or not labels.any():

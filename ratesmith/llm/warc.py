@@ -35,7 +35,8 @@ _DESCRIPTION = [
     ("payload_digest", pa.string()),
 ]
 _INDEX = pa.schema([*_DESCRIPTION, ("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64())])
-_RECORDS = pa.schema([*_DESCRIPTION, ("payload_bytes", pa.int64()), ("refers_to", pa.int64()), ("payload", pa.binary())])
+_CONTENT = [("payload_bytes", pa.int64()), ("refers_to", pa.int64()), ("payload", pa.binary())]
+_RECORDS = pa.schema(_DESCRIPTION + _CONTENT)
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
@@ -163,11 +164,10 @@ def write_archives(
 
     stamp = f"{(date or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     write = partial(_write_files, qualified_uri(pages.sparkSession, join_path(folder, "archives")), stamp, file_bytes)
-    is_response = F.isnull("original") | F.equal_null("original", "page_id")
+    record_type = F.when(F.isnull("original") | F.equal_null("original", "page_id"), RESPONSE).otherwise(REVISIT)
     with materialized(repeated) as originals:
-        typed = attach_lookup(rows, originals, "content", "pages").select(
-            "page_id", "url", "payload", "original", F.when(is_response, RESPONSE).otherwise(REVISIT).alias("record_type")
-        )
+        matched = attach_lookup(rows, originals, "content", "pages")
+        typed = matched.select("page_id", "url", "payload", "original", record_type.alias("record_type"))
         return write_table(typed.mapInArrow(write, from_arrow_schema(_INDEX)), folder, "index")
 
 

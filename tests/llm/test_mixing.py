@@ -44,7 +44,8 @@ def test_clamping_one_source_can_push_the_next_over_its_cap(spark):
 
 
 def test_odd_rows_have_their_stated_results(spark):
-    rows = [(1, None, "a b"), (1, None, "a b"), (None, "é", "c"), (3, "Z", None), (4, "Z", ""), (5, "a", "w " * 200_000)]
+    rows = [(1, None, "a b"), (1, None, "a b"), (None, "é", "c"), (3, "Z", None), (4, "Z", "")]
+    rows.append((5, "a", "w " * 200_000))
     frame = with_clashing_columns(documents(spark, rows, SCHEMA))
     weights = cyclic_weights(frame, (1, 2, 3))
     assert dict(weights.collect()) == {"Z": 1, "a": 2, "é": 3, None: 1}

@@ -55,16 +55,18 @@ def test_random_fragments_and_odd_rows(spark):
     for key, text in enumerate(fuzzed):
         assert [tuple(span) for span in by_id[key].pii_spans if span.kind != "term"] == plain_spans(text)
     assert [by_id[key].sanitised_text for key in range(600, 604)] == [*long_texts[:2], "[EMAIL]", "[IP], " * 5_000]
-    assert [by_id[key].sanitised_text for key in (None, -1, -2, -3)] == ["😀 mail [EMAIL][EMAIL]!", "[PHONE] ok", None, ""]
+    assert by_id[None].sanitised_text == "😀 mail [EMAIL][EMAIL]!"
+    assert [by_id[key].sanitised_text for key in (-1, -2, -3)] == ["[PHONE] ok", None, ""]
 
 
 def test_terms_that_give_an_address_away_are_generalised_or_removed(spark):
-    telling = [f"{prose(seed, 3)} the Quillfeather of Hartwick jo@example.org {prose(-seed, 3)}" for seed in range(1, 5)]
+    telling = [f"{prose(n, 3)} the Quillfeather of Hartwick jo@example.org {prose(n + 4, 3)}" for n in range(4)]
     copied = ["the Zanzibar office is sam@example.org"] * 4
     clean = [f"the harbour of {prose(seed, 5)}" for seed in range(10, 200)] + ["Quillfeather wrote no address"]
     rows = sanitise(documents(spark, enumerate(telling + copied + clean))).orderBy("doc_id").collect()
     for row in rows[:4]:
-        assert row.sanitised_text == row.text.replace("Quillfeather of Hartwick jo@example.org", "[REMOVED] of har* [EMAIL]")
+        expected = row.text.replace("Quillfeather of Hartwick jo@example.org", "[REMOVED] of har* [EMAIL]")
+        assert row.sanitised_text == expected
         assert [row.text[span.start : span.end] for span in row.pii_spans[1:]] == ["Quillfeather", "Hartwick"]
     assert {row.sanitised_text for row in rows[4:8]} == {"the Zanzibar office is [EMAIL]"}
     assert all(row.sanitised_text == row.text and not row.pii_spans for row in rows[8:])

@@ -36,7 +36,8 @@ def test_held_out_labels_are_predicted(spark, large_dir):
     assert len(rows) == len(read_rows(large_dir, "documents"))
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
-    said, actual = np.array([(row.predicted, truth[row.doc_id]) for row in rows if row.held_out and row.doc_id in truth]).T
+    judged = [row for row in rows if row.held_out and row.doc_id in truth]
+    said, actual = np.array([(row.predicted, truth[row.doc_id]) for row in judged]).T
     assert said @ actual >= 0.9 * max(said.sum(), actual.sum())
 
 

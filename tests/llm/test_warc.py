@@ -31,7 +31,8 @@ def described(html):
 
 
 def test_the_corpus_comes_back_as_written(spark, medium_dir):
-    expected = [(page["page_id"], *described(page["html"]), "response", None) for page in read_rows(medium_dir, "pages")]
+    pages = read_rows(medium_dir, "pages")
+    expected = [(page["page_id"], *described(page["html"]), "response", None) for page in pages]
     assert_same_rows(queries.warc_round_trip(spark, medium_dir).collect(), expected)
 
 
@@ -63,7 +64,8 @@ def test_a_selection_is_read_alone_and_checked_against_the_index(spark, tmp_path
     frame = spark.range(3000).selectExpr("id AS page_id", "concat('u', id) AS url", "string(id % 2 * id) AS html")
     index = warc.write_archives(frame, str(tmp_path))
     records = warc.read_records(index.where("url IN ('u2', 'u2001')"), str(tmp_path))
-    assert_same_rows(records.select("page_id", "refers_to", "payload").collect(), [(2, 2998, None), (2001, None, b"2001")])
+    found = records.select("page_id", "refers_to", "payload").collect()
+    assert_same_rows(found, [(2, 2998, None), (2001, None, b"2001")])
     with pytest.raises(PythonException, match="does not match the index"):
         warc.read_records(index.withColumn("payload_digest", F.lit("other")), str(tmp_path)).collect()
 
