@@ -1,4 +1,7 @@
-"""From raw documents to a training mix: language, boilerplate, near duplicates, benchmark leaks, source weights."""
+"""From raw documents to a training mix: language, boilerplate, near duplicates, benchmark leaks, source weights.
+
+Run it as ``python corpus_pipeline.py --input FOLDER --output FOLDER``, or give the same to ``spark-submit``.
+"""
 
 from functools import partial
 
@@ -6,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratesmith.functions.columns import quoted
+from ratesmith.llm.cli import main
 from ratesmith.llm.decontamination import flag_contamination
 from ratesmith.llm.jaccard_join import drop_near_duplicates
 from ratesmith.llm.language_id import fit_language_profiles
@@ -14,7 +18,7 @@ from ratesmith.llm.mixing import cyclic_weights, plan_mix, repeat_documents
 from ratesmith.llm.queries import SOURCE_WEIGHT_CYCLE
 from ratesmith.llm.rows import keep_where
 from ratesmith.llm.tables import read_corpus_table
-from ratesmith.sources.storage import ScratchFolder
+from ratesmith.sources.storage import ScratchFolder, own_scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,7 +72,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, stored = read_corpus_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
         previous, stored = stored, ScratchFolder(spark)
-        docs = stored.store(stage(spark, docs, sf_dir))
+        with own_scratch():
+            docs = stored.store(stage(spark, docs, sf_dir))
         if previous:
             previous.discard()
     return docs
+
+
+if __name__ == "__main__":
+    main({"training_mix": run})
