@@ -210,7 +210,7 @@ class Blocks:
         parts = self._tasks
         while parts > _MAX_FAN_IN:
             parts = math.ceil(parts / _MAX_FAN_IN)
-            dealt = sums.repartition(shards * parts, "shard", F.pmod(F.xxhash64("sums"), parts))
+            dealt = sums.withColumn("part", F.spark_partition_id() % parts).repartition(shards * parts, "shard", "part")
             merge = partial(_reduce_task, partial(_shard_rows, shard_size))
             sums = dealt.sortWithinPartitions("shard").mapInArrow(merge, sums_schema)
         complete = sums.repartition(shards, "shard").sortWithinPartitions("shard")

@@ -121,6 +121,31 @@ def test_the_modelling_job_compares_three_models_on_the_same_policies(spark, med
     assert saved.rounds == reports["gbm_trials"].query("is_best").best_round.item()
 
 
+def test_the_ready_made_preparation_and_study_agree_with_dense_figures(spark, small_dir, tmp_path):
+    mart = jobs.prepare_modelling_data(spark, small_dir, str(tmp_path)).orderBy("idpol").toPandas()
+    policies = dense.read_policies(small_dir)
+    figures = mart[["idpol", "claimnb", "exposure", "claimamount", "pure_premium_capped_1mil"]]
+    assert_allclose(figures, policies[["idpol", "claimnb", "exposure", "uncapped", "y"]])
+
+    rows = jobs.full_study_run(spark, small_dir, str(tmp_path)).orderBy("idpol").toPandas()
+    is_test, nodes = rows.set_name == "test", BoostedModel.load(spark, tmp_path / "models" / "gbm").trees.nodes
+    assert rows.set_name.equals(mart.set_name) and is_test.sum() == math.ceil((policies.exposure > 0).sum() / 5)
+    margins = sum(dense.tree_values(tree, policies[is_test]) for tree in dense.by_tree(nodes))
+    assert_allclose(rows.pred_gbm[is_test], np.exp(margins))
+    assert_allclose(np.exp(min(nodes).leaf_value), np.average(policies.y, weights=policies.exposure * ~is_test))
+    assert read_report(spark, tmp_path, "gbm_trials").count() == 25
+
+
+@pytest.mark.parametrize("folder", ["small_dir", pytest.param("large_dir", marks=pytest.mark.long)])
+def test_the_ready_made_comparison_gives_the_ginis_of_its_scores(spark, folder, tmp_path, request):
+    row = jobs.train_and_compare_models(spark, request.getfixturevalue(folder), str(tmp_path)).first()
+    policies = dense.read_policies(request.getfixturevalue(folder)).query("exposure > 0")
+    judged = pq.read_table(tmp_path / "scored_holdout").to_pandas().dropna(subset="pred_glm").sort_values("idpol")
+    ginis = [dense.lorenz(judged.y, judged[base], judged[model])[3] for base, model in modelling.COMPARISONS.values()]
+    assert_same_rows([row], [(len(judged), policies.uncapped.sum() / policies.exposure.sum(), *ginis)])
+    assert len(policies) < 100_000 or row.gini_gbm > row.gini_glm / 2
+
+
 def test_a_tenth_factor_and_other_caps_go_through_the_command_line(spark, small_dir, tmp_path):
     policies = pq.read_table(Path(small_dir) / "policies.parquet").drop_columns("density")
     pq.write_table(policies.append_column("weight", [np.arange(len(policies)) % 9]), tmp_path / "policies.parquet")
@@ -163,7 +188,8 @@ def test_the_review_is_written_again_from_the_saved_models(spark, small_dir, tmp
     for (model, baseline), points in sample.sort_values("position").groupby(["model", "baseline"]):
         _, *shares, gini = dense.lorenz(scored.y, scored[f"pred_{baseline}"], scored[f"pred_{model}"])
         assert points.sample_no.tolist() == list(range(1, (len(scored) + 1) // 10 + 1)) and points.position.is_unique
-        assert_allclose(points[["p_dist", "l_dist"]].T, np.pad(shares, ((0, 0), (1, 0)))[:, points.position], atol=1e-12)
+        from_origin = np.pad(shares, ((0, 0), (1, 0)))
+        assert_allclose(points[["p_dist", "l_dist"]].T, from_origin[:, points.position], atol=1e-12)
         assert_allclose(points[["curve_points", "gini"]], [[len(scored) + 1, gini]] * len(points))
 
     for fit in ("fit_least_squares", "fit_tweedie_glm", "binned_policies"):
@@ -193,6 +219,23 @@ def test_text_files_become_a_mart_and_a_rerun_replaces_it(spark, awkward_dir, tm
     assert read_report(spark, output, "repeated_policies").collect() == [(1, 2)]
 
 
+@pytest.mark.parametrize(
+    "command, shown",
+    [
+        ("export --input DATA", "train"),
+        ("select-cap --train DATA --caps 10k", "10K"),
+        ("select-power --train DATA", "log_likelihood"),
+        ("two-part --train DATA --holdout DATA", "priced"),
+        ("refine --train DATA --holdout DATA --cap 30k", "refined_loss"),
+        ("select-trees --train DATA --holdout DATA --max-rounds 2 --candidates {}", "holdout_loss"),
+    ],
+)
+def test_the_smaller_jobs_run_from_the_command_line(spark, small_dir, tmp_path, capsys, command, shown):
+    arguments = [small_dir if word == "DATA" else word for word in command.split()]
+    cli.main([*arguments, "--output", str(tmp_path), "--text-factors", "--numeric-factors", "drivage"])
+    assert shown in capsys.readouterr().out and data_files(tmp_path)
+
+
 def test_one_way_and_stream_commands(spark, small_dir, tmp_path, capsys):
     cli.main(["one-way", "drivage", "--input", small_dir, "--metric", "Pure Premium", "--cap", "100 k"])
     assert "(17.999, " in capsys.readouterr().out
