@@ -99,7 +99,7 @@ def sum_by_key(keys: np.ndarray, values: np.ndarray, key_limit: int) -> KeyedSum
     """The ascending keys that occur, with their sums. Memory follows the entries, however large ``key_limit`` is."""
     if key_limit > 8 * len(keys):
         occupied, places = np.unique(keys, return_inverse=True)
-        return occupied, np.bincount(places, values).astype(float, copy=False)
+        return occupied.astype(np.int64), np.bincount(places, values).astype(float, copy=False)
     sums = np.bincount(keys, values)
     occupied = (sums != 0).nonzero()[0]
     return occupied, sums[occupied]
