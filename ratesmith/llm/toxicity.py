@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ratesmith.llm.chain import Marginals, forward_backward
 from ratesmith.llm.rows import with_fields
 from ratesmith.llm.words import Words, distinct, encode, letters_and_digits, mix, text_chunks
+from ratesmith.sources.storage import materialized
 
 _PREFIX_LENGTHS = (3, 4, 5, 6, 7)
 _SUFFIX_LENGTH = 3
@@ -196,6 +197,12 @@ def _calibrate(model: ToxicityModel, batches: Sequence[_Batch], prior_odds: floa
     return replace(model, calibration=tuple(coefficients))
 
 
+def _first_drawn(labelled: DataFrame, max_documents: int, max_bytes: int) -> DataFrame:
+    first = labelled.where(F.col("bytes") <= max_bytes).orderBy("draw").limit(max_documents)
+    filled = F.sum("bytes").over(Window.partitionBy("is_toxic").orderBy("draw"))
+    return first.withColumn("filled", filled).where(F.col("filled") <= max_bytes)
+
+
 def fit_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
@@ -223,16 +230,14 @@ def fit_toxicity_model(
     )
     texts = documents.where(F.isnotnull(text)).select(F.col(key).alias("id"), F.col(text).alias("text"))
     sizes = texts.groupBy("id").agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
-    drawn = sizes.join(verdicts, "id").withColumn("draw", F.xxhash64(F.lit(seed), "id"))
-
-    share, in_order = F.when(F.col("is_toxic"), 1 / 3).otherwise(2 / 3), Window.partitionBy("is_toxic").orderBy("draw")
-    ranked = drawn.where(F.col("bytes") <= share * max_bytes).withColumn("rank", F.row_number().over(in_order))
-    first = ranked.where(F.col("rank") <= max_documents).withColumn("filled", F.sum("bytes").over(in_order))
-    chosen = first.where((F.col("rank") <= share * max_documents) & (F.col("filled") <= share * max_bytes))
-    sample = texts.join(F.broadcast(chosen), "id").withColumn("order", F.xxhash64("draw", "text")).toArrow()
+    with materialized(sizes.join(verdicts, "id").withColumn("draw", F.xxhash64(F.lit(seed), "id"))) as labelled:
+        toxic, clean = labelled.agg(F.count_if("is_toxic"), F.count_if(~F.col("is_toxic"))).first()
+        chosen = _first_drawn(labelled.where("is_toxic"), max_documents // 3, max_bytes // 3).union(
+            _first_drawn(labelled.where("NOT is_toxic"), 2 * max_documents // 3, 2 * max_bytes // 3)
+        )
+        sample = texts.join(F.broadcast(chosen), "id").withColumn("order", F.xxhash64("draw", "text")).toArrow()
 
     batches = [batch for batch in _batches(sample.sort_by("order")) if len(batch.marks)]
     if not batches:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0))
-    toxic, clean = verdicts.agg(F.count_if("is_toxic"), F.count_if(~F.col("is_toxic"))).first()
     return _calibrate(_fit_chain(batches), batches, toxic / max(clean, 1))
