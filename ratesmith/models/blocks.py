@@ -32,7 +32,7 @@ BLOCK_ROWS = 30_000
 
 # Keyed sums that cannot exceed this many bytes over all tasks are fetched as they are, which saves a shuffle.
 FETCHED_BYTES_SETTING = "spark.ratesmith.blocks.maxFetchedBytes"
-_MAX_FETCHED_BYTES = 64 << 20
+_MAX_FETCHED_BYTES = 16 << 20
 _KEYS_PER_SHARD = 1 << 20
 
 _DTYPES = {"tinyint": "int8", "smallint": "int16", "int": "int32", "bigint": "int64", "double": "float64"}
