@@ -43,12 +43,13 @@ def with_findings(
 ) -> DataFrame:
     """Derive ``columns`` from each document's row of ``findings``, as a struct that is null if it has none.
 
-    ``findings`` has at most one row for each value of its column ``document``, which matches ``key``.
+    ``findings`` has at most one row for each value of its column ``document``, which matches ``key``. It grows
+    with the corpus but is much the narrower side, so it is hashed by partition and no text is sorted.
     """
     key_name, name = unused_name(documents, "document"), unused_name(documents, "findings")
     # As a column of its own, the key lets Spark leave the text out of the shuffle when no result needs it.
     packed = findings.select(F.col("document").alias(key_name), F.struct("*").alias(name))
-    joined = documents.withColumn(key_name, key).join(packed, key_name, "left")
+    joined = documents.withColumn(key_name, key).join(packed.hint("shuffle_hash"), key_name, "left")
     return joined.withColumns(columns(F.col(name))).drop(key_name, name)
 
 
