@@ -10,7 +10,7 @@ from dataclasses import asdict, dataclass
 from itertools import combinations, pairwise
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratesmith.functions.columns import factor_levels, level_code, level_of
@@ -23,7 +23,7 @@ from ratesmith.operators.draws import assign_folds
 from ratesmith.operators.features import number_or_zero, numeric_value
 from ratesmith.operators.quantiles import learn_bins
 from ratesmith.schema import EXPOSURE, POLICY_KEY, RATING_FACTORS, TARGET, Factors
-from ratesmith.sources.storage import join_path, materialized, read_json, write_json
+from ratesmith.sources.storage import ScratchFolder, join_path, read_json, write_json
 from ratesmith.sources.tables import small_table
 
 THIN_LEVELS = "(thin levels)"
@@ -52,8 +52,8 @@ class Refinement:
         varying = [name for name, own in knots.items() if len(own) > 1]
         return cls(knots, thin, list(map(list, combinations(varying, 2))))
 
-    def terms(self, frame: DataFrame) -> tuple[dict[str, Column], dict[str, Column]]:
-        """The text and the numeric factors of the regression. Curves stay level beyond their outer knots."""
+    def with_terms(self, frame: DataFrame) -> tuple[DataFrame, Factors]:
+        """Add the factors of the regression, and name them. Curves stay level beyond their outer knots."""
         groups, ramps, places = {}, {}, {}
         for name, thin in self.thin_levels.items():
             merged = F.when(F.isnotnull(level_code(name, thin)), THIN_LEVELS)
@@ -64,9 +64,9 @@ class Refinement:
                 ramp = F.when(value <= low, 0.0).when(value >= high, 1.0).otherwise((value - low) / (high - low))
                 own[f"{name}_ramp_{number}"] = ramp
             ramps |= own
-            places[name] = 2 * sum(own.values()) / max(len(own), 1) - 1
+            places[name] = 2 * sum(map(F.col, own)) / max(len(own), 1) - 1
         products = {f"{first}_by_{second}": places[first] * places[second] for first, second in self.interactions}
-        return groups, ramps | products
+        return frame.withColumns(groups | ramps).withColumns(products), Factors(groups, ramps | products)
 
 
 @dataclass(frozen=True)
@@ -79,8 +79,8 @@ class RefinedModel:
 
     def transform(self, frame: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the prediction, which is null for a null factor or an unseen level. Also accepts a stream."""
-        groups, numbers = self.refinement.terms(frame)
-        return self.regression.transform(frame.withColumns(groups | numbers), name).drop(*groups, *numbers)
+        expanded, terms = self.refinement.with_terms(frame)
+        return self.regression.transform(expanded, name).drop(*terms.names)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         write_json(spark, join_path(folder, _FILE_NAME), asdict(self))
@@ -113,13 +113,14 @@ def fit_refined_glm(
 ) -> RefinedFit:
     """Choose the penalty with the lowest exposure-weighted loss out of fold, and refit on all complete rows."""
     columns = dict.fromkeys([POLICY_KEY, EXPOSURE, target, *factors.names])
-    with materialized(complete_rows(frame, factors, target).select(*columns)) as rows:
+    with ScratchFolder(frame.sparkSession) as scratch:
+        rows = scratch.store(complete_rows(frame, factors, target).select(*columns))
         refinement = Refinement.learn(rows, factors, pieces, thin_share)
-        groups, numbers = refinement.terms(rows)
-        labels = {TARGET: F.col(target).cast("double"), "exposure": number_or_zero(rows, EXPOSURE)}
-        terms = rows.select(POLICY_KEY, *(value.alias(name) for name, value in (groups | numbers | labels).items()))
-        design = Design.for_fit(terms, Factors(tuple(groups), tuple(numbers)))
-        encoded = assign_folds(terms, folds, seed).select(*design.encoded(terms), *labels, "fold")
+        expanded, terms = refinement.with_terms(rows)
+        labels = F.col(target).cast("double").alias(TARGET), number_or_zero(rows, EXPOSURE).alias("exposure")
+        stored = scratch.store(expanded.select(POLICY_KEY, *terms.names, *labels))
+        design = Design.for_fit(stored, terms)
+        encoded = assign_folds(stored, folds, seed).select(*design.encoded(stored), TARGET, "exposure", "fold")
         with Blocks(encoded, spread=True) as blocks:
             fits = solve(blocks, design, [Problem(TARGET, power, fold, p) for p in penalties for fold in range(folds)])
             by_penalty = [fits[first : first + folds] for first in range(0, len(fits), folds)]

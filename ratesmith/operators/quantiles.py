@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratesmith.functions.columns import bin_index, constant_array, quoted
+from ratesmith.functions.columns import as_double, bin_index, constant_array
 from ratesmith.operators.ordering import Ordering
 from ratesmith.schema import require_columns
 from ratesmith.sources.storage import materialized
@@ -23,8 +23,6 @@ from ratesmith.sources.tables import small_table
 
 MAX_BINS = 12
 
-_EVERY_ROW = -1
-
 
 class Run(NamedTuple):
     """A run of equal values in sorted order, which ends just before the zero-based position ``end``."""
@@ -90,18 +88,15 @@ class OrderStatistics:
 def stored_value_counts(frame: DataFrame, columns: Sequence[str]) -> Iterator[DataFrame]:
     """``(column_no, value, rows)`` for every distinct non-null value of the numeric ``columns``, inside a block.
 
-    Most losses are 0, so zeros are never exploded: they are what a column's other values leave of the row count.
+    Most losses are 0, so zeros are dropped before anything is grouped: they are what a column's other values leave
+    of the row count.
     """
     require_columns(frame, *columns)
-    values = {number: f"nanvl(cast({quoted(name)} AS double), NULL)" for number, name in enumerate(columns)}
-    entries = (
-        f"if({value} <=> 0D, array(), array(struct({number} AS column_no, {value} AS value)))"
-        for number, value in (values | {_EVERY_ROW: "double(NULL)"}).items()
-    )
-    exploded = frame.selectExpr(f"inline(concat({', '.join(entries)}))")
+    every_row, values = len(columns), F.array(*map(as_double, columns), F.lit(None).cast("double"))
+    exploded = frame.select(F.posexplode(values).alias("column_no", "value")).where("NOT value <=> 0D")
     with materialized(exploded.groupBy("column_no", "value").agg(F.count("*").alias("rows"))) as counts:
         counted = dict(counts.groupBy("column_no").sum("rows").collect())
-        zeros = ((number, 0.0, counted.get(_EVERY_ROW, 0) - counted.get(number, 0)) for number in values)
+        zeros = ((number, 0.0, counted.get(every_row, 0) - counted.get(number, 0)) for number in range(every_row))
         of_zeros = small_table(frame.sparkSession, (zero for zero in zeros if zero[2]), counts.schema)
         yield counts.where(F.isnotnull("value")).union(of_zeros.coalesce(1))
 
