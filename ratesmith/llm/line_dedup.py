@@ -15,9 +15,9 @@ _STANDARD_ERRORS = 6
 
 def _line_occurrences(documents: DataFrame, document: Column, text: str, site: str) -> DataFrame:
     """Where each non-blank line stands, with the line and the site as hashes."""
-    lines = documents.select(
-        document, F.xxhash64(site).alias("site"), F.posexplode(F.split(text, "\n")).alias("place", "content")
-    )
+    # Keys come first: beside the generator, the whole text would be hashed again for each of its lines.
+    keyed = documents.select(document, F.xxhash64(site).alias("site"), F.col(text).alias("text"))
+    lines = keyed.select("document", "site", F.posexplode(F.split("text", "\n")).alias("place", "content"))
     content = F.btrim("content", F.lit(_PADDING))
     return lines.where(content != "").select("document", "site", "place", F.xxhash64(content).alias("line"))
 
