@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratesmith.llm.components import component_roots
@@ -63,7 +63,8 @@ def _build_group(width: int, threshold: Fraction, members: pa.Table) -> pa.Table
     ids, rows = np.unique(members["id"].to_numpy(), return_index=True)
     sets = list(_shingle_sets(members["text"].take(rows).combine_chunks(), width))
     group = TokenGroup.of_sets(ids, members["copies"].to_numpy()[rows], sets)
-    row = {"group": ids[0], **group.to_row(), **group.links_within(threshold)}
+    place = {"group": ids[0], "anchor": members["anchor"][0].as_py(), "part": members["part"][0].as_py() or 0}
+    row = {**place, **group.to_row(), **group.links_within(threshold)}
     return pa.Table.from_batches([_one_row(row)])
 
 
@@ -115,38 +116,109 @@ def _assign_groups(sets: DataFrame, group_size: int, scratch: ScratchFolder) ->
     return placed.select("id", "digest", "copies", "anchor", F.pmod(F.xxhash64("id"), "parts").alias("part"))
 
 
-def _links_across(groups: DataFrame, threshold: Fraction, scratch: ScratchFolder) -> DataFrame:
-    """Look each group's rarest tokens up in the matrix, and open the pairs of groups that this brings together."""
+def _with_probes(groups: DataFrame, threshold: Fraction, scratch: ScratchFolder) -> DataFrame:
+    """Each group cut down to what the matrix shows it to share, with its rarest tokens as ``probes``."""
     matrix = groups.select("group", F.explode("tokens").alias("token"))
     spread = scratch.store(matrix.groupBy("token").count().where(F.col("count") > 1))
     entries = attach_lookup(matrix, spread, "token", "count").where(F.isnotnull("count"))
     shared = entries.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("token", "count"))).alias("shared"))
     columns = groups.drop(*_LINK_COLUMNS).join(shared, "group")
     schema = f"group long, {GROUP_COLUMNS}, probes array<long>"
-    opened = scratch.store(columns.mapInArrow(partial(_probe_groups, threshold), schema))
-
-    def probes(side: str) -> DataFrame:
-        return opened.select(
-            F.col("group").alias(f"{side}_group"),
-            (F.array_min("sizes") * threshold.numerator).alias(f"{side}_needs"),
-            (F.array_max("sizes") * threshold.denominator).alias(f"{side}_offers"),
-            F.explode("probes").alias("token"),
-        )
+    return scratch.store(columns.mapInArrow(partial(_probe_groups, threshold), schema))
+
+
+def _probes(opened: DataFrame, side: str, *kept: str) -> DataFrame:
+    return opened.select(
+        *(F.col(name).alias(f"{side}_{name}") for name in ("group", *kept)),
+        F.array_min("sizes").alias(f"{side}_smallest"),
+        F.array_max("sizes").alias(f"{side}_largest"),
+        F.explode("probes").alias("token"),
+    )
+
+
+def _different_pairs(meetings: DataFrame) -> DataFrame:
+    ends = "left_group", "right_group"
+    return meetings.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct()
+
+
+def _of_fitting_sizes(meetings: DataFrame, threshold: Fraction) -> DataFrame:
+    def reaches(largest: str, smallest: str) -> Column:
+        return F.col(largest) * threshold.denominator >= F.col(smallest) * threshold.numerator
+
+    fits = reaches("left_largest", "right_smallest") & reaches("right_largest", "left_smallest")
+    return _different_pairs(meetings.where(fits))
+
+
+def _qualifying_pairs(opened: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of groups that share a probe. No other pair can hold a link."""
+    meetings = _probes(opened, "left").join(_probes(opened, "right"), "token")
+    return _of_fitting_sizes(meetings.where("left_group < right_group"), threshold)
+
 
+def _unsettled_pairs(opened: DataFrame, roots: DataFrame, threshold: Fraction, scratch: ScratchFolder) -> DataFrame:
+    """The qualifying pairs, without ever listing those whose members all have the same one of the ``roots``."""
+    members = opened.select("group", F.explode("ids").alias("node")).join(roots, "node", "left")
+    lowest, highest = (extreme(F.coalesce("root", "node")) for extreme in (F.min, F.max))
+    is_whole = lowest == highest
+    label = F.struct(is_whole.alias("is_whole"), F.when(is_whole, lowest).otherwise(F.col("group")).alias("id"))
+    labels = members.groupBy("group").agg(label.alias("label"))
+    labelled = scratch.store(opened.select("group", "sizes", "probes").join(labels, "group"))
+
+    left, right = (_probes(labelled, side, "label") for side in ("left", "right"))
+    holders = left.select("token", "left_label").distinct()
+    rivals = holders.join(holders.toDF("token", "right_label"), "token").where("left_label < right_label")
+    meetings = rivals.join(left, ["token", "left_label"]).join(right, ["token", "right_label"])
+    return _of_fitting_sizes(meetings, threshold)
+
+
+def _links_between(opened: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
     def contents(side: str) -> DataFrame:
         return opened.drop("probes").select(F.col("group").alias(f"{side}_group"), F.struct("*").alias(side))
 
-    qualifies = "left_group < right_group AND left_needs <= right_offers AND right_needs <= left_offers"
-    pairs = probes("left").join(probes("right"), "token").where(qualifies).select("left_group", "right_group")
-    filled = pairs.distinct().join(contents("left"), "left_group").join(contents("right"), "right_group")
+    filled = pairs.join(contents("left"), "left_group").join(contents("right"), "right_group")
     return filled.select("left", "right").mapInArrow(partial(_open_pairs, threshold), _link_schema("long"))
 
 
+def _links_within(groups: DataFrame) -> DataFrame:
+    return groups.select(F.inline(F.arrays_zip(*_LINK_COLUMNS)))
+
+
+def _roots_and_degrees(groups: DataFrame, threshold: Fraction, scratch: ScratchFolder) -> DataFrame:
+    """``(node, links, root)``, from opening every qualifying pair of groups."""
+    opened = _with_probes(groups, threshold, scratch)
+    across = _links_between(opened, _qualifying_pairs(opened, threshold), threshold)
+    links = scratch.store(_links_within(groups).unionByName(across))
+    degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
+    return degrees.join(component_roots(links, scratch), "node", "left")
+
+
+def _roots(groups: DataFrame, threshold: Fraction, scratch: ScratchFolder) -> DataFrame:
+    """``(node, root)``, from opening only the pairs of groups that may still join two components.
+
+    A large family's parts first meet along a binary tree, while its part 0 meets the other families. That usually
+    makes one component of it. All qualifying pairs that it leaves unsettled are opened afterwards.
+    """
+    opened, places = _with_probes(groups, threshold, scratch), groups.select("group", "anchor", "part")
+    later_parts = places.where(F.col("part") > 0)
+    children = later_parts.select(F.col("group").alias("right_group"), "anchor", F.shiftright("part", 1).alias("part"))
+    tree = _different_pairs(children.join(places.withColumnRenamed("group", "left_group"), ["anchor", "part"]))
+    tried = scratch.store(_qualifying_pairs(opened.join(later_parts, "group", "left_anti"), threshold).union(tree))
+    roots = component_roots(_links_within(groups).unionByName(_links_between(opened, tried, threshold)), scratch)
+    if later_parts.isEmpty():
+        return roots
+    untried = scratch.store(_unsettled_pairs(opened, roots, threshold, scratch).subtract(tried))
+    if untried.isEmpty():
+        return roots
+    further = _links_between(opened, untried, threshold).select("node", "other")
+    return component_roots(further.union(roots.select("node", "root")), scratch)
+
+
 def jaccard_components(
     documents: DataFrame,
     shingle_words: int = 5,
     similarity: float = 0.8,
     *,
+    count_links: bool = True,
     group_size: int = 512,
     key: str = "doc_id",
     text: str = "text",
@@ -159,7 +231,9 @@ def jaccard_components(
     ``component_id`` is the smallest id that links lead to, and ``n_links`` counts direct links, copies among them.
 
     Equal sets are handled once. A family of different but similar sets is dealt into groups of about
-    ``group_size``, which are compared as matrices, so no pairs of documents are ever listed.
+    ``group_size``, which are compared as matrices, so no pairs of documents are ever listed. Counting the links
+    takes a product for each pair of a family's groups. Without ``count_links`` there is no ``n_links``, the
+    components are the same, and groups that already lie in one component are not compared.
 
     A null or wordless text has no shingles and no links; a long one is used whole. Rows without an id are left
     out. Rows that share an id are one document, and the same one of their texts is chosen on every run. Other
@@ -189,22 +263,18 @@ def jaccard_components(
 
         placed = _assign_groups(scratch.store(_matchable(texts, sets, shingle_words, threshold)), group_size, scratch)
         grouped = texts.drop("bytes").join(placed, ["id", "digest"]).groupBy("anchor", "part")
-        schema = f"group long, {GROUP_COLUMNS}, {_link_schema('array<long>')}"
+        schema = f"group long, anchor long, part long, {GROUP_COLUMNS}, {_link_schema('array<long>')}"
         groups = scratch.store(grouped.applyInArrow(build, schema))
 
-        within = groups.select(F.inline(F.arrays_zip(*_LINK_COLUMNS)))
-        links = scratch.store(within.unionByName(_links_across(groups, threshold, scratch)))
-        degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
-        linked = degrees.join(component_roots(links.select("node", "other"), scratch), "node", "left")
-        classes = sets.join(linked, F.col("id") == F.col("node"), "left").select(
-            "fingerprint", "copies", "links", F.coalesce("root", "id").alias("root")
-        )
+        linked = (_roots_and_degrees if count_links else _roots)(groups, threshold, scratch)
+        classes = sets.select("fingerprint", "copies", F.col("id").alias("node")).join(linked, "node", "left")
+        n_links = F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
         return materialize(
             attach_lookup(signed, scratch.store(classes), "fingerprint", "copies").select(
                 F.col("id").alias(key),
                 F.col("size").alias("n_shingles"),
-                F.coalesce("root", "id").alias("component_id"),
-                (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
+                F.coalesce("root", "node", "id").alias("component_id"),
+                *([n_links.alias("n_links")] if count_links else []),
             )
         )
 
@@ -216,7 +286,7 @@ def drop_near_duplicates(
 
     Of rows that share an id, one stays. Rows without an id all stay.
     """
-    components = jaccard_components(documents, shingle_words, similarity, key=key, text=text)
+    components = jaccard_components(documents, shingle_words, similarity, count_links=False, key=key, text=text)
     surplus = components.where(F.col(key) != F.col("component_id")).select(key)
     place = unused_name(documents, "place")
     numbered = F.row_number().over(Window.partitionBy(key).orderBy(F.desc(F.xxhash64(text))))
