@@ -22,15 +22,21 @@ def _line_occurrences(documents: DataFrame, document: Column, text: str, site: s
     return lines.where(content != "").select("document", "site", "place", F.xxhash64(content).alias("line"))
 
 
-def _boilerplate(occurrences: DataFrame, min_sites: int, sketch_bits: int, scratch: ScratchFolder) -> DataFrame:
+def _one_site_per_text(occurrences: DataFrame) -> DataFrame:
+    """Equal texts speak for just one of their sites, drawn by a hash so that no site is favoured."""
+    drawn = F.min_by("site", F.xxhash64("site", "document.digest")).alias("site")
+    return occurrences.groupBy("line", "document.digest").agg(drawn, F.count("*").alias("rows")).drop("digest")
+
+
+def _boilerplate(sightings: DataFrame, min_sites: int, sketch_bits: int, scratch: ScratchFolder) -> DataFrame:
     """The lines on at least ``min_sites`` sites. A sketch settles the clear cases, and an exact count the rest."""
     margin = 0.5 + min_sites * _STANDARD_ERRORS * 1.04 / math.sqrt(1 << sketch_bits)
-    sketched = occurrences.groupBy("line").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)).alias("sites"), F.count("*").alias("occurrences")
+    sketched = sightings.groupBy("line").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)).alias("sites"), F.sum("rows").alias("occurrences")
     )
     spread = scratch.store(sketched.where(F.col("sites") >= min_sites - margin))
     is_clear = F.col("sites") > min_sites + margin
-    doubtful = attach_lookup(occurrences.select("line", "site"), spread.where(~is_clear), "line", "occurrences")
+    doubtful = attach_lookup(sightings.select("line", "site"), spread.where(~is_clear), "line", "occurrences")
     counted = doubtful.where(F.isnotnull("sites")).groupBy("line", "occurrences")
     exact = counted.agg(F.count_distinct("site").alias("sites"))
     return scratch.store(spread.where(is_clear).unionByName(exact.where(F.col("sites") >= min_sites)))
@@ -50,6 +56,7 @@ def remove_cross_site_lines(
     documents: DataFrame,
     min_sites: int = 5,
     *,
+    copies_count_once: bool = False,
     sketch_bits: int = 12,
     key: str = "doc_id",
     text: str = "text",
@@ -61,6 +68,9 @@ def remove_cross_site_lines(
     estimate lies within six standard errors of the threshold are counted again exactly. A line that one site
     repeats, however often, stays. Lines end at line feeds and are compared without the white space around them.
 
+    With ``copies_count_once``, equal texts count for one of their sites only. An article that many sites carry
+    whole then keeps its own lines, and removing duplicates afterwards leaves one copy of it.
+
     Blank lines stay, and so do null and empty texts. A text of nothing but boilerplate becomes empty, whatever
     its length. All null sites count as one. Repeated rows and rows without an id are cleaned like any other.
     An empty table gives an empty one.
@@ -70,7 +80,11 @@ def remove_cross_site_lines(
     document = document_key(key, text)
     with ScratchFolder(documents.sparkSession) as scratch:
         occurrences = scratch.store(_line_occurrences(documents, document, text, site))
-        boilerplate = _boilerplate(occurrences, min_sites, sketch_bits, scratch)
+        if copies_count_once:
+            sightings = scratch.store(_one_site_per_text(occurrences))
+        else:
+            sightings = occurrences.withColumn("rows", F.lit(1))
+        boilerplate = _boilerplate(sightings, min_sites, sketch_bits, scratch)
         found = attach_lookup(occurrences, boilerplate, "line", "occurrences").where(F.isnotnull("sites"))
         removals = materialize(found.groupBy("document").agg(F.sort_array(F.collect_set("place")).alias("places")))
 

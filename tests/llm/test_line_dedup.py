@@ -19,6 +19,16 @@ def test_a_coarse_sketch_still_decides_exactly_at_the_threshold(spark):
     assert first.text.split("\n") == [f"on {n} sites" for n in spreads if n < 300]
 
 
+def test_an_article_on_many_sites_keeps_its_own_lines_when_copies_count_once(spark):
+    copies = [(site, str(site), "menu\nthe article") for site in range(20)]
+    others = [(100 + site, str(site), f"menu\nstory {site}") for site in range(5)]
+    frame = documents(spark, [*copies, *others, (None, None, None)], SCHEMA)
+    stories = [*((100 + site, f"story {site}") for site in range(5)), (None, None)]
+    for copies_count_once, article in [(True, "the article"), (False, "")]:
+        found = remove_cross_site_lines(frame, copies_count_once=copies_count_once).select("doc_id", "text").collect()
+        assert_same_rows(found, [(site, article) for site in range(20)] + stories)
+
+
 def test_odd_rows_have_their_stated_results(spark):
     cases = [
         (1, "a", "menu\nown\n\n menu\r\nlast\n", "own\n\nlast\n", 2),
