@@ -8,6 +8,7 @@ wholly inside a quoted item, and a verbatim quotation is never missed.
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratesmith.llm.rows import unused_name, with_derived
+from ratesmith.llm.rows import document_key, with_derived, with_findings
 from ratesmith.llm.simhash import HammingIndex, WindowHasher
 from ratesmith.llm.words import Words, letters_and_digits, ranges, text_chunks
 from ratesmith.operators.ordering import Ordering
@@ -151,6 +152,7 @@ def flag_contamination(
     rule: LeakRule = LeakRule(),
     *,
     part_bytes: int = 1 << 20,
+    key: str = "doc_id",
     text: str = "text",
     item_key: str = "item_id",
     item_text: str = "text",
@@ -158,8 +160,9 @@ def flag_contamination(
     """Add ``contaminated`` and ``leaks``, a list of ``(item_id, similarity, start, end)`` in item order.
 
     Words are runs of letters and digits, in any case. A leak gives the stretch most like the item, the first if
-    several tie, in code points with the end excluded. No document is shuffled. The benchmark is broadcast in parts
-    of about ``part_bytes``, and each further part takes one more pass over the documents.
+    several tie, in code points with the end excluded. The benchmark is broadcast in parts of about ``part_bytes``.
+    With one part, no document is shuffled. With more, each part takes one scan of the documents and stores only
+    its leaks, which are joined back once, spread by ``key``.
 
     Texts of any length are searched whole, and each row is judged alone. Null and empty texts are clean, and so is
     everything if the benchmark is empty. Null items are ignored, repeated ones count once, and an item's id may be
@@ -167,14 +170,18 @@ def flag_contamination(
     """
     items = benchmark.select(F.col(item_key).cast("long").alias("id"), F.col(item_text).alias("text"))
     sized = {"order": F.xxhash64("id", "text"), "bytes": F.octet_length("text") + 8}
-    *earlier, last = _parts(items.where(F.isnotnull("text")).distinct().withColumns(sized), part_bytes)
-
-    so_far, stored = unused_name(documents, "leaks"), None
-    flagged = documents.withColumn(so_far, F.array().cast(_LEAK_TYPE))
-    for part in earlier:
-        previous, stored = stored, ScratchFolder(documents.sparkSession)
-        flagged = stored.store(flagged.withColumn(so_far, F.concat(so_far, _leaks_of(part, rule, text))))
-        if previous:
-            previous.discard()
-    found = F.sort_array(F.concat(so_far, _leaks_of(last, rule, text)))
-    return with_derived(flagged, found, lambda leaks: {"contaminated": F.size(leaks) > 0, "leaks": leaks}).drop(so_far)
+    parts = _parts(items.where(F.isnotnull("text")).distinct().withColumns(sized), part_bytes)
+
+    def outcome(leaks: Column) -> dict[str, Column]:
+        leaks = F.coalesce(leaks, F.array().cast(_LEAK_TYPE))
+        return {"contaminated": F.size(leaks) > 0, "leaks": F.sort_array(F.array_distinct(leaks))}
+
+    if len(parts) == 1:
+        return with_derived(documents, _leaks_of(parts[0], rule, text), outcome)
+    document = document_key(key, text)
+    texts = documents.select(document, F.col(text).alias("text"))
+    with ScratchFolder(documents.sparkSession) as scratch:
+        found = (texts.select("document", F.explode(_leaks_of(part, rule, "text")).alias("leak")) for part in parts)
+        by_document = reduce(DataFrame.union, map(scratch.store, found)).groupBy("document")
+        findings = materialize(by_document.agg(F.collect_set("leak").alias("leaks")))
+    return with_findings(documents, document, findings, lambda finding: outcome(finding["leaks"]))

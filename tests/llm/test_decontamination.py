@@ -54,14 +54,24 @@ def test_items_of_every_length_are_found_at_every_offset_and_after_edits(spark):
         assert leak.similarity == 1 and row.text[leak.start : leak.end] == items[row.doc_id].upper()
 
 
-def test_odd_rows_have_their_stated_results(spark):
+@pytest.mark.parametrize("part_bytes", [1 << 20, 100])
+def test_odd_rows_have_their_stated_results(spark, part_bytes):
     item, nameless = prose(1, 30), prose(2, 30)
     items = [(1, item), (1, item), (None, nameless), (3, None), (4, ""), (5, "too short")]
     shuffled = " ".join(reversed(item.split()))
     texts = [*[f"{item} {item}"] * 2, f"{prose(3, 100_000)} {nameless}", shuffled, "too short", None, ""]
     frame, benchmark = (with_clashing_columns(documents(spark, *t)) for t in ([enumerate(texts)], [items, ITEMS]))
-    rows = flag_contamination(frame, benchmark).orderBy("doc_id").collect()
+    rows = flag_contamination(frame, benchmark, part_bytes=part_bytes).orderBy("doc_id").collect()
     assert [[leak.item_id for leak in row.leaks] for row in rows] == [[1], [1], [None], [], [], [], []]
     assert rows[0].leaks[0].start == 0
     assert flag_contamination(frame, benchmark.limit(0)).where("contaminated").count() == 0
-    assert flag_contamination(frame.limit(0), benchmark).collect() == []
+    assert flag_contamination(frame.limit(0), benchmark, part_bytes=part_bytes).collect() == []
+
+
+def test_parts_of_the_benchmark_change_nothing_where_ids_are_null_or_shared(spark):
+    first, second = prose(1, 30), prose(2, 30)
+    rows = [*[(1, f"{second} {first}")] * 2, (1, prose(3, 30)), (None, first), (None, second), (None, None)]
+    frame, benchmark = documents(spark, rows), documents(spark, [(1, first), (1, first.upper()), (2, second)], ITEMS)
+    whole, parted = (flag_contamination(frame, benchmark, part_bytes=size).collect() for size in (1 << 20, 100))
+    assert [[leak.item_id for leak in row.leaks] for row in whole] == [[1, 2], [1, 2], [], [1], [2], []]
+    assert sorted(parted, key=repr) == sorted(whole, key=repr)
