@@ -33,9 +33,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that many sources share, and drop the documents that held nothing else."""
+    """Take out the lines that many sources share, and drop the documents that held nothing else.
+
+    An article that many sources carry whole is no boilerplate: the next stage keeps one copy of it.
+    """
     wrapped = docs.select("doc_id", "source", "text", F.struct("*").dropFields("text").alias("row"))
-    cleaned = remove_cross_site_lines(wrapped)
+    cleaned = remove_cross_site_lines(wrapped, copies_count_once=True)
     kept = cleaned.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S")).select("row.*", "text")
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*map(quoted, docs.columns))
 
@@ -47,7 +50,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote an item of the folder's benchmark."""
-    flag = partial(flag_contamination, benchmark=read_corpus_table(spark, sf_dir, "benchmark"))
+    flag = partial(flag_contamination, benchmark=read_corpus_table(spark, sf_dir, "benchmark"), key="row.doc_id")
     return keep_where(docs, "text", flag, ~F.col("contaminated"))
 
 
