@@ -83,13 +83,18 @@ def _bucket_count(frame: DataFrame, rows: int) -> int:
     return min(math.isqrt(rows), max(1024, 8 * int(settings.get("spark.sql.shuffle.partitions"))), _MAX_BUCKETS)
 
 
-def _sample_cuts(frame: DataFrame, key: Sequence[str]) -> list[tuple]:
-    """Sort keys that part the rows about evenly. They decide the balance of the work, never its result."""
-    rows = frame.count()
+def sample_cuts(
+    frame: DataFrame, key: Sequence[str], expand: Callable[[DataFrame], DataFrame] = lambda rows: rows, fan_out: int = 1
+) -> list[tuple]:
+    """Sort keys that part the rows about evenly. They decide the balance of the work, never its result.
+
+    Where ``expand`` makes about ``fan_out`` ordered rows of each row of ``frame``, only the sample is expanded.
+    """
+    rows = frame.count() * fan_out
     buckets = _bucket_count(frame, rows)
     if buckets <= 1:
         return []
-    sample = frame.sample(min(1.0, buckets * _SAMPLES_PER_BUCKET / rows), seed=0)
+    sample = expand(frame.sample(min(1.0, buckets * _SAMPLES_PER_BUCKET / rows), seed=0))
     in_order = sample.agg(F.sort_array(F.collect_list(F.struct(*key))).alias("keys"))
     cuts = f"transform(sequence(1L, {buckets - 1}L), cut -> get(keys, int(cut * size(keys) div {buckets})))"
     # JSON carries every key type back into an array literal unchanged. It leaves out null values.
@@ -101,14 +106,15 @@ class Ordering:
     """The rows of ``frame`` in ascending ``order``, separately for each group of the non-null columns ``by``.
 
     ``order`` should end in a unique key. ``frame`` is read several times and must give the same rows each
-    time: pass a stored table, or cheap projections of one.
+    time: pass a stored table, or cheap projections of one. ``cuts`` may give the ``sample_cuts`` of ``by`` and
+    ``order``, if the caller has a cheaper way to them.
     """
 
-    def __init__(self, frame: DataFrame, order: Sequence[str], by: Sequence[str] = ()):
+    def __init__(self, frame: DataFrame, order: Sequence[str], by: Sequence[str] = (), cuts: list[tuple] | None = None):
         self._order, self._by = list(order), list(by)
         self._groups = list(by) or [_WHOLE_TABLE]
         key = [*by, *order]
-        cuts = _sample_cuts(frame, key)
+        cuts = sample_cuts(frame, key) if cuts is None else cuts
         self._is_cut = bool(cuts)
         rows = frame if by else frame.withColumn(_WHOLE_TABLE, evaluated_once(F.lit(0)))
         if self._is_cut:
