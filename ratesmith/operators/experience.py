@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratesmith.functions.caps import (
@@ -18,6 +18,7 @@ from ratesmith.functions.caps import (
 from ratesmith.functions.columns import constant_array, factor_levels, ratio_or_zero, sum_or_zero
 from ratesmith.operators.combine import union_named
 from ratesmith.schema import CLAIM_AMOUNT, CLAIM_COUNT, EXPOSURE, POLICY_KEY, RATING_FACTORS, SET_NAME, TEST, TRAIN
+from ratesmith.sources.storage import materialize
 
 
 def portfolio_metrics(mart: DataFrame, cap: CapRequest = None) -> DataFrame:
@@ -68,6 +69,12 @@ def cap_scenario_study(policies: DataFrame, claims: DataFrame, caps: Sequence[in
     )
 
 
+def _with_totals(levels: DataFrame, by: Sequence[str], *amounts: str) -> DataFrame:
+    """Add ``total_<amount>`` to stored level rows. ``by`` names factors and caps, so the totals are a few rows."""
+    totals = levels.groupBy(*by).agg(*(F.sum(name).alias(f"total_{name}") for name in amounts))
+    return levels.join(F.broadcast(totals), list(by))
+
+
 def cap_sensitivity(mart: DataFrame, factors: Sequence[str] = RATING_FACTORS.text) -> DataFrame:
     """Each level's pure premium, and its relativity to the portfolio, under every cap the mart holds."""
     scenarios = [*prepared_caps(mart.columns), None]
@@ -77,13 +84,12 @@ def cap_sensitivity(mart: DataFrame, factors: Sequence[str] = RATING_FACTORS.tex
         sum_or_zero(EXPOSURE).alias(EXPOSURE), F.array(*map(sum_or_zero, losses)).alias("loss")
     )
     labels = constant_array(map(cap_label, scenarios), "string").alias("cap_label")
-    by_cap = levels.select("factor", "level", EXPOSURE, F.inline(F.arrays_zip(labels, "loss")))
+    by_cap = materialize(levels).select("factor", "level", EXPOSURE, F.inline(F.arrays_zip(labels, "loss")))
 
-    scenario = Window.partitionBy("factor", "cap_label")
     own = ratio_or_zero("loss", EXPOSURE)
-    portfolio = ratio_or_zero(F.sum("loss").over(scenario), F.sum(EXPOSURE).over(scenario))
-    return by_cap.select("factor", "level", "cap_label", EXPOSURE, "loss").withColumns(
-        {"pure_premium": own, "relativity": F.try_divide(own, portfolio)}
+    relativity = F.try_divide(own, ratio_or_zero("total_loss", f"total_{EXPOSURE}"))
+    return _with_totals(by_cap, ["factor", "cap_label"], "loss", EXPOSURE).select(
+        "factor", "level", "cap_label", EXPOSURE, "loss", own.alias("pure_premium"), relativity.alias("relativity")
     )
 
 
@@ -98,12 +104,11 @@ def level_mix(train: DataFrame, test: DataFrame, factors: Sequence[str] = RATING
         *(F.sum(F.when(member, F.col(EXPOSURE))).alias(f"{side}_exposure") for side, member in sides.items()),
         *(F.sum(F.when(member, F.col(CLAIM_COUNT))).alias(f"{side}_claims") for side, member in sides.items()),
     )
-    factor = Window.partitionBy("factor")
-    return levels.select(
+    return _with_totals(materialize(levels), ["factor"], *(f"{side}_exposure" for side in sides)).select(
         "factor",
         "level",
         *(f"{side}_policies" for side in sides),
-        *(ratio_or_zero(f"{s}_exposure", F.sum(f"{s}_exposure").over(factor)).alias(f"{s}_share") for s in sides),
+        *(ratio_or_zero(f"{side}_exposure", f"total_{side}_exposure").alias(f"{side}_share") for side in sides),
         *(ratio_or_zero(f"{side}_claims", f"{side}_exposure").alias(f"{side}_frequency") for side in sides),
         (F.col("train_policies") == 0).alias("unseen"),
     )

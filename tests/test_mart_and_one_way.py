@@ -6,7 +6,7 @@ from ratesmith.operators.combine import attach, find_hot_keys
 from ratesmith.operators.mart import build_mart, cap_claims, select_capped_losses
 from ratesmith.operators.one_way import one_way, with_error_bands
 from ratesmith.operators.profile import correlation_matrix, key_uniqueness, numeric_summary, repeated_keys
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +71,14 @@ def test_a_declared_level_without_policies_gets_a_row_of_zeros(mart):
     assert_same_rows(figures.collect(), [("A", 0, 1.5, 17000, None), ("AA", 1, 0, 0, 0)])
 
 
+def test_a_factor_with_a_level_for_every_policy_is_ranked_in_buckets(spark, many_buckets):
+    plate = "if(id < 3000, format_string('p%04d', id), NULL) AS plate"
+    table = one_way(spark.range(3001).selectExpr(plate, "id % 2 AS claimnb", "1D AS exposure"), "plate")
+    expected = [(f"p{rank:04}" if rank < 3000 else "NA", rank, 1500 / 3001) for rank in range(3001)]
+    assert_same_rows(table.select("level", "level_rank", "portfolio_metric").collect(), expected)
+    assert "hashpartitioning(_bucket" in physical_plan(table)
+
+
 def test_bad_one_way_requests_fail(mart):
     with pytest.raises(ValueError, match="frequency, severity, pure premium"):
         one_way(mart, "area", "loss ratio")

@@ -28,7 +28,9 @@ def test_no_single_task_no_cross_join_and_no_python(spark, small_dir, many_bucke
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition|Cartesian|NestedLoop|Python|MapInArrow", plan)
 
 
-def test_a_one_way_table_reads_only_its_columns_and_totals_claims_before_the_join(spark, small_dir):
+def test_a_one_way_table_reads_only_its_columns_and_totals_claims_before_the_join(spark, small_dir, monkeypatch):
+    # Left unstored, the level totals show in the plan how they are computed.
+    monkeypatch.setattr("ratesmith.operators.one_way.materialize", lambda levels: levels)
     plan = physical_plan(one_way.one_way_pure_premium(spark, small_dir))
     assert "ReadSchema: struct<idpol:bigint,claimnb:bigint,exposure:double,area:string>" in plan
     assert re.search(r"Exchange hashpartitioning\(idpol.*\n.*HashAggregate.*partial_sum", plan)
