@@ -16,16 +16,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratesmith.llm.components import component_roots
+from ratesmith.llm.cores import links_around_cores, split_at_cores
 from ratesmith.llm.rows import attach_lookup, unused_name
-from ratesmith.llm.token_groups import GROUP_COLUMNS, TokenGroup
+from ratesmith.llm.token_groups import GROUP_COLUMNS, SKETCH_TOKENS, TokenGroup, fingerprint, one_row
 from ratesmith.llm.words import Words, between_ascii_spaces, text_chunks
 from ratesmith.sources.storage import ScratchFolder, materialize
 
 Batches = Iterator[pa.RecordBatch]
 
-_SKETCH_TOKENS = 16
 _ANCHOR_TOKENS = 4
 _GROUP_BYTES = 4 << 20
+_TOKEN_BYTES = 8
 # How many times more tokens the search for unmatched documents looks at than it needs to find.
 _SLICE_FACTOR = Fraction(8, 5)
 _LINK_COLUMNS = ("node", "other", "links")
@@ -36,14 +37,10 @@ def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         yield from Words(chunk, between_ascii_spaces).shingle_sets(width)
 
 
-def _one_row(values: Mapping[str, object]) -> pa.RecordBatch:
-    return pa.record_batch({name: pa.array([value]) for name, value in values.items()})
-
-
 def _signatures(width: int, batches: Batches) -> Batches:
     for batch in batches:
         signatures = (
-            (len(tokens), hashlib.sha256(tokens).hexdigest()[:32], tokens[:_SKETCH_TOKENS].copy())
+            (len(tokens), fingerprint(tokens), tokens[:SKETCH_TOKENS].copy())
             for tokens in _shingle_sets(batch["text"], width)
         )
         found = dict(zip(("size", "fingerprint", "sketch"), map(pa.array, zip(*signatures))))
@@ -59,13 +56,17 @@ def _tokens_up_to(width: int, limit: int, batches: Batches) -> Batches:
             yield pa.record_batch({"token": np.concatenate(sets), "id": owners})
 
 
+def _linked_group(group: TokenGroup, threshold: Fraction, **place: object) -> pa.Table:
+    row = {"group": group.ids[0], **place, **group.to_row(), **group.links_within(threshold)}
+    return pa.Table.from_batches([one_row(row)])
+
+
 def _build_group(width: int, threshold: Fraction, members: pa.Table) -> pa.Table:
     ids, rows = np.unique(members["id"].to_numpy(), return_index=True)
     sets = list(_shingle_sets(members["text"].take(rows).combine_chunks(), width))
     group = TokenGroup.of_sets(ids, members["copies"].to_numpy()[rows], sets)
-    place = {"group": ids[0], "anchor": members["anchor"][0].as_py(), "part": members["part"][0].as_py() or 0}
-    row = {**place, **group.to_row(), **group.links_within(threshold)}
-    return pa.Table.from_batches([_one_row(row)])
+    anchor, part = members["anchor"][0].as_py(), members["part"][0].as_py()
+    return _linked_group(group, threshold, anchor=anchor, part=part or 0, is_part=part is not None)
 
 
 def _probe_groups(threshold: Fraction, batches: Batches) -> Batches:
@@ -75,7 +76,7 @@ def _probe_groups(threshold: Fraction, batches: Batches) -> Batches:
             opened = group.opened_for(np.searchsorted(group.tokens, tokens.to_numpy()), threshold)
             if len(opened.ids):
                 probes = opened.probes(spread.to_numpy(), threshold)
-                yield _one_row({"group": row["group"].as_py(), **opened.to_row(), "probes": probes})
+                yield one_row({"group": row["group"].as_py(), **opened.to_row(), "probes": probes})
 
 
 def _open_pairs(threshold: Fraction, batches: Batches) -> Batches:
@@ -155,20 +156,31 @@ def _qualifying_pairs(opened: DataFrame, threshold: Fraction) -> DataFrame:
     return _of_fitting_sizes(meetings.where("left_group < right_group"), threshold)
 
 
+def _pairs_across(opened: DataFrame, labels: DataFrame, threshold: Fraction, scratch: ScratchFolder) -> DataFrame:
+    """The qualifying pairs of the groups in ``labels``, without ever listing those that have the same ``label``."""
+    labelled = scratch.store(opened.select("group", "sizes", "probes").join(labels, "group"))
+    left, right = (_probes(labelled, side, "label") for side in ("left", "right"))
+    holders = left.select("token", "left_label").distinct()
+    rivals = holders.join(holders.toDF("token", "right_label"), "token").where("left_label < right_label")
+    meetings = rivals.join(left, ["token", "left_label"]).join(right, ["token", "right_label"])
+    return _of_fitting_sizes(meetings, threshold)
+
+
 def _unsettled_pairs(opened: DataFrame, roots: DataFrame, threshold: Fraction, scratch: ScratchFolder) -> DataFrame:
     """The qualifying pairs, without ever listing those whose members all have the same one of the ``roots``."""
     members = opened.select("group", F.explode("ids").alias("node")).join(roots, "node", "left")
     lowest, highest = (extreme(F.coalesce("root", "node")) for extreme in (F.min, F.max))
     is_whole = lowest == highest
     label = F.struct(is_whole.alias("is_whole"), F.when(is_whole, lowest).otherwise(F.col("group")).alias("id"))
-    labels = members.groupBy("group").agg(label.alias("label"))
-    labelled = scratch.store(opened.select("group", "sizes", "probes").join(labels, "group"))
+    return _pairs_across(opened, members.groupBy("group").agg(label.alias("label")), threshold, scratch)
 
-    left, right = (_probes(labelled, side, "label") for side in ("left", "right"))
-    holders = left.select("token", "left_label").distinct()
-    rivals = holders.join(holders.toDF("token", "right_label"), "token").where("left_label < right_label")
-    meetings = rivals.join(left, ["token", "left_label"]).join(right, ["token", "right_label"])
-    return _of_fitting_sizes(meetings, threshold)
+
+def _pairs_beyond_cores(opened: DataFrame, close: DataFrame, threshold: Fraction, scratch: ScratchFolder) -> DataFrame:
+    """The qualifying pairs, without ever listing two of the ``close`` groups that have the same core."""
+    cores = close.select("group", F.col("core").alias("label"))
+    meetings = _probes(opened.join(cores, "group", "left_anti"), "left").join(_probes(opened, "right"), "token")
+    with_others = _of_fitting_sizes(meetings.where("left_group != right_group"), threshold)
+    return with_others.union(_pairs_across(opened, cores, threshold, scratch))
 
 
 def _links_between(opened: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
@@ -183,11 +195,39 @@ def _links_within(groups: DataFrame) -> DataFrame:
     return groups.select(F.inline(F.arrays_zip(*_LINK_COLUMNS)))
 
 
-def _roots_and_degrees(groups: DataFrame, threshold: Fraction, scratch: ScratchFolder) -> DataFrame:
-    """``(node, links, root)``, from opening every qualifying pair of groups."""
-    opened = _with_probes(groups, threshold, scratch)
-    across = _links_between(opened, _qualifying_pairs(opened, threshold), threshold)
-    links = scratch.store(_links_within(groups).unionByName(across))
+def _refilled(remnants: DataFrame, group_size: int, threshold: Fraction, scratch: ScratchFolder) -> DataFrame:
+    """What is left of each family's parts, merged into full groups again."""
+
+    def merge(rows: pa.Table) -> pa.Table:
+        return _linked_group(TokenGroup.merged(list(map(TokenGroup.from_arrow, rows.to_struct_array()))), threshold)
+
+    parts = F.ceil(F.greatest(F.count("*") / group_size, F.sum("size") * _TOKEN_BYTES / _GROUP_BYTES))
+    by_family = remnants.select("anchor", F.explode("sizes").alias("size")).groupBy("anchor")
+    families = scratch.store(by_family.agg(F.count("*").alias("members"), parts.alias("parts")))
+    dealt = attach_lookup(remnants, families, "anchor", "members").withColumn("part", F.pmod("part", "parts"))
+    schema = f"group long, {GROUP_COLUMNS}, {_link_schema('array<long>')}"
+    return scratch.store(dealt.groupBy("anchor", "part").applyInArrow(merge, schema))
+
+
+def _roots_and_degrees(groups: DataFrame, group_size: int, threshold: Fraction, scratch: ScratchFolder) -> DataFrame:
+    """``(node, links, root)``, with every link counted.
+
+    The members of a large family that are close to its core need no comparison with each other. Every other
+    qualifying pair of groups is opened.
+    """
+    parts = groups.where("is_part").drop(*_LINK_COLUMNS)
+    if parts.isEmpty():
+        opened = _with_probes(groups, threshold, scratch)
+        known, pairs = _links_within(groups), _qualifying_pairs(opened, threshold)
+    else:
+        close, remnants = split_at_cores(parts, threshold, scratch)
+        far = _refilled(remnants, group_size, threshold, scratch)
+        others = far.union(groups.where("NOT is_part").select(far.columns))
+        contents = others.drop(*_LINK_COLUMNS)
+        opened = _with_probes(contents.union(close.select(contents.columns)), threshold, scratch)
+        known = _links_within(others).unionByName(links_around_cores(close, scratch))
+        pairs = _pairs_beyond_cores(opened, close, threshold, scratch)
+    links = scratch.store(known.unionByName(_links_between(opened, pairs, threshold)))
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
     return degrees.join(component_roots(links, scratch), "node", "left")
 
@@ -231,8 +271,9 @@ def jaccard_components(
     ``component_id`` is the smallest id that links lead to, and ``n_links`` counts direct links, copies among them.
 
     Equal sets are handled once. A family of different but similar sets is dealt into groups of about
-    ``group_size``, which are compared as matrices, so no pairs of documents are ever listed. Counting the links
-    takes a product for each pair of a family's groups. Without ``count_links`` there is no ``n_links``, the
+    ``group_size``, which are compared as matrices, so no pairs of documents are ever listed. Sets so close to
+    the family's common core that they must all link are counted without comparison; each group of the other sets
+    takes a product with each group of the family. Without ``count_links`` there is no ``n_links``, the
     components are the same, and groups that already lie in one component are not compared.
 
     A null or wordless text has no shingles and no links; a long one is used whole. Rows without an id are left
@@ -263,10 +304,13 @@ def jaccard_components(
 
         placed = _assign_groups(scratch.store(_matchable(texts, sets, shingle_words, threshold)), group_size, scratch)
         grouped = texts.drop("bytes").join(placed, ["id", "digest"]).groupBy("anchor", "part")
-        schema = f"group long, anchor long, part long, {GROUP_COLUMNS}, {_link_schema('array<long>')}"
+        schema = f"group long, anchor long, part long, is_part boolean, {GROUP_COLUMNS}, {_link_schema('array<long>')}"
         groups = scratch.store(grouped.applyInArrow(build, schema))
 
-        linked = (_roots_and_degrees if count_links else _roots)(groups, threshold, scratch)
+        if count_links:
+            linked = _roots_and_degrees(groups, group_size, threshold, scratch)
+        else:
+            linked = _roots(groups, threshold, scratch)
         classes = sets.select("fingerprint", "copies", F.col("id").alias("node")).join(linked, "node", "left")
         n_links = F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
         return materialize(

@@ -1,5 +1,6 @@
 """A bounded group of similar shingle sets, kept as its token union and one bit per member and token."""
 
+import hashlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -11,11 +12,20 @@ import pyarrow as pa
 from ratesmith.llm.words import distinct
 
 GROUP_COLUMNS = "ids array<long>, copies array<long>, sizes array<long>, tokens array<long>, held binary"
+SKETCH_TOKENS = 16
 
 _TOKENS_PER_PRODUCT = 8192
 _NO_ROOT = np.iinfo(np.int64).max
 
 
+def one_row(values: Mapping[str, object]) -> pa.RecordBatch:
+    return pa.record_batch({name: pa.array([value]) for name, value in values.items()})
+
+
+def fingerprint(tokens: np.ndarray) -> str:
+    return hashlib.sha256(tokens).hexdigest()[:32]
+
+
 @dataclass(frozen=True)
 class TokenGroup:
     """Member ``i`` has ``sizes[i]`` tokens, stands for ``copies[i]`` documents and holds ``tokens[held[i]]``."""
@@ -34,6 +44,11 @@ class TokenGroup:
             row[np.searchsorted(tokens, own)] = True
         return cls(ids, copies, held.sum(axis=1), tokens, held)
 
+    @classmethod
+    def merged(cls, groups: Sequence[Self]) -> Self:
+        ids, copies = map(np.concatenate, zip(*((group.ids, group.copies) for group in groups)))
+        return cls.of_sets(ids, copies, [tokens for group in groups for tokens in group.sets()])
+
     @classmethod
     def from_arrow(cls, row: pa.StructScalar) -> Self:
         ids, copies, sizes, tokens = (row[name].values.to_numpy() for name in ("ids", "copies", "sizes", "tokens"))
@@ -43,6 +58,28 @@ class TokenGroup:
     def to_row(self) -> Mapping[str, object]:
         return vars(self) | {"held": np.packbits(self.held).tobytes()}
 
+    def sets(self) -> list[np.ndarray]:
+        return [self.tokens[row] for row in self.held]
+
+    def of_members(self, rows: np.ndarray) -> Self:
+        held = self.held[rows]
+        used = held.any(axis=0)
+        return type(self)(self.ids[rows], self.copies[rows], self.sizes[rows], self.tokens[used], held[:, used])
+
+    def core(self) -> np.ndarray:
+        """The tokens that most members hold."""
+        return self.tokens[2 * self.held.sum(axis=0) > len(self.ids)]
+
+    def close_to(self, core: np.ndarray, threshold: Fraction) -> np.ndarray:
+        """Which members link with every other set that is close to ``core``, whatever its group.
+
+        Two sets share at least the core without what either lacks of it, and span at most the core with what either
+        adds. A close set spends no more than half of what the threshold allows for that.
+        """
+        shared = self.held[:, np.isin(self.tokens, core, assume_unique=True)].sum(axis=1)
+        spent = (len(core) - shared) * threshold.denominator + (self.sizes - shared) * threshold.numerator
+        return 2 * spent <= len(core) * (threshold.denominator - threshold.numerator)
+
     def opened_for(self, columns: np.ndarray, threshold: Fraction) -> Self:
         """Only the tokens at ``columns``, and the members that hold enough of them to reach the threshold."""
         held = self.held[:, columns]
