@@ -1,6 +1,7 @@
 """Texts as NumPy arrays of symbols, words and hashes, for use inside Arrow tasks."""
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -76,13 +77,20 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
+@lru_cache(maxsize=1)
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of the hash base and of its inverse. They cost more than hashing a chunk, so they are kept."""
+    return tuple(np.cumprod(np.full(count, base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
+
+
 class SpanHashes:
     """Hashes any stretch of a sequence in constant time, from running sums of a polynomial."""
 
     def __init__(self, values: np.ndarray):
+        powers, self._unwind = _powers(max(len(values) + 1, 2 * _CHUNK_BYTES))
         self._sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * np.cumprod(np.full(len(values), _BASE, np.uint64)), out=self._sums[1:])
-        self._unwind = np.cumprod(np.full(len(values) + 1, pow(_BASE, -1, 1 << 64), np.uint64))
+        np.multiply(values, powers[: len(values)], out=self._sums[1:])
+        np.cumsum(self._sums, out=self._sums)
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self._sums[ends] - self._sums[starts]) * self._unwind[starts])
