@@ -3,12 +3,16 @@
 Items are sorted into classes of nearly equal length. A class's window is a little shorter than its items and moves
 by as many words as it lacks, while every offset of an item is indexed. So some window of a document always lies
 wholly inside a quoted item, and a verbatim quotation is never missed.
+
+An edit can move a fingerprint by any distance. So a sweep over shared shingles then bounds the similarity of every
+stretch from above, and each stretch that could still be the best quotation is verified too. The result is exact.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ratesmith.llm.rows import document_key, with_derived, with_findings
 from ratesmith.llm.simhash import HammingIndex, WindowHasher
-from ratesmith.llm.words import Words, letters_and_digits, ranges, text_chunks
+from ratesmith.llm.words import SpanHashes, Words, letters_and_digits, ranges, text_chunks
 from ratesmith.operators.ordering import Ordering
 from ratesmith.sources.storage import ScratchFolder, materialize
 
@@ -26,13 +30,14 @@ _LEAK_TYPE = "array<struct<item_id: long, similarity: double, start: long, end:
 _LEAK_FIELDS = [("item_id", pa.int64()), ("similarity", pa.float64()), ("start", pa.int64()), ("end", pa.int64())]
 _MAX_WORD_WEIGHT = 4
 _WINDOWS_PER_LOOKUP = 1 << 14
+_HITS_PER_SWEEP = 1 << 18
 
 
 @dataclass(frozen=True)
 class LeakRule:
     """What counts as a quotation of an item.
 
-    radius: in how many of 64 bits a window's fingerprint may differ from the item's to be a candidate.
+    radius: in how many of 64 bits a window's fingerprint may differ from the item's to be verified first.
     similarity: the least weighted Jaccard similarity of the item and a stretch of its length.
     shingle_words: the words in a shingle. A shingle weighs as much as it has letters, since long words are rare.
     min_item_words: shorter items are not searched for, because any text may hold them by chance.
@@ -79,12 +84,79 @@ def _similarity(first: dict[tuple, int], second: dict[tuple, int]) -> float:
     return common / (sum(first.values()) + sum(second.values()) - common)
 
 
+class _ShingleIndex:
+    """Finds every stretch that holds the share ``similarity`` of an item's weight, as each quotation must.
+
+    An item's commonest shingles, up to half of that share, are taken to be in every stretch and never looked up.
+    """
+
+    def __init__(self, words: Words, items: np.ndarray, width: int, similarity: float):
+        self._width, self._similarity, self._lengths = width, similarity, words.counts
+        counts = words.counts[items] - width + 1
+        owners, firsts = np.repeat(items, counts), ranges(words.bounds[items], counts)
+        letters = np.concatenate([[0], np.cumsum(words.ends - words.starts)])
+        hashes, weights = SpanHashes(words.hashes)(firsts, firsts + width), letters[firsts + width] - letters[firsts]
+        self._hashes, shingles, uses = np.unique(hashes, return_inverse=True, return_counts=True)
+        keys, once = np.unique(shingles * len(words.counts) + owners, return_index=True)
+        owners, shingles, weights = owners[once], shingles[once], weights[once]
+
+        self._totals = np.bincount(owners, weights)
+        order, running = np.lexsort((weights, -uses[shingles], owners)), np.zeros(len(keys))
+        running[order] = np.cumsum(weights[order]) - (np.cumsum(self._totals) - self._totals)[owners[order]]
+        is_listed = running > self._totals[owners] * similarity / 2
+        self._granted = np.bincount(owners, weights * ~is_listed)
+        self._keys, self._weights = keys[is_listed], weights[is_listed]
+        self._listings = np.bincount(shingles[is_listed], minlength=len(uses))
+
+    def _hits(self, words: Words, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each use of a listed shingle: its number, its place counted from ``origins``, and that of the use before."""
+        counts = np.maximum(words.counts - self._width + 1, 0)
+        firsts = ranges(words.bounds[:-1], counts)
+        hashes = SpanHashes(words.hashes)(firsts, firsts + self._width)
+        shingles = np.searchsorted(self._hashes[:-1], hashes)
+        hits = np.flatnonzero((self._hashes[shingles] == hashes) & (self._listings[shingles] > 0))
+        hits = hits[np.argsort(shingles[hits], kind="stable")]
+        shingles, places = shingles[hits], ranges(origins[:-1], counts)[hits]
+        return shingles, places, np.where(np.diff(shingles, prepend=-1) == 0, np.roll(places, 1), -1)
+
+    def candidates(self, words: Words) -> Iterator[tuple[int, int, int, float]]:
+        """``(text, item, word, ceiling)``: the stretch from that word is at most so similar. The highest come first."""
+        # A gap before each text keeps a stretch from reaching into two of them.
+        gap, count = self._lengths.max(), len(self._lengths)
+        origins = words.bounds + gap * np.arange(1, len(words.bounds) + 1)
+        shingles, places, previous = self._hits(words, origins)
+        sweeps = min(self._listings[shingles].sum() // _HITS_PER_SWEEP + 1, count)
+        for limits in pairwise(np.arange(sweeps + 1) * count // sweeps):
+            low, high = (np.searchsorted(self._keys, shingles * count + limit) for limit in limits)
+            hits, entries = np.repeat(np.arange(len(low)), high - low), ranges(low, high - low)
+            items, weights = self._keys[entries] % count, self._weights[entries]
+            # A use counts for the stretches that hold it and no earlier use of the same shingle.
+            opens = np.maximum(places[hits] + self._width - self._lengths[items], previous[hits] + 1)
+            steps = np.concatenate([opens, places[hits] + 1]) + np.tile(items, 2) * origins[-1]
+            order = np.argsort(steps)
+            shared, (items, starts) = np.cumsum(np.r_[weights, -weights][order]), np.divmod(steps[order], origins[-1])
+            ceilings = (shared + self._granted[items]) / self._totals[items]
+            kept = np.flatnonzero((shared > 0) & (ceilings >= self._similarity))
+            kept = kept[np.argsort(-ceilings[kept], kind="stable")]
+            runs = starts[kept + 1] - starts[kept]
+            starts, kept = ranges(starts[kept], runs), np.repeat(kept, runs)
+            texts = np.searchsorted(origins - gap, starts, side="right") - 1
+            found = texts, items[kept], starts - gap * (texts + 1), ceilings[kept]
+            yield from zip(*(values.tolist() for values in found))
+
+
 class _ItemIndex:
     def __init__(self, items: Sequence[tuple[int | None, str]], rule: LeakRule):
         self._rule, self._ids = rule, [item_id for item_id, _ in items]
         self._words, self._classes = Words([text for _, text in items], letters_and_digits), []
+        is_long = self._words.counts >= max(rule.min_item_words, 1)
+        self._widths = np.where(is_long, np.minimum(self._words.counts, rule.shingle_words), 0)
+        self._sweeps = [
+            _ShingleIndex(self._words, np.flatnonzero(self._widths == width), width, rule.similarity)
+            for width in np.unique(self._widths[self._widths > 0])
+        ]
         members = defaultdict(list)
-        for item in np.flatnonzero(self._words.counts >= max(rule.min_item_words, 1)):
+        for item in np.flatnonzero(is_long):
             members[_class_length(self._words.counts[item])].append(item)
         self._widest = max(members, default=1)
         fingerprint = _window_hasher(self._words, self._widest)
@@ -112,16 +184,19 @@ class _ItemIndex:
 
     def leaks(self, texts: Sequence[str]) -> list[list[tuple]]:
         """For each text, the best stretch for every item that it quotes."""
-        words, best, width = Words(texts, letters_and_digits), [{} for _ in texts], self._rule.shingle_words
-        for text, item, start in self._candidates(words):
+        words, best = Words(texts, letters_and_digits), [{} for _ in texts]
+        proposed = ((*candidate, 1.0) for candidate in self._candidates(words))
+        for text, item, start, ceiling in chain(proposed, *(sweep.candidates(words) for sweep in self._sweeps)):
+            to_beat = best[text].get(item, (self._rule.similarity,))
+            if ceiling < to_beat[0]:
+                continue
             end = min(start + self._words.counts[item], words.bounds[text + 1])
-            start = max(start, words.bounds[text])
+            start, width, origin = max(start, words.bounds[text]), int(self._widths[item]), words.text_starts[text]
             wanted = _weighted_shingles(self._words, *self._words.bounds[item : item + 2], width)
             similarity = _similarity(wanted, _weighted_shingles(words, start, end, width))
-            if similarity >= self._rule.similarity and (item not in best[text] or similarity > best[text][item][1]):
-                span = words.starts[start] - words.text_starts[text], words.ends[end - 1] - words.text_starts[text]
-                best[text][item] = self._ids[item], similarity, *span
-        return [list(found.values()) for found in best]
+            if (rank := (similarity, origin - words.starts[start], words.ends[end - 1] - origin)) > to_beat:
+                best[text][item] = rank
+        return [[(self._ids[item], rank[0], -rank[1], rank[2]) for item, rank in found.items()] for found in best]
 
 
 def _leaks_of(items: DataFrame, rule: LeakRule, text: str) -> Column:
@@ -164,6 +239,7 @@ def flag_contamination(
     With one part, no document is shuffled. With more, each part takes one scan of the documents and stores only
     its leaks, which are joined back once, spread by ``key``.
 
+    Every stretch of an item's length is considered, also those that either end of the text cuts short.
     Texts of any length are searched whole, and each row is judged alone. Null and empty texts are clean, and so is
     everything if the benchmark is empty. Null items are ignored, repeated ones count once, and an item's id may be
     null.

@@ -1,4 +1,5 @@
 import re
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -54,6 +55,37 @@ def test_items_of_every_length_are_found_at_every_offset_and_after_edits(spark):
         assert leak.similarity == 1 and row.text[leak.start : leak.end] == items[row.doc_id].upper()
 
 
+def best_stretch(item, text):
+    """``(similarity, start, end)`` from a comparison at every offset."""
+
+    def weight(shingles):
+        return sum(len(first) + len(second) for first, second in shingles)
+
+    wanted, words = re.findall(r"[^\W_]+", item.lower()), list(re.finditer(r"[^\W_]+", text.lower()))
+    own, found = set(pairwise(wanted)), []
+    for start in range(1 - len(wanted), len(words)):
+        stretch = words[max(start, 0) : start + len(wanted)]
+        other = set(pairwise(word[0] for word in stretch))
+        found.append((weight(own & other) / weight(own | other), stretch[0].start(), stretch[-1].end()))
+    return max(found, key=lambda leak: (leak[0], -leak[1], leak[2]))
+
+
+def test_edited_quotations_match_a_comparison_at_every_offset(spark):
+    # The damaged quotations are made up for the test.
+    items = [prose(seed, 8 + seed) for seed in range(24)]
+    items += [f"{items[9]} {prose(50, 3)}", " ".join([prose(51, 3)] * 4)]
+    texts = [
+        f"{prose(100 + seed, seed % 7)} {edited(item, seed, 1 + seed % 4)} {prose(500 + seed, seed % 3)}"
+        for seed, item in enumerate(items * 7)
+    ]
+    texts += [part for item in items for part in (item[len(item) // 3 :], item[: -len(item) // 3])]
+    rows = flag_contamination(documents(spark, enumerate(texts)), documents(spark, enumerate(items), ITEMS)).collect()
+    for row in rows:
+        scanned = [(key, *best_stretch(item, row.text)) for key, item in enumerate(items)]
+        assert [tuple(leak) for leak in row.leaks] == [leak for leak in scanned if leak[1] >= 0.5]
+    assert {row.contaminated for row in rows} == {True, False}
+
+
 @pytest.mark.parametrize("part_bytes", [1 << 20, 100])
 def test_odd_rows_have_their_stated_results(spark, part_bytes):
     item, nameless = prose(1, 30), prose(2, 30)
