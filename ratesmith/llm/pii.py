@@ -1,6 +1,6 @@
 """Sanitising personal data, and the terms that would give it away once it is gone.
 
-Patterns find the protected entities. The corpus then shows how much each neighbouring term discloses about one:
+Patterns find the protected entities. The corpus then shows how much each term of a document discloses about one:
 their pointwise mutual information, as a share of the entity's information content (Sanchez and Batet,
 "C-sanitized: a privacy model for document redaction and sanitization", 2016).
 """
@@ -8,7 +8,7 @@ their pointwise mutual information, as a share of the entity's information conte
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratesmith.functions.columns import evaluated_once
@@ -40,14 +40,13 @@ class DisclosurePolicy:
     """When a term reveals an entity.
 
     max_disclosure: the share of an entity's information that a term may not reach. At 1 the term implies it.
-    min_contexts: in how many different surroundings the two must meet. Copies of one passage are no evidence.
-    window: how many terms on each side of an entity count as its surroundings.
+    min_contexts: in how many different documents the two must meet. Documents with the same terms count as one
+        here, because copies are no evidence.
     generalise: maps a lower-case term to a broader one, or to null if there is none.
     """
 
     max_disclosure: float = 0.8
     min_contexts: int = 3
-    window: int = 10
     generalise: Callable[[Column], Column] = first_letters
 
 
@@ -64,21 +63,22 @@ def _terms(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_TERM), 0)
 
 
-def _mentions(text: Column, kind: str, window: int) -> Column:
-    """The valid matches of one kind, each with the entity that it names and the terms around it."""
+def _vocabulary(text: str) -> Column:
+    return F.array_distinct(_terms(F.lower(text)))
+
+
+def _mentions(text: Column, kind: str) -> Column:
+    """The valid matches of one kind, each with the entity that it names."""
 
     def describe(match: Column) -> Column:
         value = match["value"]
         name = F.regexp_replace(value, "[^0-9]", "") if kind in ("card", "phone") else F.lower(value)
-        before, after = F.reverse(_terms(match["before"])), _terms(match["after"])
-        around = F.concat(F.slice(before, 1, window), F.slice(after, 1, window))
         return F.struct(
             F.lit(KINDS.index(kind)).alias("kind"),
             match["start"].alias("start"),
             match["end"].alias("end"),
             F.lit(f"[{kind.upper()}]").alias("replacement"),
             F.xxhash64(F.lit(kind), name).alias("entity"),
-            F.transform(around, lambda term: F.lower(term)).alias("around"),
         )
 
     matches = find_matches(text, PATTERNS[kind])
@@ -90,24 +90,46 @@ def _disclosure(together: Column, with_entity: Column, with_term: Column, total:
     return F.try_divide(F.log(together / with_term * total / with_entity), F.log(total / with_entity))
 
 
+def _recurring_entities(holders: DataFrame, policy: DisclosurePolicy, scratch: ScratchFolder) -> DataFrame:
+    """``(document, context, entity, with_entity)`` for the entities that are in enough different documents.
+
+    Entities in exactly the same documents are revealed by the same terms, so they count as one.
+    """
+    context = F.xxhash64(F.sort_array(_vocabulary("text"))).alias("context")
+    holdings = holders.select("document", context, F.array_distinct("mentions.entity").alias("entities"))
+    holdings = scratch.store(holdings.select("document", "context", F.explode("entities").alias("entity")))
+    entities = holdings.groupBy("entity").agg(
+        F.count("*").alias("with_entity"),
+        F.count_distinct("context").alias("contexts"),
+        F.xxhash64(F.sum(F.xxhash64("document").cast("decimal(28, 0)"))).alias("places"),
+    )
+    entities = scratch.store(entities.where(F.col("contexts") >= policy.min_contexts))
+    recurring = attach_lookup(holdings, entities, "entity", "with_entity").where(F.isnotnull("with_entity"))
+    return recurring.select("document", "context", F.col("places").alias("entity"), "with_entity").distinct()
+
+
 def _revealing_terms(
-    texts: DataFrame, mentions: DataFrame, policy: DisclosurePolicy, scratch: ScratchFolder
+    texts: DataFrame, holders: DataFrame, policy: DisclosurePolicy, scratch: ScratchFolder
 ) -> DataFrame:
-    """``(document, term, replacement)`` for the terms that disclose too much of an entity beside them."""
+    """``(document, term, replacement)`` for the terms that disclose too much of an entity in the same document."""
     total = texts.count()
-    vocabulary = texts.select(F.explode(F.array_distinct(_terms(F.lower("text")))).alias("term"))
+    vocabulary = texts.select(F.explode(_vocabulary("text")).alias("term"))
     terms = scratch.store(vocabulary.groupBy("term").agg(F.count("*").alias("with_term")))
-    entities = scratch.store(mentions.groupBy("entity").agg(F.count_distinct("document").alias("with_entity")))
-
-    meetings = mentions.select("document", "entity", F.xxhash64("around").alias("context"), F.explode("around"))
-    meetings = meetings.withColumnRenamed("col", "term").withColumn("pair", F.xxhash64("entity", "term"))
-    pairs = meetings.groupBy("pair", "entity", "term").agg(
-        F.count_distinct("document").alias("together"), F.count_distinct("context").alias("contexts")
+    entities = scratch.store(_recurring_entities(holders, policy, scratch))
+
+    uses = holders.join(entities, "document", "left_semi")
+    uses = uses.select("document", F.explode(_vocabulary("text")).alias("term"))
+    uses = attach_lookup(uses, terms.where(F.col("with_term") >= policy.min_contexts), "term", "with_term")
+    # Two can meet no more often than the rarer one occurs, so most pairs are ruled out before they are counted.
+    with_entity, with_term = F.col("with_entity"), F.col("with_term")
+    may_reveal = _disclosure(F.least(with_entity, with_term), with_entity, with_term, total) >= policy.max_disclosure
+    meetings = uses.join(entities, "document").where(may_reveal)
+    meetings = scratch.store(meetings).withColumn("pair", F.xxhash64("entity", "term"))
+    pairs = meetings.groupBy("pair", "term", "with_entity", "with_term").agg(
+        F.count("*").alias("together"), F.count_distinct("context").alias("contexts")
     )
-    pairs = scratch.store(pairs.where(F.col("contexts") >= policy.min_contexts))
-    pairs = attach_lookup(attach_lookup(pairs, entities, "entity", "with_entity"), terms, "term", "with_term")
-    with_entity = F.col("with_entity")
-    disclosure = _disclosure(F.col("together"), with_entity, F.col("with_term"), total)
+    pairs = pairs.where(F.col("contexts") >= policy.min_contexts)
+    disclosure = _disclosure(F.col("together"), with_entity, with_term, total)
     broader = policy.generalise(F.col("term")).alias("broader")
     revealing = scratch.store(pairs.where(disclosure >= policy.max_disclosure).select("*", broader))
 
@@ -130,6 +152,13 @@ def _term_spans(holders: DataFrame, revealing: DataFrame) -> DataFrame:
     return found.withColumn("kind", F.lit(KINDS.index(TERM_KIND)))
 
 
+def _without_covered_terms(spans: DataFrame) -> DataFrame:
+    """A term inside an entity, such as the name in an address, goes with the entity and needs no span of its own."""
+    is_entity = F.col("kind") != KINDS.index(TERM_KIND)
+    covered = F.max(F.when(is_entity, F.col("end")).otherwise(0)).over(Window.partitionBy("document").orderBy("start"))
+    return spans.withColumn("covered", covered).where(is_entity | (F.col("end") > F.col("covered")))
+
+
 def sanitise(
     documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy(), *, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -146,13 +175,14 @@ def sanitise(
     """
     document, fields = document_key(key, text), ("kind", "start", "end", "replacement")
     texts = documents.select(document, F.coalesce(F.col(text), F.lit("")).alias("text"))
-    found = F.concat(*(_mentions(F.col("text"), kind, policy.window) for kind in PATTERNS))
+    found = F.concat(*(_mentions(F.col("text"), kind) for kind in PATTERNS))
     with ScratchFolder(documents.sparkSession) as scratch:
         searched = texts.where(F.col("text").rlike("[0-9@]")).withColumn("mentions", evaluated_once(found))
         holders = scratch.store(searched.where(F.size("mentions") > 0))
         mentions = holders.select("document", F.inline("mentions"))
-        terms = _term_spans(holders, scratch.store(_revealing_terms(texts, mentions, policy, scratch)))
+        terms = _term_spans(holders, scratch.store(_revealing_terms(texts, holders, policy, scratch)))
         spans = mentions.select("document", *fields).unionByName(terms.select("document", *fields))
+        spans = _without_covered_terms(spans)
         findings = materialize(spans.groupBy("document").agg(F.collect_set(F.struct(*fields)).alias("spans")))
 
     def outcome(finding: Column) -> dict[str, Column]:

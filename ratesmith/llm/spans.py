@@ -28,8 +28,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 def find_matches(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches in a non-null text, as structs.
 
-    ``start`` and ``end`` count code points from 0, the end excluded. ``before`` and ``after`` hold the text
-    between the ``value`` and the neighbouring matches.
+    ``start`` and ``end`` count code points from 0, the end excluded. ``value`` is the matched text.
     """
 
     def locate(values: Column, gaps: Column) -> Column:
@@ -40,8 +39,6 @@ def find_matches(text: Column, pattern: str) -> Column:
                 (end - F.length(F.get(values, at))).alias("start"),
                 end.alias("end"),
                 F.get(values, at).alias("value"),
-                F.get(gaps, at).alias("before"),
-                F.get(gaps, at + 1).alias("after"),
             ),
         )
 

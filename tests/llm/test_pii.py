@@ -1,6 +1,7 @@
 """All addresses and numbers here are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
 
@@ -72,5 +73,40 @@ def test_terms_that_give_an_address_away_are_generalised_or_removed(spark):
     assert all(row.sanitised_text == row.text and not row.pii_spans for row in rows[8:])
 
 
+def test_a_name_is_removed_however_far_it_stands_from_the_address(spark):
+    far = [f"Quillfeather {prose(n, 40)} jo@example.org" for n in range(3)]
+    mostly_near = [f"Zanzibar {prose(10 + n, gap)} zanzibar@example.net" for n, gap in enumerate([1, 2, 3, 40])]
+    past_a_number = [f"{prose(20 + n, 2)} Xylander room 12 card 4111 1111 1111 1111" for n in range(3)]
+    texts = list(enumerate(far + mostly_near + past_a_number + ["a room card, for example"] * 200))
+    rows = sanitise(documents(spark, texts + texts[:1] * 30)).where("doc_id < 10").collect()
+    assert len(rows) == 40
+    for row in rows:
+        name = re.search("[A-Z][a-z]+", row.text)
+        assert [(span.start, span.end) for span in row.pii_spans if span.kind == "term"] == [name.span()]
+        assert name[0] not in row.sanitised_text
+
+
+def test_revealing_terms_match_a_count_of_all_pairs(spark):
+    generator, words, texts = random.Random(0), prose(0, 400).split(), []
+    for _ in range(300):
+        hosts = generator.sample(range(40), generator.randrange(3))
+        names = [words[host] for host in hosts if generator.random() < 0.8]
+        addresses = [f"10.0.{net}.{host}" for host in hosts for net in range(1 + host % 2)]
+        texts.append(" ".join(names + generator.choices(words, k=12) + addresses))
+    texts += texts[:20]
+    tokens, expected = [set(text.split()) for text in texts], [set() for _ in texts]
+    for address in {token for own in tokens for token in own if not token.isalpha()}:
+        holders = {key: frozenset(filter(str.isalpha, own)) for key, own in enumerate(tokens) if address in own}
+        for word in words:
+            both, rarity = [key for key in holders if word in holders[key]], len(texts) / len(holders)
+            if len({holders[key] for key in both}) >= 3:
+                share = len(both) / sum(word in own for own in tokens)
+                for key in both if math.log(share * rarity) / math.log(rarity) >= 0.8 else []:
+                    expected[key].add(word)
+    rows = sanitise(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    found = [{row.text[span.start : span.end] for span in row.pii_spans if span.kind == "term"} for row in rows]
+    assert found == expected and any(expected)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert sanitise(documents(spark, [])).collect() == []
