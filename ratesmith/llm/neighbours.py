@@ -2,7 +2,8 @@
 
 The vectors are dealt into shards of bounded size, and each shard gets a forest. A query walks all trees of a forest
 through one priority queue, and the vectors of the leaves that it reaches are ranked exactly. Every query visits
-every shard, so recall does not fall as the table grows.
+every shard, so recall does not fall as the table grows. How many leaves it takes depends on the data, so a search
+first measures its recall on some of the queries.
 """
 
 import heapq
@@ -18,11 +19,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratesmith.llm.words import ranges
-from ratesmith.sources.storage import materialize
+from ratesmith.sources.storage import ScratchFolder, materialize
 
 Batches = Iterator[pa.RecordBatch]
 
 _QUERIES_PER_BLOCK = 1024
+_TRIAL_QUERIES = 256
+_STANDARD_ERRORS = 3
 _SHARD = ["dimension", "shard"]
 # Shards are hashed to tasks, so spare tasks keep two of them from meeting in one.
 _TASKS_PER_SHARD = 4
@@ -166,6 +169,7 @@ class ForestIndex:
         k: int = 20,
         visits: int | None = 6144,
         *,
+        min_recall: float = 0.9,
         skip_own: bool = True,
         key: str = "vec_id",
         vector: str = "embedding",
@@ -175,8 +179,28 @@ class ForestIndex:
         The score is the inner product in double precision, and ties go to the smaller id. A query reads leaves
         with ``visits`` entries in all from each forest; ``None`` reads every leaf, which is an exact search.
         With ``skip_own``, a row is not its own neighbour. Queries follow the rules of ``build_forest_index``.
+
+        ``visits`` is first doubled until a sample of the queries reaches ``min_recall`` against an exact search,
+        with a margin for the error of sampling. If no number does, the search is exact. 0 leaves out that trial.
         """
         usable = _usable(queries, key, vector)
+        if visits is not None and min_recall > 0:
+            visits = self._enough_visits(usable, k, visits, skip_own, min_recall)
+        return self._search(usable, k, visits, skip_own)
+
+    def _enough_visits(self, usable: DataFrame, k: int, visits: int, skip_own: bool, min_recall: float) -> int | None:
+        with ScratchFolder(usable.sparkSession) as scratch:
+            drawn = usable.groupBy("id", "dimension").agg(F.min("vector").alias("vector"))
+            trial = scratch.store(drawn.orderBy(F.xxhash64("id", "dimension")).limit(_TRIAL_QUERIES))
+            exact = scratch.store(self._search(trial, k, None, skip_own))
+            visits = max(visits, self.settings.trees * (k + 1))
+            while visits < self.settings.trees * self.settings.shard_size:
+                if _least_recall(self._search(trial, k, visits, skip_own), exact) >= min_recall:
+                    return visits
+                visits *= 2
+        return None
+
+    def _search(self, usable: DataFrame, k: int, visits: int | None, skip_own: bool) -> DataFrame:
         blocks = max(math.ceil(usable.count() / _QUERIES_PER_BLOCK), 1)
         packed = usable.groupBy("dimension", F.pmod(F.xxhash64("id"), blocks).alias("block"))
         packed = materialize(packed.agg(F.collect_list(F.struct("id", "vector")).alias("queries")))
@@ -213,8 +237,20 @@ def build_forest_index(
     return ForestIndex(materialize(forests, _ONE_SHARD_PER_PAGE), shards, settings)
 
 
+def _hits(found: DataFrame, exact: DataFrame) -> DataFrame:
+    """The neighbours of an exact search, with ``hit`` 1 where another search found them and 0 where not."""
+    hits = found.select("query_id", "vec_id", F.lit(1).alias("hit"))
+    return exact.join(hits, ["query_id", "vec_id"], "left").fillna({"hit": 0})
+
+
+def _least_recall(found: DataFrame, exact: DataFrame) -> float:
+    """A lower confidence bound on the mean recall of all queries, from the searches of a sample."""
+    shares = _hits(found, exact).groupBy("query_id").agg(F.avg("hit").alias("share"))
+    error = F.coalesce(F.stddev("share") / F.sqrt(F.count("*")), F.lit(0.0))
+    return shares.agg(F.coalesce(F.avg("share") - _STANDARD_ERRORS * error, F.lit(1.0))).first()[0]
+
+
 def recall(found: DataFrame, exact: DataFrame) -> float:
     """The share of an exact search's neighbours that another search found; 1 if there are none."""
-    hits = found.select("query_id", "vec_id", F.lit(1).alias("hit"))
-    share = exact.join(hits, ["query_id", "vec_id"], "left").agg(F.avg(F.coalesce("hit", F.lit(0)))).first()[0]
+    share = _hits(found, exact).agg(F.avg("hit")).first()[0]
     return 1.0 if share is None else share

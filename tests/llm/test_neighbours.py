@@ -32,6 +32,18 @@ def test_recall_on_full_shards_without_any_structure(spark, spread_of_lengths):
     assert recall(index.search(wanted), exact) >= 0.9
 
 
+@pytest.mark.parametrize(("dimension", "longest"), [(384, 1), (64, 4)])
+def test_the_search_widens_until_it_reaches_its_recall(spark, dimension, longest):
+    vectors = np.random.default_rng(0).standard_normal((8192, dimension))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[1] *= longest
+    frame = documents(spark, enumerate(vectors), SCHEMA)
+    rows = build_forest_index(frame).search(frame.where("vec_id % 20 = 0")).collect()
+    truth = {(query, other) for query, _, other, _ in brute_force(vectors, range(0, 8192, 20), 20)}
+    share = len(truth & {(row.query_id, row.vec_id) for row in rows}) / len(truth)
+    assert share >= 0.9
+
+
 def test_the_query_finds_the_true_neighbours(spark, large_dir):
     rows = sorted(read_rows(large_dir, "embeddings"), key=lambda row: row["vec_id"])
     truth = brute_force(np.array([row["embedding"] for row in rows]), range(0, len(rows), 20), 20)
