@@ -8,6 +8,7 @@ An edit can move a fingerprint by any distance. So a sweep over shared shingles
 stretch from above, and each stretch that could still be the best quotation is verified too. The result is exact.
 """
 
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ratesmith.llm.rows import document_key, with_derived, with_findings
 from ratesmith.llm.simhash import HammingIndex, WindowHasher
-from ratesmith.llm.words import SpanHashes, Words, letters_and_digits, ranges, text_chunks
+from ratesmith.llm.words import SpanHashes, Words, letters_and_digits, ranges, text_chunks, to_symbols
 from ratesmith.operators.ordering import Ordering
 from ratesmith.sources.storage import ScratchFolder, materialize
 
@@ -31,6 +32,11 @@ _LEAK_FIELDS = [("item_id", pa.int64()), ("similarity", pa.float64()), ("start",
 _MAX_WORD_WEIGHT = 4
 _WINDOWS_PER_LOOKUP = 1 << 14
 _HITS_PER_SWEEP = 1 << 18
+# How the Unicode names of letters begin in the scripts that put no spaces between words.
+_UNSPACED_SCRIPTS = (
+    *("CJK", "IDEOGRAPHIC", "HIRAGANA", "KATAKANA", "HALFWIDTH KATAKANA", "BOPOMOFO", "YI "),
+    *("THAI", "LAO", "KHMER", "MYANMAR", "TAI ", "NEW TAI LUE", "JAVANESE", "BALINESE"),
+)
 
 
 @dataclass(frozen=True)
@@ -40,7 +46,7 @@ class LeakRule:
     radius: in how many of 64 bits a window's fingerprint may differ from the item's to be verified first.
     similarity: the least weighted Jaccard similarity of the item and a stretch of its length.
     shingle_words: the words in a shingle. A shingle weighs as much as it has letters, since long words are rare.
-    min_item_words: shorter items are not searched for, because any text may hold them by chance.
+    min_item_words: shorter items must be quoted word for word, because any text may resemble them by chance.
     """
 
     radius: int = 11
@@ -59,6 +65,26 @@ class _WindowClass(NamedTuple):
     index: HammingIndex
 
 
+def _is_unspaced(character: str) -> bool:
+    return character.isalnum() and unicodedata.name(character, "").startswith(_UNSPACED_SCRIPTS)
+
+
+class _SearchWords(Words):
+    """Runs of letters and digits, except that each character of a script without spaces is a word of its own."""
+
+    def __init__(self, texts: Sequence[str]):
+        super().__init__(texts, letters_and_digits)
+        if all(text.isascii() for text in texts):
+            return
+        alone = np.flatnonzero(to_symbols(texts, _is_unspaced)[0])
+        if len(alone):
+            runs = np.searchsorted(self.starts, alone, side="right") - 1
+            cuts = np.union1d(alone[alone > self.starts[runs]], alone[alone + 1 < self.ends[runs]] + 1)
+            self.starts, self.ends = np.union1d(self.starts, cuts), np.union1d(self.ends, cuts)
+            self.bounds = np.searchsorted(self.starts, self.text_starts)
+            self.counts, self.hashes = np.diff(self.bounds), self.hash_symbols(self.starts, self.ends)
+
+
 def _class_length(words: int) -> int:
     """The largest of the lengths 1, 2, 3 and on, each about a quarter above the last, that ``words`` reaches."""
     length = 1
@@ -148,9 +174,10 @@ class _ShingleIndex:
 class _ItemIndex:
     def __init__(self, items: Sequence[tuple[int | None, str]], rule: LeakRule):
         self._rule, self._ids = rule, [item_id for item_id, _ in items]
-        self._words, self._classes = Words([text for _, text in items], letters_and_digits), []
+        self._words, self._classes = _SearchWords([text for _, text in items]), []
         is_long = self._words.counts >= max(rule.min_item_words, 1)
-        self._widths = np.where(is_long, np.minimum(self._words.counts, rule.shingle_words), 0)
+        # A short item is one shingle, so only the whole of it matches.
+        self._widths = np.where(is_long, np.minimum(self._words.counts, rule.shingle_words), self._words.counts)
         self._sweeps = [
             _ShingleIndex(self._words, np.flatnonzero(self._widths == width), width, rule.similarity)
             for width in np.unique(self._widths[self._widths > 0])
@@ -184,7 +211,7 @@ class _ItemIndex:
 
     def leaks(self, texts: Sequence[str]) -> list[list[tuple]]:
         """For each text, the best stretch for every item that it quotes."""
-        words, best = Words(texts, letters_and_digits), [{} for _ in texts]
+        words, best = _SearchWords(texts), [{} for _ in texts]
         proposed = ((*candidate, 1.0) for candidate in self._candidates(words))
         for text, item, start, ceiling in chain(proposed, *(sweep.candidates(words) for sweep in self._sweeps)):
             to_beat = best[text].get(item, (self._rule.similarity,))
@@ -239,6 +266,9 @@ def flag_contamination(
     With one part, no document is shuffled. With more, each part takes one scan of the documents and stores only
     its leaks, which are joined back once, spread by ``key``.
 
+    In scripts without spaces, such as Chinese or Thai, each character is a word. An item of fewer than
+    ``rule.min_item_words`` is found wherever all its words stand in a row, however common they are.
+
     Every stretch of an item's length is considered, also those that either end of the text cuts short.
     Texts of any length are searched whole, and each row is judged alone. Null and empty texts are clean, and so is
     everything if the benchmark is empty. Null items are ignored, repeated ones count once, and an item's id may be

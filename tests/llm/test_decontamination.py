@@ -86,6 +86,24 @@ def test_edited_quotations_match_a_comparison_at_every_offset(spark):
     assert {row.contaminated for row in rows} == {True, False}
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    # The questions and their damaged copies are made up for the test.
+    chinese, thai = "一列火车每小时行驶八十公里，三小时后它一共行驶了多少公里", "เมืองหลวงของประเทศไทยคืออะไร"
+    reworded = chinese.replace("八", "九")
+    items = [chinese, thai, "Define marginal utility.", "Quillfeather", "光合作用", "?!"]
+    quoted = {
+        f"请回答{chinese}呢": [(0, chinese)],
+        f"请回答{reworded}呢": [(0, reworded)],
+        f"ถาม{thai}นะ": [(1, thai)],
+        "Now DEFINE marginal  utility; define marginal utility": [(2, "DEFINE marginal  utility")],
+        "quillfeather研究光合作用2次": [(3, "quillfeather"), (4, "光合作用")],
+        "Quillfeathers redefine marginal utility?! Define marginal": [],
+        "utility 光合": [],
+    }
+    rows = flag_contamination(documents(spark, enumerate(quoted)), documents(spark, enumerate(items), ITEMS)).collect()
+    assert {r.text: [(leak.item_id, r.text[leak.start : leak.end]) for leak in r.leaks] for r in rows} == quoted
+
+
 @pytest.mark.parametrize("part_bytes", [1 << 20, 100])
 def test_odd_rows_have_their_stated_results(spark, part_bytes):
     item, nameless = prose(1, 30), prose(2, 30)
@@ -94,7 +112,7 @@ def test_odd_rows_have_their_stated_results(spark, part_bytes):
     texts = [*[f"{item} {item}"] * 2, f"{prose(3, 100_000)} {nameless}", shuffled, "too short", None, ""]
     frame, benchmark = (with_clashing_columns(documents(spark, *t)) for t in ([enumerate(texts)], [items, ITEMS]))
     rows = flag_contamination(frame, benchmark, part_bytes=part_bytes).orderBy("doc_id").collect()
-    assert [[leak.item_id for leak in row.leaks] for row in rows] == [[1], [1], [None], [], [], [], []]
+    assert [[leak.item_id for leak in row.leaks] for row in rows] == [[1], [1], [None], [], [5], [], []]
     assert rows[0].leaks[0].start == 0
     assert flag_contamination(frame, benchmark.limit(0)).where("contaminated").count() == 0
     assert flag_contamination(frame.limit(0), benchmark, part_bytes=part_bytes).collect() == []
