@@ -62,14 +62,14 @@ def _starting_sums(shape: Shape, problems: Sequence[Problem], block: Block) -> n
 
 def _derivatives(shape: Shape, trials: Sequence[tuple[Problem, np.ndarray]], block: Block) -> np.ndarray:
     """Per problem, at its trial coefficients: the total loss, its gradient and its Hessian."""
-    rows, sums = DesignRows(shape, block, len(block[trials[0][0].target])), []
+    rows, slopes, curvatures = DesignRows(shape, block, len(block[trials[0][0].target])), [], []
     with np.errstate(all="ignore"):
         for problem, coefficients in trials:
             y, power = block[problem.target], problem.power
             expected, observed, loss = loss_terms(y, problem.weights(block), rows.times(coefficients), power)
-            curvature = (2 - power) * expected + (power - 1) * observed
-            sums += [[loss], rows.column_sums(expected - observed), rows.gram(curvature).ravel()]
-    return np.concatenate(sums)
+            slopes.append(np.append(loss, rows.column_sums(expected - observed)))
+            curvatures.append((2 - power) * expected + (power - 1) * observed)
+        return np.hstack([slopes, rows.grams(np.array(curvatures)).reshape(len(trials), -1)]).ravel()
 
 
 class Descent:

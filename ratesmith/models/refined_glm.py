@@ -5,16 +5,18 @@ in the logarithm of the price along its stretch, so one penalty smooths the curv
 """
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import partial
 from itertools import combinations, pairwise
 from typing import NamedTuple, Self
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratesmith.functions.columns import factor_levels, level_code, level_of
-from ratesmith.models.blocks import Blocks
+from ratesmith.models.blocks import Block, Blocks
 from ratesmith.models.design import Design, complete_rows
 from ratesmith.models.linear import LinearModel
 from ratesmith.models.newton import Problem, pooled_losses, solve
@@ -69,6 +71,27 @@ class Refinement:
         return frame.withColumns(groups | ramps).withColumns(products), Factors(groups, ramps | products)
 
 
+def numeric_terms(
+    knots: Mapping[str, Sequence[float]], interactions: Sequence[Sequence[str]], block: Block
+) -> list[np.ndarray]:
+    """The numeric factors of ``Refinement.with_terms``, from a block that has those with knots as ``factor_<n>``."""
+    terms, places = [], {}
+    for number, name in enumerate(knots):
+        own = [((block[f"factor_{number}"] - low) / (high - low)).clip(0, 1) for low, high in pairwise(knots[name])]
+        terms += own
+        places[name] = 2 * sum(own) / max(len(own), 1) - 1
+    return terms + [places[first] * places[second] for first, second in interactions]
+
+
+def _term_sums(terms_of: Callable[[Block], list[np.ndarray]], block: Block) -> np.ndarray:
+    return np.array([len(block[TARGET]), *map(np.sum, terms_of(block))], float)
+
+
+def _with_centred_terms(terms_of: Callable[[Block], list[np.ndarray]], centres: Sequence[float], block: Block) -> Block:
+    terms = enumerate(zip(terms_of(block), centres))
+    return {**block, **{f"number_{number}": values - centre for number, (values, centre) in terms}}
+
+
 @dataclass(frozen=True)
 class RefinedModel:
     """A ``regression`` on the terms of a ``refinement``, fitted under ``penalty``."""
@@ -111,17 +134,25 @@ def fit_refined_glm(
     folds: int = 3,
     seed: int = 42,
 ) -> RefinedFit:
-    """Choose the penalty with the lowest exposure-weighted loss out of fold, and refit on all complete rows."""
+    """Choose the penalty with the lowest exposure-weighted loss out of fold, and refit on all complete rows.
+
+    Ramps and interactions outnumber the factors many times, so each pass computes them and they are never stored.
+    """
     columns = dict.fromkeys([POLICY_KEY, EXPOSURE, target, *factors.names])
     with ScratchFolder(frame.sparkSession) as scratch:
         rows = scratch.store(complete_rows(frame, factors, target).select(*columns))
         refinement = Refinement.learn(rows, factors, pieces, thin_share)
         expanded, terms = refinement.with_terms(rows)
         labels = F.col(target).cast("double").alias(TARGET), number_or_zero(rows, EXPOSURE).alias("exposure")
-        stored = scratch.store(expanded.select(POLICY_KEY, *terms.names, *labels))
-        design = Design.for_fit(stored, terms)
-        encoded = assign_folds(stored, folds, seed).select(*design.encoded(stored), TARGET, "exposure", "fold")
-        with Blocks(encoded, spread=True) as blocks:
+        design = Design.for_fit(expanded, terms, centred=False)
+        codes = design.encoded(expanded)[: len(terms.text)]
+        numbers = (numeric_value(rows, name).alias(f"factor_{number}") for number, name in enumerate(refinement.knots))
+        narrow = expanded.select(POLICY_KEY, *codes, *numbers, *labels)
+        terms_of = partial(numeric_terms, refinement.knots, refinement.interactions)
+        with Blocks(assign_folds(narrow, folds, seed).drop(POLICY_KEY), spread=True) as blocks:
+            sums = blocks.total(partial(_term_sums, terms_of), 1 + len(terms.numeric))
+            design = replace(design, centres=(sums[1:] / sums[0]).tolist())
+            blocks.widen(partial(_with_centred_terms, terms_of, design.centres))
             fits = solve(blocks, design, [Problem(TARGET, power, fold, p) for p in penalties for fold in range(folds)])
             by_penalty = [fits[first : first + folds] for first in range(0, len(fits), folds)]
             losses = {p: loss for p, (_, loss) in zip(penalties, pooled_losses(blocks, by_penalty, TARGET))}
