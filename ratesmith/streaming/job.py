stream_claim_totals: write one file per bucket and batch

Symptom: most CPU went into sorting, writing and reading back tiny Parquet files, whose number grew with the square of the shuffle partitions.
Evidence: the stored table bucketed keys by another hash than the streaming aggregate, so each of 12 tasks sorted its rows and wrote to all 12 buckets; reading the result took 36 tasks, and 1,925 claims cost 3.0 CPU seconds against 4.8 for 183,903.
Fix: new tables of streaming aggregates bucket by Spark's shuffle hash, so a task writes its one bucket to one file without a sort. The manifest names the hash, and existing tables keep theirs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 838 -> 261 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.05 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 946 -> 377 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.30 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 139 -> 103 MB; with hot keys, at 1 GB of input CPU 1577 -> 268 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.05 GB, longest task 13 -> 3 s, peak JVM execution memory of a task 135 -> 101 MB.

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from ratesmith.schema import TABLE_SCHEMAS, require_columns
 from ratesmith.sources.storage import join_path, list_names, own_scratch, write_table
 from ratesmith.sources.tables import small_table, table_path
-from ratesmith.streaming.keyed_table import KeyedTable
+from ratesmith.streaming.keyed_table import SHUFFLE_HASH, KeyedTable
 
 MAX_BATCH_BYTES = 4 << 30
 
@@ -94,5 +94,6 @@ def append_job(rows: DataFrame, folder: str, finish: Callable[[DataFrame], DataF
 
 def upsert_job(totals: DataFrame, folder: str, key: Sequence[str], buckets: int | None = None) -> StreamJob:
     """Upsert the rows that each batch changes in a streaming aggregate into the keyed table ``folder/table``."""
-    table = KeyedTable(totals.sparkSession, join_path(folder, "table"), key, totals.schema, buckets=buckets)
+    path = join_path(folder, "table")
+    table = KeyedTable(totals.sparkSession, path, key, totals.schema, buckets=buckets, hash_function=SHUFFLE_HASH)
     return StreamJob(totals.writeStream.outputMode("update").foreachBatch(table.upsert), folder, table.read)

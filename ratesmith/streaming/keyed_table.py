@@ -1,9 +1,11 @@
 """Upserts on plain Parquet: a batch writes only the rows it changes, and a reader takes each key's newest row."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from itertools import zip_longest
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +14,24 @@ from pyspark.sql import types as T
 from ratesmith.sources.storage import join_path, list_names, read_manifest, write_manifest, write_table
 from ratesmith.sources.tables import small_table
 
+# The SQL function by which Spark deals rows to shuffle partitions.
+SHUFFLE_HASH = "hash"
+
 _PREFIX = "version-"
 _BUCKET = "key_bucket"
+_OPEN_WRITERS_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 # For each bucket's folder name, the tables that hold its live rows, oldest first.
 Layout = Mapping[str, Sequence[str]]
 
 
+class _Bucketing(NamedTuple):
+    """How a table deals its keys into buckets. The defaults hold for a manifest that lacks the entry."""
+
+    buckets: int
+    hash_function: str = "xxhash64"
+
+
 def _version_name(version: int) -> str:
     return f"{_PREFIX}{version:012d}"
 
@@ -28,6 +41,19 @@ def consume(batch: DataFrame) -> None:
     batch.write.format("noop").mode("append").save()
 
 
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, a task sorts its rows by bucket only if it meets a second one. A session's own choice stays."""
+    if spark.conf.get(_OPEN_WRITERS_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_OPEN_WRITERS_SETTING, "2")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_WRITERS_SETTING)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """One folder per version, which counts only once its manifest is written.
@@ -35,6 +61,9 @@ class KeyedTable:
     Rows lie in hash buckets of the key, so a batch reads and rewrites only the buckets that it touches. Their number
     is fixed by the first version, and is that of the shuffle partitions unless ``buckets`` says otherwise. A bucket
     is merged after ``max_changes`` changes. What the newest manifest does not list is the owner's to expire.
+
+    The first version also fixes the ``hash_function``. ``SHUFFLE_HASH`` suits rows that come from a shuffle by the key:
+    each task then holds one bucket and writes one file, where under another hash it would write to every bucket.
     """
 
     spark: SparkSession
@@ -43,15 +72,16 @@ class KeyedTable:
     schema: T.StructType
     max_changes: int = 24
     buckets: int | None = None
+    hash_function: str = "xxhash64"
 
     def has_version(self, version: int) -> bool:
         return read_manifest(self.spark, join_path(self.folder, _version_name(version))) is not None
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """All rows, or just those of the buckets that hold some of the ``keys``."""
-        buckets, layout = self._newest_layout()
+        bucketing, layout = self._newest_layout()
         if keys is not None:
-            wanted = {f"{_BUCKET}={number}" for (number,) in keys.select(self._bucket(buckets)).distinct().collect()}
+            wanted = {f"{_BUCKET}={number}" for (number,) in keys.select(self._bucket(bucketing)).distinct().collect()}
             layout = {bucket: tables for bucket, tables in layout.items() if bucket in wanted}
         return self._newest_rows(self._layers(layout)) if layout else small_table(self.spark, [], self.schema)
 
@@ -60,30 +90,33 @@ class KeyedTable:
         if self.has_version(version):
             consume(rows)
             return
-        (buckets, layout), name = self._newest_layout(), _version_name(version)
-        for bucket in self._write(rows, name, "changes", buckets):
+        (bucketing, layout), name = self._newest_layout(), _version_name(version)
+        for bucket in self._write(rows, name, "changes", bucketing):
             layout[bucket] = [*layout.get(bucket, ()), join_path(name, "changes")]
         if crowded := {bucket: tables for bucket, tables in layout.items() if len(tables) > 1 + self.max_changes}:
-            merged = self._write(self._fold(self._layers(crowded)), name, "merged", buckets)
+            merged = self._write(self._fold(self._layers(crowded)), name, "merged", bucketing)
             layout |= dict.fromkeys(merged, [join_path(name, "merged")])
-        write_manifest(self.spark, join_path(self.folder, name), {"buckets": buckets, "layout": layout})
+        write_manifest(self.spark, join_path(self.folder, name), {**bucketing._asdict(), "layout": layout})
 
-    def _bucket(self, buckets: int) -> Column:
+    def _bucket(self, bucketing: _Bucketing) -> Column:
         typed = (F.col(name).cast(self.schema[name].dataType) for name in self.key)
-        return F.pmod(F.xxhash64(*typed), F.lit(buckets)).alias(_BUCKET)
+        return F.pmod(F.call_function(bucketing.hash_function, *typed), F.lit(bucketing.buckets)).alias(_BUCKET)
 
-    def _write(self, rows: DataFrame, version_name: str, table: str, buckets: int) -> list[str]:
+    def _write(self, rows: DataFrame, version_name: str, table: str, bucketing: _Bucketing) -> list[str]:
         """Write one table of a version, and name the buckets that it has."""
         folder = join_path(self.folder, version_name)
-        dealt = rows.select(*self.schema.names, self._bucket(buckets)).hint("rebalance", _BUCKET)
-        write_table(dealt, folder, table, [_BUCKET])
+        dealt = rows.select(*self.schema.names, self._bucket(bucketing)).hint("rebalance", _BUCKET)
+        with _unsorted_writes(rows.sparkSession):
+            write_table(dealt, folder, table, [_BUCKET])
         return [name for name in list_names(self.spark, join_path(folder, table)) if name.startswith(_BUCKET)]
 
-    def _newest_layout(self) -> tuple[int, dict[str, Sequence[str]]]:
+    def _newest_layout(self) -> tuple[_Bucketing, dict[str, Sequence[str]]]:
         for name in reversed(list_names(self.spark, self.folder)):
             if name.startswith(_PREFIX) and (manifest := read_manifest(self.spark, join_path(self.folder, name))):
-                return manifest["buckets"], manifest["layout"]
-        return self.buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions")), {}
+                layout = manifest.pop("layout")
+                return _Bucketing(**manifest), layout
+        buckets = self.buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return _Bucketing(buckets, self.hash_function), {}
 
     def _layers(self, layout: Layout) -> list[DataFrame]:
         """Every bucket's oldest rows, then every bucket's first changes, and so on."""
