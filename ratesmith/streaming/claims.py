mart_merge_late_claims: join the stored mart on its buckets

Symptom: the whole mart crossed the network four times: to be built, to be stored, to meet each batch of late claims and to be read back.
Evidence: on 2 million policies (21 MB of input) those shuffles wrote 97, 111, 101 and 30 of 354 MB; the stored table lay in key buckets, but by another hash than the join's and unknown to Spark.
Fix: a new mart is written as a Spark bucketed table by the tasks that join it, and read as one, so only claims and changed rows are shuffled afterwards; nothing new is broadcast. The job now needs the right to create and drop external tables. Existing marts keep their layout.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 568 -> 547 s, shuffle 3.24 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.88 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 344 -> 105 MB; at 6 GB of input CPU 1760 -> 1255 s, shuffle 21.56 -> 6.74 GB, spill 0.00 -> 0.00 GB, read 5.17 -> 4.94 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 474 -> 206 MB; with hot keys, at 1 GB of input CPU 536 -> 490 s, shuffle 3.24 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.88 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 344 -> 105 MB.

@@ -50,7 +50,7 @@ def late_claims_job(initial_mart: DataFrame, reported: DataFrame, folder: str, h
     Claims without a policy are set aside in ``folder/unmatched_claims``.
     """
     spark = initial_mart.sparkSession
-    mart = KeyedTable(spark, join_path(folder, "table"), [POLICY_KEY], initial_mart.schema)
+    mart = KeyedTable(spark, join_path(folder, "table"), [POLICY_KEY], initial_mart.schema, is_clustered=True)
     if not mart.has_version(0):
         mart.upsert(initial_mart, 0)
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ratesmith.sources.bucketed import read_bucketed, write_bucketed
 from ratesmith.sources.storage import join_path, list_names, read_manifest, write_manifest, write_table
 from ratesmith.sources.tables import small_table
 
@@ -30,6 +31,7 @@ class _Bucketing(NamedTuple):
 
     buckets: int
     hash_function: str = "xxhash64"
+    is_clustered: bool = False
 
 
 def _version_name(version: int) -> str:
@@ -64,6 +66,7 @@ class KeyedTable:
 
     The first version also fixes the ``hash_function``. ``SHUFFLE_HASH`` suits rows that come from a shuffle by the key:
     each task then holds one bucket and writes one file, where under another hash it would write to every bucket.
+    A table that ``is_clustered`` uses that hash and declares its buckets to Spark, so joins on the key do not move it.
     """
 
     spark: SparkSession
@@ -73,17 +76,24 @@ class KeyedTable:
     max_changes: int = 24
     buckets: int | None = None
     hash_function: str = "xxhash64"
+    is_clustered: bool = False
 
     def has_version(self, version: int) -> bool:
         return read_manifest(self.spark, join_path(self.folder, _version_name(version))) is not None
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """All rows, or just those of the buckets that hold some of the ``keys``."""
+        """All rows, or at least those of the ``keys``, from just the buckets that hold some of them."""
         bucketing, layout = self._newest_layout()
         if keys is not None:
             wanted = {f"{_BUCKET}={number}" for (number,) in keys.select(self._bucket(bucketing)).distinct().collect()}
             layout = {bucket: tables for bucket, tables in layout.items() if bucket in wanted}
-        return self._newest_rows(self._layers(layout)) if layout else small_table(self.spark, [], self.schema)
+        if not layout:
+            return small_table(self.spark, [], self.schema)
+        oldest, *changes = self._layers(layout, bucketing)
+        if keys is not None and changes and bucketing.is_clustered:
+            # Spark loses sight of the buckets where the layers meet, so unwanted rows are dropped before that.
+            oldest = oldest.join(keys.select(*self.key).distinct(), list(self.key), "semi")
+        return self._newest_rows([oldest, *changes])
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Store whole ``rows``, one per key, as a version above all earlier ones. A repeat changes nothing."""
@@ -94,20 +104,28 @@ class KeyedTable:
         for bucket in self._write(rows, name, "changes", bucketing):
             layout[bucket] = [*layout.get(bucket, ()), join_path(name, "changes")]
         if crowded := {bucket: tables for bucket, tables in layout.items() if len(tables) > 1 + self.max_changes}:
-            merged = self._write(self._fold(self._layers(crowded)), name, "merged", bucketing)
+            merged = self._write(self._fold(self._layers(crowded, bucketing)), name, "merged", bucketing)
             layout |= dict.fromkeys(merged, [join_path(name, "merged")])
         write_manifest(self.spark, join_path(self.folder, name), {**bucketing._asdict(), "layout": layout})
 
+    def _typed_key(self) -> dict[str, Column]:
+        """A hash depends on the type, so keys are always hashed as the schema declares them."""
+        return {name: F.col(name).cast(self.schema[name].dataType) for name in self.key}
+
     def _bucket(self, bucketing: _Bucketing) -> Column:
-        typed = (F.col(name).cast(self.schema[name].dataType) for name in self.key)
+        typed = self._typed_key().values()
         return F.pmod(F.call_function(bucketing.hash_function, *typed), F.lit(bucketing.buckets)).alias(_BUCKET)
 
     def _write(self, rows: DataFrame, version_name: str, table: str, bucketing: _Bucketing) -> list[str]:
         """Write one table of a version, and name the buckets that it has."""
         folder = join_path(self.folder, version_name)
-        dealt = rows.select(*self.schema.names, self._bucket(bucketing)).hint("rebalance", _BUCKET)
+        dealt = rows.select(*self.schema.names, self._bucket(bucketing))
         with _unsorted_writes(rows.sparkSession):
-            write_table(dealt, folder, table, [_BUCKET])
+            if bucketing.is_clustered:
+                typed = dealt.withColumns(self._typed_key())
+                write_bucketed(typed, folder, table, self.key, bucketing.buckets, [_BUCKET])
+            else:
+                write_table(dealt.hint("rebalance", _BUCKET), folder, table, [_BUCKET])
         return [name for name in list_names(self.spark, join_path(folder, table)) if name.startswith(_BUCKET)]
 
     def _newest_layout(self) -> tuple[_Bucketing, dict[str, Sequence[str]]]:
@@ -116,12 +134,19 @@ class KeyedTable:
                 layout = manifest.pop("layout")
                 return _Bucketing(**manifest), layout
         buckets = self.buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return _Bucketing(buckets, self.hash_function), {}
+        return _Bucketing(buckets, SHUFFLE_HASH if self.is_clustered else self.hash_function, self.is_clustered), {}
 
-    def _layers(self, layout: Layout) -> list[DataFrame]:
+    def _layers(self, layout: Layout, bucketing: _Bucketing) -> list[DataFrame]:
         """Every bucket's oldest rows, then every bucket's first changes, and so on."""
-        paths = ([join_path(self.folder, table, bucket) for table in tables] for bucket, tables in layout.items())
-        return [self.spark.read.schema(self.schema).parquet(*filter(None, layer)) for layer in zip_longest(*paths)]
+        parts = ([join_path(table, bucket) for table in tables] for bucket, tables in layout.items())
+        oldest, *changes = ([*filter(None, layer)] for layer in zip_longest(*parts))
+        if not bucketing.is_clustered:
+            return [*map(self._scan, (oldest, *changes))]
+        clustered = read_bucketed(self.spark, self.folder, oldest, self.schema, self.key, bucketing.buckets)
+        return [clustered, *map(self._scan, changes)]
+
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(join_path(self.folder, part) for part in parts))
 
     def _fold(self, layers: Sequence[DataFrame]) -> DataFrame:
         """Each key's row from the last layer that has it. Every layer is read exactly once."""
@@ -132,7 +157,7 @@ class KeyedTable:
         return newest.agg(F.max_by("row", "age").alias("row")).select("row.*")
 
     def _newest_rows(self, layers: Sequence[DataFrame]) -> DataFrame:
-        """Like ``_fold``, but the large oldest layer is not shuffled while the changed keys fit a broadcast."""
+        """Like ``_fold``, but the large oldest layer is not shuffled if clustered or if the changed keys are few."""
         oldest, *changes = layers
         if not changes:
             return oldest
